@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursetrack.catalog import read_table
-from coursetrack.operators import marts
+from coursetrack.catalog import ACTIVITY_TABLES, read_table
+from coursetrack.operators import cleaning, engagement, learning, marts, quality, reshape, sketches
 
 
 # -- reports ---------------------------------------------------------------
@@ -47,3 +47,170 @@ def highest_prompt_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def highest_answer_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.highest_answer_score(read_table(spark, data_dir, "mentor_threads"))
+
+
+# -- engagement ------------------------------------------------------------
+
+def _activity(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, t) for t in ACTIVITY_TABLES]
+
+
+def monthly_active_learners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.monthly_active_learners(*_activity(spark, data_dir))
+
+
+def video_engagement_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.video_engagement_by_month(read_table(spark, data_dir, "video_views"))
+
+
+def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.rating_distribution(
+        read_table(spark, data_dir, "section_reviews"), read_table(spark, data_dir, "project_reviews")
+    )
+
+
+def rating_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.rating_trend_by_month(read_table(spark, data_dir, "section_reviews"))
+
+
+def mentor_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.mentor_response_time(read_table(spark, data_dir, "mentor_threads"))
+
+
+def unanswered_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.unanswered_threads(read_table(spark, data_dir, "mentor_threads"))
+
+
+def top_threads_per_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.top_threads_per_section(read_table(spark, data_dir, "mentor_threads"))
+
+
+def top_videos_per_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.top_videos_per_degree(
+        read_table(spark, data_dir, "video_views"), read_table(spark, data_dir, "course_videos")
+    )
+
+
+def learner_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.learner_activity_features(
+        read_table(spark, data_dir, "learners"), *_activity(spark, data_dir)
+    )
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.cohort_retention(read_table(spark, data_dir, "video_views"))
+
+
+def views_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.views_by_location(
+        read_table(spark, data_dir, "video_views"), read_table(spark, data_dir, "learners")
+    )
+
+
+def video_retention_vs_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.video_retention_vs_rating(
+        read_table(spark, data_dir, "video_views"), read_table(spark, data_dir, "course_videos"),
+        read_table(spark, data_dir, "section_reviews"), read_table(spark, data_dir, "course_projects"),
+    )
+
+
+def withdrawal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.withdrawal_rates(read_table(spark, data_dir, "enrolments"))
+
+
+# -- approximate reports ---------------------------------------------------
+
+def approx_distinct_learners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_learners(read_table(spark, data_dir, "video_views"))
+
+
+def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_view_quantiles(read_table(spark, data_dir, "video_views"))
+
+
+def approx_top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_top_videos(read_table(spark, data_dir, "video_views"))
+
+
+def approx_monthly_active_learners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_monthly_active_learners(*_activity(spark, data_dir))
+
+
+# -- learner modelling -----------------------------------------------------
+
+def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.churn_model(read_table(spark, data_dir, "enrolments"), *_activity(spark, data_dir))
+
+
+def learner_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.learner_segments(read_table(spark, data_dir, "learners"), *_activity(spark, data_dir))
+
+
+def ab_test_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.ab_test_groups(read_table(spark, data_dir, "enrolments"), seed=42)
+
+
+# -- data quality ----------------------------------------------------------
+
+def _named(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
+    return {n: read_table(spark, data_dir, n) for n in names}
+
+
+def check_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = ("learners", "course_projects", "course_videos", "enrolments", *ACTIVITY_TABLES)
+    return quality.check_not_empty(_named(spark, data_dir, names))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_arrivals(_named(spark, data_dir, ACTIVITY_TABLES))
+
+
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_keys(_named(spark, data_dir, ACTIVITY_TABLES))
+
+
+def orphan_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_ids(
+        _named(spark, data_dir, ACTIVITY_TABLES),
+        _named(spark, data_dir, ("learners", "course_videos", "course_projects")),
+    )
+
+
+def inconsistent_view_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.inconsistent_view_dates(read_table(spark, data_dir, "video_views"))
+
+
+# -- cleaning and reshaping ------------------------------------------------
+
+def blanks_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.blanks_to_null(read_table(spark, data_dir, "learners"))
+
+
+def truncate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.truncate_columns(read_table(spark, data_dir, "mentor_threads"))
+
+
+def cap_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.cap_ratings(read_table(spark, data_dir, "section_reviews"))
+
+
+def filter_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.filter_period(read_table(spark, data_dir, "video_views"), 2020, 2, "data_science")
+
+
+def project_feedback_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.project_feedback_keys(read_table(spark, data_dir, "video_views"), "section")
+
+
+def preview_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reshape.preview_table(read_table(spark, data_dir, "mentor_threads"), 10)
+
+
+def latest_section_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reshape.latest_section_feedback(read_table(spark, data_dir, "section_reviews"))
+
+
+def attach_text_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reshape.attach_text_by_position(
+        read_table(spark, data_dir, "video_views"), read_table(spark, data_dir, "section_reviews"), offset=0
+    )
