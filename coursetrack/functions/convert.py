@@ -55,4 +55,4 @@ def to_epoch_timestamp(text: Column) -> Column:
 
 def to_date(text: Column) -> Column:
     """Strict ``YYYY-MM-DD`` text naming a real date, else NULL."""
-    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
