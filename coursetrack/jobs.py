@@ -10,9 +10,14 @@ written result read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coursetrack.catalog import ACTIVITY_TABLES, read_table
-from coursetrack.operators import cleaning, engagement, learning, marts, quality, reshape, sketches
+from coursetrack.operators import (
+    cleaning, dimensions, engagement, learning, marts, quality, quarantine, reshape, sketches, staging,
+)
+from coursetrack.schemas import DATASETS
+from coursetrack.sources.landing import landing_files, month_folder, select_files
 
 
 # -- reports ---------------------------------------------------------------
@@ -214,3 +219,84 @@ def attach_text_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.attach_text_by_position(
         read_table(spark, data_dir, "video_views"), read_table(spark, data_dir, "section_reviews"), offset=0
     )
+
+
+# -- loading from the landing area -----------------------------------------
+
+def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "landing_records")
+
+
+def load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    spec = DATASETS["video_log"]
+    return quarantine.accepted_rows(quarantine.tag_csv_load(_landing(spark, data_dir), "video_log"), spec)
+
+
+def split_rejects(spark: SparkSession, data_dir: str, budget: int = quarantine.DEFAULT_REJECT_BUDGET) -> DataFrame:
+    tagged = quarantine.tag_csv_load(_landing(spark, data_dir), "video_log")
+    quarantine.check_reject_budget(tagged, budget)
+    return quarantine.reject_log(tagged)
+
+
+def error_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    spec = DATASETS["video_log"]
+    tagged = quarantine.tag_csv_load(_landing(spark, data_dir), "video_log")
+    return quarantine.error_table(tagged, spec).drop("degree", "period")
+
+
+def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    spec = DATASETS["video_log"]
+    return quarantine.coerce_types(quarantine.tag_csv_load(_landing(spark, data_dir), "video_log"), spec)
+
+
+def load_partition(spark: SparkSession, data_dir: str, degree: str = "data_science",
+                   year: int = 2021, month: int = 2) -> DataFrame:
+    spec = DATASETS["video_log"]
+    folder = month_folder(degree, year, month)
+    # The prefix filter reaches the Parquet scan, so other folders are not read.
+    landing = _landing(spark, data_dir).where(F.col("file_path").startswith(folder))
+    files = select_files(landing_files(landing), datasets=["video_log"], path_prefix=folder)
+    return quarantine.accepted_rows(quarantine.tag_csv_load(landing, "video_log", files), spec)
+
+
+def load_json_lines(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
+    spec = DATASETS["mentor_activity"]
+    tagged = quarantine.tag_json_lines_load(_landing(spark, data_dir), "mentor_activity")
+    return quarantine.first_accepted(tagged, spec, limit)
+
+
+def load_json_columnar(spark: SparkSession, data_dir: str) -> DataFrame:
+    spec = DATASETS["project_feedback"]
+    tagged = quarantine.tag_columnar_load(_landing(spark, data_dir), "project_feedback")
+    return tagged.where(F.col("err_code").isNull()).select(
+        *spec.names, "degree", "period", "file_path", "row_index"
+    )
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging.load_reconciliation(_landing(spark, data_dir))
+
+
+def tables_with_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging.tables_with_errors(_landing(spark, data_dir))
+
+
+def staging_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging.staging_status(_landing(spark, data_dir), override=set())
+
+
+def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging.landing_file_inventory(_landing(spark, data_dir))
+
+
+def missing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging.missing_files(_landing(spark, data_dir))
+
+
+def union_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reshape.union_logs(read_table(spark, data_dir, "video_views"), load_csv(spark, data_dir))
+
+
+def learner_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    snapshot = dimensions.snapshot_rows(dimensions.tag_snapshot(_landing(spark, data_dir)))
+    return dimensions.learner_snapshot_diff(snapshot, read_table(spark, data_dir, "learners"))

@@ -85,8 +85,11 @@ def validate_csv(records: DataFrame, spec: Dataset) -> DataFrame:
     rows = records.where(F.col("record_no") > 0)
     texts, n = csv_texts(F.col("record"))
     rows = rows.withColumns({"_texts": texts, "_n": n})
-    values, code, _ = bind_texts(F.col("_texts"), F.col("_n"), spec)
-    return rows.withColumns({**values, "err_code": code}).withColumn(
+    values, code, failed = bind_texts(F.col("_texts"), F.col("_n"), spec)
+    failed_names = F.filter(
+        F.array(*[F.when(bad, F.lit(name)) for name, bad in failed.items()]), lambda x: x.isNotNull()
+    )
+    return rows.withColumns({**values, "err_code": code, "_failed": failed_names}).withColumn(
         "err_reason", error_reason(F.col("err_code"))
     )
 
