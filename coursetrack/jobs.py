@@ -11,12 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from coursetrack.catalog import ACTIVITY_TABLES, read_table
+from coursetrack.catalog import ACTIVITY_TABLES, TABLE_OF_DATASET, read_table
+from coursetrack.config import run_dir
 from coursetrack.operators import (
     cleaning, dimensions, engagement, learning, marts, quality, quarantine, reshape, sketches, staging,
 )
-from coursetrack.schemas import DATASETS
+from coursetrack.operators.marts import MARTS
+from coursetrack.plans import pipeline
+from coursetrack.plans.warehouse import Warehouse
+from coursetrack.schemas import ACTIVITY_DATASETS, DATASETS
 from coursetrack.sources.landing import landing_files, month_folder, select_files
 
 
@@ -300,3 +305,196 @@ def union_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def learner_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = dimensions.snapshot_rows(dimensions.tag_snapshot(_landing(spark, data_dir)))
     return dimensions.learner_snapshot_diff(snapshot, read_table(spark, data_dir, "learners"))
+
+
+# -- pipeline runs (write to a fresh warehouse under the shared folder) ----
+
+def _warehouse(spark: SparkSession, name: str) -> Warehouse:
+    return Warehouse(spark, run_dir(spark, name))
+
+
+def _catalog(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {n: read_table(spark, data_dir, n) for n in ("course_videos", "course_projects")}
+
+
+def _history(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {ds: read_table(spark, data_dir, TABLE_OF_DATASET[ds]) for ds in ACTIVITY_DATASETS}
+
+
+def init_table(spark: SparkSession, data_dir: str, reset: bool = False) -> DataFrame:
+    """Prepare the video log table of a warehouse that already holds the loaded history."""
+    wh = _warehouse(spark, "init-table")
+    spec = DATASETS["video_log"]
+    path = wh.table_path(spec.table)
+    read_table(spark, data_dir, "video_views").write.partitionBy("degree", "period").parquet(path)
+    schema = pipeline.activity_schema(spec)
+    table_schema = StructType([f for f in schema.fields if f.name not in ("file_path", "record_no")])
+    wh.create_table(path, table_schema, reset=reset)
+    return wh.read(path, table_schema).select(*reshape.VIDEO_LOG_COLUMNS)
+
+
+def append_month(spark: SparkSession, data_dir: str, dataset: str = "section_feedback",
+                 year: int = 2021, month: int = 1) -> DataFrame:
+    wh = _warehouse(spark, "append-month")
+    spec = DATASETS[dataset]
+    path = wh.table_path(spec.table)
+    wh.create_table(path, pipeline.activity_schema(spec))
+    pipeline.load_months(wh, _landing(spark, data_dir), [dataset], [(year, month)])
+    pipeline.publish_status(wh, pipeline.staging_status(wh, [dataset]))
+    period = F.make_date(F.lit(year), F.lit(month), F.lit(1))
+    return pipeline.loaded_table(wh, dataset).where(F.col("period") == period).select(
+        *pipeline.activity_schema(spec).names
+    )
+
+
+def monthly_run(spark: SparkSession, data_dir: str, year: int = 2021, month: int = 1) -> DataFrame:
+    wh = _warehouse(spark, "monthly-run")
+    landing = _landing(spark, data_dir)
+    dims = pipeline.refresh_dimensions(wh, landing)
+    counts = pipeline.load_months(wh, landing, ACTIVITY_DATASETS, [(year, month)])
+    per_pair = counts.groupBy("dataset", "degree").agg(
+        F.sum("loaded").alias("loaded"), F.sum("rejected").alias("rejected")
+    ).withColumn("clean", F.col("rejected") == 0).collect()
+    status = spark.createDataFrame(
+        [(r["dataset"], r["degree"], int(r["rejected"]), bool(r["clean"])) for r in per_pair],
+        "dataset string, degree string, open_rejects bigint, clean boolean",
+    )
+    pipeline.publish_status(wh, status)
+    clean = {(r["dataset"], r["degree"]) for r in per_pair if r["clean"]}
+    history = _history(spark, data_dir)
+    activity = {ds: pipeline.activity_view(wh, ds, history[ds]) for ds in ACTIVITY_DATASETS}
+    built = pipeline.build_marts(wh, activity, dims, allowed=clean)
+    per_dataset = {name: ds for name, (_, _, _, ds) in MARTS.items()}
+    n_built = {}
+    for r in built.collect():
+        key = (per_dataset[r["mart"]], r["degree"])
+        n_built[key] = n_built.get(key, 0) + (1 if r["built"] else 0)
+    rows = [
+        (r["dataset"], r["degree"], int(r["loaded"]), int(r["rejected"]), bool(r["clean"]),
+         int(n_built.get((r["dataset"], r["degree"]), 0)) if r["clean"] else 0)
+        for r in per_pair
+    ]
+    return spark.createDataFrame(
+        rows, "dataset string, degree string, loaded bigint, rejected bigint, clean boolean, marts_built int"
+    )
+
+
+def _month_range(first: tuple[int, int], last: tuple[int, int]) -> list[tuple[int, int]]:
+    out, (y, m) = [], first
+    while (y, m) <= last:
+        out.append((y, m))
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out
+
+
+def backfill(spark: SparkSession, data_dir: str, first: tuple[int, int] = (2021, 1),
+             last: tuple[int, int] = (2021, 3)) -> DataFrame:
+    wh = _warehouse(spark, "backfill")
+    landing = _landing(spark, data_dir)
+    dims = pipeline.refresh_dimensions(wh, landing)
+    counts = pipeline.load_months(wh, landing, ACTIVITY_DATASETS, _month_range(first, last))
+    status = pipeline.staging_status(wh)
+    pipeline.publish_status(wh, status)
+    clean = {(r["dataset"], r["degree"]) for r in status.where("clean").collect()}
+    history = _history(spark, data_dir)
+    activity = {ds: pipeline.activity_view(wh, ds, history[ds]) for ds in ACTIVITY_DATASETS}
+    pipeline.build_marts(wh, activity, dims, allowed=clean)
+    return counts
+
+
+def marts_by_degree(spark: SparkSession, data_dir: str,
+                    dirty: set[tuple[str, str]] | None = None) -> DataFrame:
+    wh = _warehouse(spark, "marts-by-degree")
+    dirty = {("video_log", "data_science")} if dirty is None else dirty
+    return pipeline.build_marts(wh, _history(spark, data_dir), _catalog(spark, data_dir), blocked=dirty)
+
+
+def gated_mart(spark: SparkSession, data_dir: str, mode: str = "skip") -> DataFrame:
+    wh = _warehouse(spark, "gated-mart")
+    counts = pipeline.load_months(wh, _landing(spark, data_dir), ["video_log"])
+    status = pipeline.staging_status(wh, ["video_log"]).collect()
+    clean = sorted(r["degree"] for r in status if r["clean"])
+    dirty = sorted(r["degree"] for r in status if not r["clean"])
+    if mode == "fail" and dirty:
+        raise RuntimeError(f"video log staging is not clean for: {', '.join(dirty)}")
+    del counts
+    rows = pipeline.loaded_table(wh, "video_log")
+    pipeline.build_marts(
+        wh, {"video_log": rows}, _catalog(spark, data_dir),
+        allowed={("video_log", d) for d in clean}, marts=["avg_video_views_per_user"],
+    )
+    return marts.avg_video_views_per_user(rows.where(F.col("degree").isin(clean)),
+                                          read_table(spark, data_dir, "course_videos"))
+
+
+def _loaded_and_repaired(spark: SparkSession, data_dir: str, name: str):
+    wh = _warehouse(spark, name)
+    counts = pipeline.load_months(wh, _landing(spark, data_dir), ["video_log"])
+    fixes = quarantine.views_per_user_fixes(pipeline.open_errors(wh, "video_log"))
+    repaired = pipeline.repair(wh, "video_log", fixes)
+    return wh, counts, repaired
+
+
+def repair_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, repaired = _loaded_and_repaired(spark, data_dir, "repair-errors")
+    return repaired.select("file_path", "record_no", *DATASETS["video_log"].names, "err_code", "err_reason")
+
+
+def replay_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh, _, _ = _loaded_and_repaired(spark, data_dir, "replay-errors")
+    replayed = pipeline.replay(wh, "video_log")
+    pipeline.publish_status(wh, pipeline.staging_status(wh, ["video_log"]))
+    return replayed
+
+
+def repair_and_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh, counts, _ = _loaded_and_repaired(spark, data_dir, "repair-and-replay")
+    replayed = pipeline.replay(wh, "video_log")
+    status = pipeline.staging_status(wh, ["video_log"])
+    pipeline.publish_status(wh, status)
+    clean = {(r["dataset"], r["degree"]) for r in status.where("clean").collect()}
+    history = _history(spark, data_dir)
+    pipeline.build_marts(
+        wh, {"video_log": pipeline.activity_view(wh, "video_log", history["video_log"])},
+        _catalog(spark, data_dir), allowed=clean,
+        marts=["avg_video_views_per_user", "avg_video_view_range"],
+    )
+    keys = ["degree", "period"]
+    before = counts.select(*keys, F.col("loaded").alias("loaded_before"))
+    again = replayed.groupBy(*keys).agg(F.count(F.lit(1)).alias("replayed"))
+    still = pipeline.open_errors(wh, "video_log").groupBy(*keys).agg(F.count(F.lit(1)).alias("open_rejects"))
+    zero = F.lit(0).cast("long")
+    return before.join(again, keys, "left").join(still, keys, "left").select(
+        *keys, "loaded_before", F.coalesce("replayed", zero).alias("replayed"),
+        F.coalesce("open_rejects", zero).alias("open_rejects"),
+    )
+
+
+def refresh_dimension(spark: SparkSession, data_dir: str, refresh: bool = True) -> DataFrame:
+    wh = _warehouse(spark, "refresh-dimension")
+    # The learner table loaded so far is the current snapshot before the refresh.
+    wh.publish("learners", read_table(spark, data_dir, "learners"))
+    return pipeline.refresh_dimension(wh, _landing(spark, data_dir), "users_dim", refresh)
+
+
+def materialize_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, "materialize-mart")
+    report = marts.avg_section_rating(
+        read_table(spark, data_dir, "section_reviews"), read_table(spark, data_dir, "course_projects")
+    )
+    wh.publish("section_ratings", report)
+    schema = "degree string, section_id bigint, section_name string, avg decimal(10,1)"
+    return wh.current("section_ratings", StructType.fromDDL(schema)).orderBy(F.asc_nulls_last("avg"))
+
+
+SECTIONS_QUERY = "SELECT DISTINCT section_id, section_name, degree_name FROM {course_projects}"
+
+
+def load_dimension_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, "load-dimension-sql")
+    schema = StructType.fromDDL("section_id bigint, section_name string, degree_name string")
+    path = wh.table_path("sections")
+    wh.create_table(path, schema, partition_cols=())
+    rows = spark.sql(SECTIONS_QUERY, course_projects=read_table(spark, data_dir, "course_projects"))
+    rows.write.mode("append").parquet(path)
+    return wh.read(path, schema)

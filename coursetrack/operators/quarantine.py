@@ -117,7 +117,7 @@ def revalidate_errors(errors: DataFrame, spec: Dataset) -> DataFrame:
     Records rejected for their field count stay rejected as they are; for the
     others the code is recomputed and typed values are attached.
     """
-    texts = F.array(*[F.coalesce(F.col(c), F.lit("")) for c in spec.names])
+    texts = [F.col(c) for c in spec.names]
     values, code, _ = bind_texts(texts, F.lit(len(spec.columns)), spec)
     new_code = F.when(F.col("err_code") == COLUMN_COUNT, F.lit(COLUMN_COUNT)).otherwise(code)
     return errors.withColumns({f"_v_{k}": v for k, v in values.items()}).withColumn(

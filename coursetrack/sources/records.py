@@ -50,17 +50,19 @@ def _convert_text(text: Column, kind: str) -> Column:
     return clean_text(value)
 
 
-def bind_texts(texts: Column, n_fields: Column, spec: Dataset) -> tuple[dict[str, Column], Column, dict[str, Column]]:
+def bind_texts(texts: Column | list[Column], n_fields: Column, spec: Dataset
+               ) -> tuple[dict[str, Column], Column, dict[str, Column]]:
     """Typed values, first error code and per-column failure flags for field texts.
 
-    ``texts`` is an array of unquoted field texts bound by position; a field
-    that is empty or white space counts as NULL.
+    ``texts`` is an array of unquoted field texts bound by position, or one
+    text column per field; a field that is empty or white space counts as
+    NULL.
     """
     values: dict[str, Column] = {}
     failed: dict[str, Column] = {}
     codes = [F.when(n_fields != len(spec.columns), F.lit(COLUMN_COUNT))]
     for i, (name, kind) in enumerate(spec.columns):
-        text = F.try_element_at(texts, F.lit(i + 1))
+        text = texts[i] if isinstance(texts, list) else F.try_element_at(texts, F.lit(i + 1))
         present = blank_to_null(text).isNotNull()
         value = _convert_text(text, kind)
         bad = present & value.isNull()
