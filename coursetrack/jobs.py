@@ -19,10 +19,12 @@ from coursetrack.operators import (
     cleaning, dimensions, engagement, learning, marts, quality, quarantine, reshape, sketches, staging,
 )
 from coursetrack.operators.marts import MARTS
-from coursetrack.plans import pipeline
+from coursetrack.functions.text import csv_fields, csv_unquote
+from coursetrack.plans import files, pipeline
 from coursetrack.plans.warehouse import Warehouse
 from coursetrack.schemas import ACTIVITY_DATASETS, DATASETS
-from coursetrack.sources.landing import landing_files, month_folder, select_files
+from coursetrack.sources.files import landing_from_files
+from coursetrack.sources.landing import landing_files, latest_records, month_folder, select_files
 
 
 # -- reports ---------------------------------------------------------------
@@ -498,3 +500,42 @@ def load_dimension_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = spark.sql(SECTIONS_QUERY, course_projects=read_table(spark, data_dir, "course_projects"))
     rows.write.mode("append").parquet(path)
     return wh.read(path, schema)
+
+
+# -- files -----------------------------------------------------------------
+
+def export_partitioned(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
+    out = f"{run_dir(spark, 'export-partitioned')}/export"
+    columns = ["user_id", "section_id", "submit_date", "text", "rating"]
+    files.export_partitioned(read_table(spark, data_dir, "section_reviews"), out, year, columns)
+    schema = ("user_id bigint, section_id bigint, submit_date timestamp_ntz, text string, rating int, "
+              "degree string, month int")
+    return files.read_export(spark, out, schema)
+
+
+def prepare_upload_files(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
+    root = run_dir(spark, "prepare-upload-files")
+    target = f"{root}/upload"
+    files.prepare_upload_files(read_table(spark, data_dir, "project_reviews"), f"{root}/staged", target, year)
+    uploaded = landing_from_files(spark, target, "*.csv")
+    spec = DATASETS["project_feedback"]
+    rows = quarantine.accepted_rows(quarantine.tag_csv_load(uploaded, "project_feedback"), spec)
+    return rows.select(*spec.names, "degree", F.month("period").alias("month"))
+
+
+def convert_json_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_dir(spark, "convert-json-to-csv")
+    target = f"{root}/converted"
+    landing = _landing(spark, data_dir)
+    chosen = select_files(landing_files(landing), datasets=["mentor_activity"], formats=["json"])
+    _, refused = files.convert_json_lines_to_csv(latest_records(landing, chosen), f"{root}/staged", target)
+    refused.write.parquet(f"{root}/not_converted")
+    uploaded = landing_from_files(spark, target, "*.csv").where(F.col("record_no") > 0)
+    raw = csv_fields(F.col("record"))
+    names = DATASETS["mentor_activity"].names
+    values = {}
+    for i, n in enumerate(names):
+        field = F.try_element_at(raw, F.lit(i + 1))
+        values[n] = F.when(field != "", csv_unquote(field))
+    return uploaded.select(F.col("file_path").alias("csv_path"), "record_no",
+                           *[v.alias(k) for k, v in values.items()])
