@@ -24,6 +24,7 @@ from coursetrack.plans import files, pipeline
 from coursetrack.plans.warehouse import Warehouse
 from coursetrack.schemas import ACTIVITY_DATASETS, DATASETS
 from coursetrack.sources.files import landing_from_files
+from coursetrack.streaming import dedupe, ingest, totals
 from coursetrack.sources.landing import landing_files, latest_records, month_folder, select_files
 
 
@@ -539,3 +540,43 @@ def convert_json_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         values[n] = F.when(field != "", csv_unquote(field))
     return uploaded.select(F.col("file_path").alias("csv_path"), "record_no",
                            *[v.alias(k) for k, v in values.items()])
+
+
+# -- streaming ---------------------------------------------------------------
+
+def stream_video_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_dir(spark, "stream-video-totals")
+    query = totals.start_video_totals(spark, data_dir, f"{root}/out", f"{root}/checkpoint",
+                                      glob="video_views.parquet")
+    query.awaitTermination()
+    return totals.video_totals(spark, f"{root}/out")
+
+
+def stream_dedupe_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_dir(spark, "stream-dedupe-feedback")
+    query = dedupe.start_feedback_dedupe(spark, data_dir, f"{root}/out", f"{root}/checkpoint",
+                                         glob="section_reviews.parquet")
+    query.awaitTermination()
+    return spark.read.schema(dedupe.SECTION_REVIEWS_SCHEMA).parquet(f"{root}/out")
+
+
+def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, "ingest-new-files")
+    query = ingest.start_ingest(wh, data_dir, f"{wh.root}/checkpoint", glob="landing_records.parquet")
+    query.awaitTermination()
+    return ingest.ingested_files(wh)
+
+
+def merge_video_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the video log into the progress table one month file at a time, in period order."""
+    wh = _warehouse(spark, "merge-video-progress")
+    views = read_table(spark, data_dir, "video_views")
+    periods = [r["period"] for r in views.select("period").distinct().orderBy("period").collect()]
+    schema = StructType.fromDDL(
+        "user_id bigint, video_id bigint, first_view_date timestamp_ntz, last_view_date timestamp_ntz, "
+        "views_per_user int, degree string"
+    )
+    for period in periods:
+        current = wh.current("video_progress", schema)
+        wh.publish("video_progress", reshape.merge_video_progress(current, views.where(F.col("period") == period)))
+    return wh.current("video_progress", schema)

@@ -442,3 +442,11 @@ SELECT degree, enrol_month, count(*) AS enrolments,
        (count(*) FILTER (WHERE st = 'withdrawn')) / count(*) AS withdrawal_rate
 FROM e GROUP BY degree, enrol_month
 """
+
+STREAM_VIDEO_TOTALS_SQL = """
+SELECT degree, period, count(*) AS view_rows, count(DISTINCT user_id) AS learners,
+       CAST(sum(views_per_user) AS BIGINT) AS total_views
+FROM video_views GROUP BY degree, period
+"""
+
+STREAM_DEDUPE_FEEDBACK_SQL = "SELECT DISTINCT * FROM section_reviews"

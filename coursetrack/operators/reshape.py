@@ -123,11 +123,21 @@ LIMIT 10
 """
 
 MERGE_VIDEO_PROGRESS_SQL = """
-SELECT user_id, video_id, min(first_view_date) AS first_view_date,
-       arg_max(last_view_date, (last_view_date, coalesce(views_per_user, -2147483648), views_per_user IS NOT NULL, degree)) AS last_view_date,
-       arg_max(views_per_user, (last_view_date, coalesce(views_per_user, -2147483648), views_per_user IS NOT NULL, degree)) AS views_per_user,
-       arg_max(degree, (last_view_date, coalesce(views_per_user, -2147483648), views_per_user IS NOT NULL, degree)) AS degree
-FROM video_views GROUP BY user_id, video_id
+SELECT user_id, video_id, first_view_date, last_view_date, views_per_user, degree FROM (
+  SELECT user_id, video_id, min(first_view_date) OVER (PARTITION BY user_id, video_id) AS first_view_date,
+         last_view_date, views_per_user, degree,
+         row_number() OVER (PARTITION BY user_id, video_id
+                            ORDER BY last_view_date DESC, views_per_user DESC NULLS LAST, degree DESC) AS rn
+  FROM video_views)
+WHERE rn = 1
+"""
+
+LATEST_SECTION_FEEDBACK_SQL = """
+SELECT user_id, section_id, submit_date, text, rating, degree FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, section_id
+                               ORDER BY submit_date DESC NULLS LAST, rating DESC NULLS LAST, text DESC, degree DESC) AS rn
+  FROM section_reviews)
+WHERE rn = 1
 """
 
 ATTACH_TEXT_BY_POSITION_SQL = """
