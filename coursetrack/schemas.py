@@ -106,3 +106,27 @@ ERROR_REASONS = {
     BAD_TIMESTAMP: "BAD_TIMESTAMP", NULL_KEY: "NULL_KEY", BAD_JSON: "BAD_JSON", BAD_TEXT: "BAD_TEXT",
 }
 TYPE_ERROR = {LONG: BAD_INTEGER, INT: BAD_INTEGER, TIMESTAMP: BAD_TIMESTAMP, DATE: BAD_DATE, TEXT: BAD_TEXT}
+
+_TYPE_NAMES: dict[str, DataType] = {
+    "bigint": LongType(), "int": IntegerType(), "string": StringType(), "date": DateType(),
+    "timestamp_ntz": TimestampNTZType(),
+}
+
+
+def struct(*columns: tuple[str, str]) -> StructType:
+    """A schema from (name, type name) pairs; usable before any session exists."""
+    return StructType([StructField(n, _TYPE_NAMES[t]) for n, t in columns])
+
+
+VIDEO_VIEWS = struct(
+    ("user_id", "bigint"), ("video_id", "bigint"), ("degree_id", "int"),
+    ("first_view_date", "timestamp_ntz"), ("last_view_date", "timestamp_ntz"),
+    ("views_per_user", "int"), ("degree", "string"), ("period", "date"),
+)
+SECTION_REVIEWS = struct(
+    ("user_id", "bigint"), ("section_id", "bigint"), ("submit_date", "timestamp_ntz"),
+    ("text", "string"), ("rating", "int"), ("degree", "string"), ("period", "date"),
+)
+LANDING_RECORDS = struct(
+    ("file_path", "string"), ("record_no", "bigint"), ("record", "string"), ("arrived_at", "timestamp_ntz"),
+)

@@ -10,12 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-SECTION_REVIEWS_SCHEMA = StructType.fromDDL(
-    "user_id bigint, section_id bigint, submit_date timestamp_ntz, text string, rating int, "
-    "degree string, period date"
-)
+from coursetrack.schemas import SECTION_REVIEWS
+
+SECTION_REVIEWS_SCHEMA = SECTION_REVIEWS
 
 
 def start_feedback_dedupe(

@@ -21,15 +21,13 @@ from pyspark.sql.types import StructType
 from coursetrack.operators.staging import activity_files
 from coursetrack.plans.pipeline import activity_schema, error_schema, tag_dataset
 from coursetrack.plans.warehouse import Warehouse
-from coursetrack.schemas import ACTIVITY_DATASETS, DATASETS
+from coursetrack.schemas import ACTIVITY_DATASETS, DATASETS, LANDING_RECORDS, struct
 from coursetrack.sources.landing import landing_files
 
-LANDING_SCHEMA = StructType.fromDDL(
-    "file_path string, record_no bigint, record string, arrived_at timestamp_ntz"
-)
-LEDGER_SCHEMA = StructType.fromDDL(
-    "file_path string, arrived_at timestamp_ntz, dataset string, degree string, period date, "
-    "loaded bigint, rejected bigint, batch bigint"
+LANDING_SCHEMA = LANDING_RECORDS
+LEDGER_SCHEMA = struct(
+    ("file_path", "string"), ("arrived_at", "timestamp_ntz"), ("dataset", "string"), ("degree", "string"),
+    ("period", "date"), ("loaded", "bigint"), ("rejected", "bigint"), ("batch", "bigint"),
 )
 FILE_PARTITIONS = ("degree", "period", "file_key")
 
@@ -120,11 +118,11 @@ def ingested_files(wh: Warehouse) -> DataFrame:
 def ingested_rows(wh: Warehouse, dataset: str) -> DataFrame:
     """The typed rows loaded by ingestion for one dataset."""
     spec = DATASETS[dataset]
-    schema = StructType([*activity_schema(spec).fields, *StructType.fromDDL("file_key string").fields])
+    schema = StructType([*activity_schema(spec).fields, *struct(("file_key", "string")).fields])
     return wh.read(wh.table_path(spec.table), schema).drop("file_key")
 
 
 def ingested_errors(wh: Warehouse, dataset: str) -> DataFrame:
     spec = DATASETS[dataset]
-    schema = StructType([*error_schema(spec).fields, *StructType.fromDDL("file_key string").fields])
+    schema = StructType([*error_schema(spec).fields, *struct(("file_key", "string")).fields])
     return wh.read(wh.errors_path(dataset), schema).drop("file_key")

@@ -11,12 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-VIDEO_VIEWS_SCHEMA = StructType.fromDDL(
-    "user_id bigint, video_id bigint, degree_id int, first_view_date timestamp_ntz, "
-    "last_view_date timestamp_ntz, views_per_user int, degree string, period date"
-)
+from coursetrack.schemas import VIDEO_VIEWS
+
+VIDEO_VIEWS_SCHEMA = VIDEO_VIEWS
 
 
 def start_video_totals(
