@@ -123,9 +123,14 @@ def top_rows_with_ties(
     ranks = (
         counts.withColumn("rank", (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int"))
         .where(F.col("rank") <= k)
-        .drop("_n")
+        .select(*[F.col(c).alias(f"_k_{c}") for c in [*group_cols, score_col]], "rank")
     )
-    return scored.join(broadcast_if_small(ranks), [*group_cols, score_col], "inner")
+    # Group keys may be NULL (a NULL section is still a group), so match null-safely.
+    cond = [scored[c].eqNullSafe(F.col(f"_k_{c}")) for c in group_cols] + [
+        scored[score_col] == F.col(f"_k_{score_col}")
+    ]
+    joined = scored.join(broadcast_if_small(ranks), cond, "inner")
+    return joined.drop(*[f"_k_{c}" for c in [*group_cols, score_col]])
 
 
 def top_threads_per_section(mentor_threads: DataFrame, k: int = 3) -> DataFrame:

@@ -177,15 +177,15 @@ FROM mentor_threads
 ORPHAN_IDS_SQL = """
 WITH c AS (
   SELECT 'video_views' AS table_name, 'video_id' AS column_name, video_id AS v,
-         video_id IN (SELECT video_id FROM course_videos) AS known FROM video_views
-  UNION ALL SELECT 'section_reviews', 'section_id', section_id, section_id IN (SELECT section_id FROM course_projects) FROM section_reviews
-  UNION ALL SELECT 'mentor_threads', 'section_id', section_id, section_id IN (SELECT section_id FROM course_projects) FROM mentor_threads
-  UNION ALL SELECT 'project_reviews', 'project_id', project_id, project_id IN (SELECT project_id FROM course_projects) FROM project_reviews
-  UNION ALL SELECT 'mentor_threads', 'project_id', project_id, project_id IN (SELECT project_id FROM course_projects) FROM mentor_threads
-  UNION ALL SELECT 'video_views', 'user_id', user_id, user_id IN (SELECT user_id FROM learners) FROM video_views
-  UNION ALL SELECT 'section_reviews', 'user_id', user_id, user_id IN (SELECT user_id FROM learners) FROM section_reviews
-  UNION ALL SELECT 'project_reviews', 'user_id', user_id, user_id IN (SELECT user_id FROM learners) FROM project_reviews
-  UNION ALL SELECT 'mentor_threads', 'user_id', user_id, user_id IN (SELECT user_id FROM learners) FROM mentor_threads)
+         video_id IN (SELECT video_id FROM course_videos WHERE video_id IS NOT NULL) AS known FROM video_views
+  UNION ALL SELECT 'section_reviews', 'section_id', section_id, section_id IN (SELECT section_id FROM course_projects WHERE section_id IS NOT NULL) FROM section_reviews
+  UNION ALL SELECT 'mentor_threads', 'section_id', section_id, section_id IN (SELECT section_id FROM course_projects WHERE section_id IS NOT NULL) FROM mentor_threads
+  UNION ALL SELECT 'project_reviews', 'project_id', project_id, project_id IN (SELECT project_id FROM course_projects WHERE project_id IS NOT NULL) FROM project_reviews
+  UNION ALL SELECT 'mentor_threads', 'project_id', project_id, project_id IN (SELECT project_id FROM course_projects WHERE project_id IS NOT NULL) FROM mentor_threads
+  UNION ALL SELECT 'video_views', 'user_id', user_id, user_id IN (SELECT user_id FROM learners WHERE user_id IS NOT NULL) FROM video_views
+  UNION ALL SELECT 'section_reviews', 'user_id', user_id, user_id IN (SELECT user_id FROM learners WHERE user_id IS NOT NULL) FROM section_reviews
+  UNION ALL SELECT 'project_reviews', 'user_id', user_id, user_id IN (SELECT user_id FROM learners WHERE user_id IS NOT NULL) FROM project_reviews
+  UNION ALL SELECT 'mentor_threads', 'user_id', user_id, user_id IN (SELECT user_id FROM learners WHERE user_id IS NOT NULL) FROM mentor_threads)
 SELECT table_name, column_name, count(*) AS rows, count(*) FILTER (WHERE NOT known) AS orphan_rows,
        count(DISTINCT v) FILTER (WHERE NOT known) AS orphan_ids
 FROM c WHERE v IS NOT NULL GROUP BY table_name, column_name
