@@ -77,7 +77,8 @@ class Warehouse:
         """Create an empty table; with ``reset`` an existing one is replaced by an empty one."""
         if reset or not self.exists(path):
             empty = self.spark.createDataFrame([], schema)
-            empty.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+            (empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .partitionBy(*partition_cols).parquet(path))
 
     def replace_partitions(self, df: DataFrame, path: str, scope: list[tuple],
                            present: set[tuple] | None = None,
