@@ -13,9 +13,21 @@ WHITE_SPACE_CLASS = r"[\t\n\x0B\f\r\p{Zs}]"
 VARCHAR_BYTES = 256
 
 
+# The same characters listed out: tab, line feed, vertical tab, form feed,
+# carriage return and the Unicode space separators (category Zs).
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\u0020\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u202f\u205f\u3000"
+)
+
+
 def is_blank(c: Column) -> Column:
-    """True when the text is empty or white space only; NULL stays NULL."""
-    return c.rlike(r"\A" + WHITE_SPACE_CLASS + r"*\z")
+    """True when the text is empty or white space only; NULL stays NULL.
+
+    Trimming the listed characters is a single linear scan, cheaper than a
+    regular expression on every field of every record.
+    """
+    return F.btrim(c, F.lit(WHITE_SPACE_CHARS)) == F.lit("")
 
 
 def blank_to_null(c: Column) -> Column:
@@ -62,12 +74,14 @@ def csv_fields(record: Column) -> Column:
 
     Commas inside double quotes do not split.  A record whose quotes do not
     pair up yields NULL, which callers treat as a wrong field count.
+    Records without any quote take a plain split on commas.
     """
     prefixed = F.concat(F.lit(","), record)
-    return F.when(
+    quoted = F.when(
         prefixed.rlike(_CSV_RECORD),
         F.regexp_extract_all(prefixed, F.lit("," + "(" + _CSV_FIELD + ")"), 1),
     )
+    return F.when(F.instr(record, '"') == 0, F.split(record, ",", -1)).otherwise(quoted)
 
 
 def csv_unquote(field: Column) -> Column:

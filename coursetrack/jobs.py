@@ -9,6 +9,7 @@ written result read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -242,8 +243,13 @@ def load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_rejects(spark: SparkSession, data_dir: str, budget: int = quarantine.DEFAULT_REJECT_BUDGET) -> DataFrame:
     tagged = quarantine.tag_csv_load(_landing(spark, data_dir), "video_log")
-    quarantine.check_reject_budget(tagged, budget)
-    return quarantine.reject_log(tagged)
+    # Only the rejects are kept; parsing runs once for the count and the result.
+    rejects = quarantine.reject_log(tagged).persist(StorageLevel.MEMORY_AND_DISK)
+    n = rejects.count()
+    if n >= budget:
+        rejects.unpersist()
+        raise quarantine.RejectBudgetExceeded(f"{n} rejected records reach the budget of {budget}")
+    return rejects
 
 
 def error_table(spark: SparkSession, data_dir: str) -> DataFrame:

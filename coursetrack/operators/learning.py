@@ -123,7 +123,7 @@ def churn_model(
         StringIndexer(inputCol="degree", outputCol="degree_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["degree_ix"], outputCols=["degree_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=[*CHURN_FEATURES, "degree_vec"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01),
     ])
     model = pipeline.fit(train)
     scored = model.transform(feats)

@@ -47,13 +47,17 @@ def landing_files(landing: DataFrame) -> DataFrame:
     The per-path maximum is an ordinary aggregate, so a file with very many
     records is combined on the map side rather than gathered in one task.
     """
-    latest = landing.groupBy("file_path").agg(
-        F.max("arrived_at").alias("arrived_at"),
-        F.count_distinct("arrived_at").alias("uploads"),
-    )
+    latest = landing.groupBy("file_path").agg(F.max("arrived_at").alias("arrived_at"))
     return latest.withColumns(path_fields(F.col("file_path")))
 
 
+def upload_counts(landing: DataFrame) -> DataFrame:
+    """Number of distinct uploads per path."""
+    return landing.select("file_path", "arrived_at").distinct().groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("uploads")
+    )
+
+
 def latest_records(landing: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Records of each path's latest upload, tagged with dataset, degree, period and format.
 
@@ -64,7 +68,22 @@ def latest_records(landing: DataFrame, files: DataFrame | None = None) -> DataFr
     """
     files = landing_files(landing) if files is None else files
     meta = files.select("file_path", "arrived_at", "dataset", "degree", "period", "format")
-    return landing.join(meta, ["file_path", "arrived_at"], "inner")
+    return spread_for_parsing(landing).join(meta, ["file_path", "arrived_at"], "inner")
+
+
+def spread_for_parsing(records: DataFrame) -> DataFrame:
+    """Spread records over the cores when the input arrives in fewer splits than cores.
+
+    Parsing and validating text is CPU work per record; a landing table
+    stored as a few large row groups would otherwise be parsed by a few
+    tasks.  Large inputs already have many splits and are left as they are.
+    The hash on (file_path, record_no) keeps the spread deterministic.
+    """
+    spark = records.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores, "file_path", "record_no")
 
 
 def select_files(

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursetrack.functions.convert import millis_to_timestamp, to_date, to_epoch_timestamp, to_int, to_long
-from coursetrack.functions.text import blank_to_null, clean_text, csv_fields, csv_unquote
+from coursetrack.functions.text import blank_to_null, clean_text, csv_fields, csv_unquote, cut_utf8
 from coursetrack.schemas import (
     BAD_JSON, COLUMN_COUNT, DATE, DATASETS, ERROR_REASONS, INT, LONG, NULL_KEY, TEXT, TIMESTAMP,
     TYPE_ERROR, Dataset,
@@ -37,8 +37,8 @@ def error_reason(code: Column) -> Column:
     return m[code]
 
 
-def _convert_text(text: Column, kind: str) -> Column:
-    value = blank_to_null(text)
+def _convert_present(value: Column, kind: str) -> Column:
+    """Typed value of text that is already NULL when blank."""
     if kind == LONG:
         return to_long(value)
     if kind == INT:
@@ -47,7 +47,11 @@ def _convert_text(text: Column, kind: str) -> Column:
         return to_epoch_timestamp(value)
     if kind == DATE:
         return to_date(value)
-    return clean_text(value)
+    return cut_utf8(value)
+
+
+def _convert_text(text: Column, kind: str) -> Column:
+    return _convert_present(blank_to_null(text), kind)
 
 
 def bind_texts(texts: Column | list[Column], n_fields: Column, spec: Dataset
@@ -83,16 +87,37 @@ def csv_texts(record: Column) -> tuple[Column, Column]:
 
 
 def validate_csv(records: DataFrame, spec: Dataset) -> DataFrame:
-    """Data records (record 0 skipped) of CSV files of one dataset, typed and tagged."""
+    """Data records (record 0 skipped) of CSV files of one dataset, typed and tagged.
+
+    The work is staged as successive projections (field texts, cleaned
+    texts, typed values, error code) so that every regular expression runs
+    once per field; Spark keeps such projections apart instead of repeating
+    the expensive expressions.
+    """
     rows = records.where(F.col("record_no") > 0)
     texts, n = csv_texts(F.col("record"))
     rows = rows.withColumns({"_texts": texts, "_n": n})
-    values, code, failed = bind_texts(F.col("_texts"), F.col("_n"), spec)
-    failed_names = F.filter(
-        F.array(*[F.when(bad, F.lit(name)) for name, bad in failed.items()]), lambda x: x.isNotNull()
-    )
-    return rows.withColumns({**values, "err_code": code, "_failed": failed_names}).withColumn(
-        "err_reason", error_reason(F.col("err_code"))
+    rows = rows.withColumns({
+        f"_c{i}": blank_to_null(F.try_element_at(F.col("_texts"), F.lit(i + 1)))
+        for i in range(len(spec.columns))
+    })
+    rows = rows.withColumns({
+        name: _convert_present(F.col(f"_c{i}"), kind) for i, (name, kind) in enumerate(spec.columns)
+    })
+    codes = [F.when(F.col("_n") != len(spec.columns), F.lit(COLUMN_COUNT))]
+    failed = []
+    for i, (name, kind) in enumerate(spec.columns):
+        present = F.col(f"_c{i}").isNotNull()
+        bad = present & F.col(name).isNull() if kind != TEXT else F.lit(False)
+        code = F.when(bad, F.lit(TYPE_ERROR[kind]))
+        if name in spec.keys:
+            code = code.when(~present, F.lit(NULL_KEY))
+        codes.append(code)
+        failed.append(F.when(bad, F.lit(name)))
+    failed_names = F.filter(F.array(*failed), lambda x: x.isNotNull())
+    out = rows.withColumns({"err_code": F.coalesce(*codes), "_failed": failed_names})
+    return out.withColumn("err_reason", error_reason(F.col("err_code"))).drop(
+        *[f"_c{i}" for i in range(len(spec.columns))]
     )
 
 
@@ -236,12 +261,14 @@ def columnar_row_counts(records: DataFrame) -> DataFrame:
     return records.select(*keep).join(per_file, keep, "left").fillna(0, ["records"])
 
 
-def validate_any(records: DataFrame, datasets: tuple[str, ...]) -> DataFrame:
+def validate_any(records: DataFrame, datasets: tuple[str, ...],
+                 json_datasets: list[str] | None = None) -> DataFrame:
     """(dataset, degree, period, file_path, record position, err_code) for every data record.
 
     Latest-upload records of all ``datasets`` are validated in three passes,
     one per encoding: CSV for every dataset at once, JSON lines, and
-    column-oriented JSON for project feedback.
+    column-oriented JSON for project feedback.  ``json_datasets`` names the
+    datasets that have JSON files at all, so no pass is planned for the rest.
     """
     meta = ["dataset", "degree", "period", "file_path", "arrived_at"]
     scoped = records.where(F.col("dataset").isin(list(datasets)))
@@ -250,7 +277,7 @@ def validate_any(records: DataFrame, datasets: tuple[str, ...]) -> DataFrame:
     )
     parts = [csv]
     json = scoped.where(F.col("format") == "json")
-    for name in datasets:
+    for name in (datasets if json_datasets is None else json_datasets):
         spec = DATASETS[name]
         mine = json.where(F.col("dataset") == name)
         if name == "project_feedback":
