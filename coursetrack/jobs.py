@@ -432,8 +432,11 @@ def gated_mart(spark: SparkSession, data_dir: str, mode: str = "skip") -> DataFr
         wh, {"video_log": rows}, _catalog(spark, data_dir),
         allowed={("video_log", d) for d in clean}, marts=["avg_video_views_per_user"],
     )
-    return marts.avg_video_views_per_user(rows.where(F.col("degree").isin(clean)),
-                                          read_table(spark, data_dir, "course_videos"))
+    schema = "degree string, video_id bigint, video_name string, section_name string, avg decimal(10,1)"
+    written = wh.read(wh.mart_path("avg_video_views_per_user"), StructType.fromDDL(schema))
+    return written.where(F.col("degree").isin(clean)).select(
+        "degree", "video_id", "video_name", "section_name", "avg"
+    ).orderBy(F.desc_nulls_first("avg"))
 
 
 def _loaded_and_repaired(spark: SparkSession, data_dir: str, name: str):

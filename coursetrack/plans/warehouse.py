@@ -99,7 +99,9 @@ class Warehouse:
             if tuple(values) in present:
                 continue
             folder = "/".join(f"{c}={_partition_text(v)}" for c, v in zip(partition_cols, values))
-            self.spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/{folder}")
+            # Only a partition left from an earlier load can hold stale rows.
+            if self.exists(f"{path}/{folder}"):
+                self.spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/{folder}")
 
     def append(self, df: DataFrame, path: str, partition_cols=PARTITION_COLS) -> None:
         df.write.mode("append").partitionBy(*partition_cols).parquet(path)
