@@ -282,9 +282,8 @@ def load_json_lines(spark: SparkSession, data_dir: str, limit: int | None = None
 def load_json_columnar(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = DATASETS["project_feedback"]
     tagged = quarantine.tag_columnar_load(_landing(spark, data_dir), "project_feedback")
-    return tagged.where(F.col("err_code").isNull()).select(
-        *spec.names, "degree", "period", "file_path", "row_index"
-    )
+    return quarantine.rows_where(tagged, F.col("err_code").isNull(),
+                                 [*spec.names, "degree", "period", "file_path", "row_index"])
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

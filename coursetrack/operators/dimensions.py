@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursetrack.functions.text import clean_text
-from coursetrack.operators.quarantine import tag_csv_load
+from coursetrack.operators.quarantine import rows_where, tag_csv_load
 from coursetrack.schemas import DATASETS
 from coursetrack.sources.landing import DIMENSION_FOLDER, landing_files, select_files
 
@@ -19,7 +19,7 @@ def tag_snapshot(landing: DataFrame, dataset: str = "users_dim") -> DataFrame:
 
 def snapshot_rows(tagged: DataFrame, dataset: str = "users_dim") -> DataFrame:
     """Accepted snapshot rows in the dimension's column order, repeats kept."""
-    return tagged.where(F.col("err_code").isNull()).select(*DATASETS[dataset].names)
+    return rows_where(tagged, F.col("err_code").isNull(), DATASETS[dataset].names)
 
 
 def learner_snapshot_diff(snapshot: DataFrame, learners: DataFrame) -> DataFrame:

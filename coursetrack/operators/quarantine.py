@@ -36,16 +36,30 @@ def tag_csv_load(landing: DataFrame, dataset: str, files: DataFrame | None = Non
     return validate_csv(latest_records(landing, chosen), spec)
 
 
+def rows_where(df: DataFrame, condition, columns: list) -> DataFrame:
+    """The given columns of the rows meeting ``condition``, validation evaluated once.
+
+    A plain filter on the error code would be copied by the optimizer below
+    the projection that computes it (and below exchanges), so every record
+    would be validated twice.  Keeping each row as a one-element array that
+    is emptied when the condition fails, then exploding it, drops the same
+    rows without a filter the optimizer could move.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    kept = F.filter(F.array(F.struct(*cols)), lambda _: condition)
+    return df.select(F.inline(kept))
+
+
 def accepted_rows(tagged: DataFrame, spec: Dataset) -> DataFrame:
     """Rows that passed every check, in the loaded table's column order."""
-    return tagged.where(F.col("err_code").isNull()).select(*load_columns(spec))
+    return rows_where(tagged, F.col("err_code").isNull(), load_columns(spec))
 
 
 def reject_log(tagged: DataFrame) -> DataFrame:
     """One row per rejected record with its first error code and reason."""
-    return tagged.where(F.col("err_code").isNotNull()).select(
+    return rows_where(tagged, F.col("err_code").isNotNull(), [
         "file_path", "record_no", "record", "err_code", "err_reason", "degree", "period"
-    )
+    ])
 
 
 def check_reject_budget(tagged: DataFrame, budget: int = DEFAULT_REJECT_BUDGET) -> int:
@@ -70,17 +84,17 @@ def error_table(tagged: DataFrame, spec: Dataset) -> DataFrame:
     for i, name in enumerate(spec.names):
         text = F.try_element_at(F.col("_texts"), F.lit(i + 1))
         fields[name] = F.when(text != "", text)
-    return tagged.where(F.col("err_code").isNotNull()).select(
+    return rows_where(tagged, F.col("err_code").isNotNull(), [
         "file_path", "record_no", *[v.alias(k) for k, v in fields.items()],
         "err_code", "err_reason", "degree", "period",
-    )
+    ])
 
 
 def coerce_types(tagged: DataFrame, spec: Dataset) -> DataFrame:
     """Well-formed records (right field count) converted, failures as NULL plus their names."""
-    return tagged.where(F.col("_n") == len(spec.columns)).select(
+    return rows_where(tagged, F.col("_n") == len(spec.columns), [
         "file_path", "record_no", *spec.names, F.col("_failed").alias("failed")
-    )
+    ])
 
 
 def corrections_frame(spark, corrections: list[tuple[str, int, str, str | None]]) -> DataFrame:

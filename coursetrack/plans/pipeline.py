@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType, DateType, IntegerType, LongType, StringType, StructField, StructType,
@@ -220,15 +220,11 @@ def build_marts(
         if built:
             source = activity[dataset].where(F.col("degree").isin(built))
             report = build_mart(name, source, catalog.get(catalog_name) if catalog_name else None)
-            # Row counts per degree are gathered while the report is written.
-            seen = Observation(f"{name}_rows")
-            observed = report.observe(
-                seen, *[F.count_if(F.col("degree") == d).alias(f"n{i}") for i, d in enumerate(built)]
-            )
-            (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("degree").parquet(wh.mart_path(name)))
-            metrics = seen.get
-            counts = {d: int(metrics[f"n{i}"]) for i, d in enumerate(built)}
+            path = wh.mart_path(name)
+            (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("degree").parquet(path))
+            # The row count check reads the written partitions back.
+            counts = row_counts_by_degree(spark.read.parquet(path).where(F.col("degree").isin(built)))
         for d in sorted(present):
             ok = d in built
             results.append((name, d, ok, counts.get(d, 0) if ok else None))
