@@ -117,7 +117,7 @@ ORACLES = [
 
 @pytest.mark.parametrize("job,sql", ORACLES, ids=[j.__name__ for j, _ in ORACLES])
 @pytest.mark.parametrize("which", ["tiny", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_expected_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     got = job(spark, data_dir).collect()
     assert rows_bag(got) == rows_bag(duckdb_rows(data_dir, sql))
