@@ -129,7 +129,7 @@ def top_rows_with_ties(
     cond = [scored[c].eqNullSafe(F.col(f"_k_{c}")) for c in group_cols] + [
         scored[score_col] == F.col(f"_k_{score_col}")
     ]
-    joined = scored.join(broadcast_if_small(ranks), cond, "inner")
+    joined = scored.join(ranks, cond, "inner")
     return joined.drop(*[f"_k_{c}" for c in [*group_cols, score_col]])
 
 
@@ -244,7 +244,7 @@ def cohort_retention(video_views: DataFrame) -> DataFrame:
     sizes = active.where(F.col("months_since") == 0).select(
         "cohort", F.col("active_learners").alias("cohort_size")
     )
-    return active.join(broadcast_if_small(sizes), "cohort").select(
+    return active.join(sizes, "cohort").select(
         "cohort",
         F.col("months_since").cast("int").alias("months_since"),
         "active_learners",

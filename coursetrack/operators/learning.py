@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursetrack.functions.time import month_start
 from coursetrack.operators.engagement import normalized_status
-from coursetrack.operators.joins import broadcast_if_small
+from coursetrack.schemas import DEGREES
 
 
 def _activity_events(
@@ -55,6 +54,9 @@ def _degree_activity(events: DataFrame) -> DataFrame:
     )
 
 
+# One indicator per degree; the degree list is fixed, so no indexer has to be fitted.
+DEGREE_FLAGS = tuple(f"is_{d}" for d in DEGREES)
+
 CHURN_FEATURES = (
     "log_rows", "log_video_rows", "log_review_rows", "log_mentor_rows", "log_views", "months",
     "log_other_rows", "days_to_last", "days_to_first", "active_span_days", "enrol_month_index",
@@ -117,16 +119,15 @@ def churn_model(
     distributed tree aggregation, so training data never gathers in one task.
     """
     feats = churn_features(enrolments, video_views, section_reviews, project_reviews, mentor_threads)
-    feats = feats.withColumn("label", churn_label(F.col("status")))
+    feats = feats.withColumn("label", churn_label(F.col("status"))).withColumns({
+        flag: (F.col("degree") == degree).cast("double") for flag, degree in zip(DEGREE_FLAGS, DEGREES)
+    })
     train = feats.where(F.col("label").isNotNull() & (F.col("enrolment_id") % holdout_mod != 0))
-    pipeline = Pipeline(stages=[
-        StringIndexer(inputCol="degree", outputCol="degree_ix", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["degree_ix"], outputCols=["degree_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=[*CHURN_FEATURES, "degree_vec"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01),
-    ])
-    model = pipeline.fit(train)
-    scored = model.transform(feats)
+    assembler = VectorAssembler(inputCols=[*CHURN_FEATURES, *DEGREE_FLAGS], outputCol="features")
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=15, regParam=0.01).fit(
+        assembler.transform(train)
+    )
+    scored = model.transform(assembler.transform(feats))
     return scored.select(
         "enrolment_id", "user_id", "degree",
         vector_to_array(F.col("probability"))[1].alias("churn_probability"),
@@ -217,9 +218,7 @@ def ab_test_groups(enrolments: DataFrame, seed: int = 42) -> DataFrame:
         ),
     ).drop("_size")
     local = F.row_number().over(Window.partitionBy("stratum", "_bucket").orderBy("_h", "user_id"))
-    numbered = keyed.withColumn("_local", local).join(
-        broadcast_if_small(offsets), ["stratum", "_bucket"]
-    )
+    numbered = keyed.withColumn("_local", local).join(offsets, ["stratum", "_bucket"])
     pos = F.col("_offset") + F.col("_local")
     return numbered.select(
         "user_id", "stratum", F.when(pos % 2 == 1, F.lit("A")).otherwise(F.lit("B")).alias("test_group")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from coursetrack.catalog import DECLARED_KEYS, EVENT_TIME
 from coursetrack.functions.time import months_between_calendar
-from coursetrack.operators.joins import broadcast_if_small
 
 DEGREE_IDS = {"data_science": 1, "data_analytics": 2, "data_engineering": 3}
 

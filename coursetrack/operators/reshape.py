@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursetrack.operators.joins import broadcast_if_small
 
 VIDEO_LOG_COLUMNS = (
     "user_id", "video_id", "degree_id", "first_view_date", "last_view_date",
@@ -94,7 +93,7 @@ def number_rows(df: DataFrame, order: list, partitions: int | None = None, name:
         ),
     ).select("_part", "_offset")
     return (
-        local.join(broadcast_if_small(offsets), "_part")
+        local.join(offsets, "_part")
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
         .drop("_tie", "_part", "_local", "_offset")
     )

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursetrack.operators.engagement import activity_months
-from coursetrack.operators.joins import broadcast_if_small
 
 # Relative standard deviation of the HLL++ sketches: 1% keeps a 5% error
 # bound five standard deviations away.
@@ -32,7 +31,7 @@ def approx_distinct_learners(video_views: DataFrame, rsd: float = DISTINCT_RSD,
     )
     small = est.where(F.col("estimate") < exact_below).select("degree", "video_id")
     exact = (
-        video_views.join(broadcast_if_small(small), ["degree", "video_id"], "left_semi")
+        video_views.join(small, ["degree", "video_id"], "left_semi")
         .select("degree", "video_id", "user_id")
         .distinct()
         .groupBy("degree", "video_id")
