@@ -588,3 +588,7 @@ def merge_video_progress(spark: SparkSession, data_dir: str) -> DataFrame:
         current = wh.current("video_progress", schema)
         wh.publish("video_progress", reshape.merge_video_progress(current, views.where(F.col("period") == period)))
     return wh.current("video_progress", schema)
+
+
+def learner_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.learner_funnel(read_table(spark, data_dir, "enrolments"), *_activity(spark, data_dir))

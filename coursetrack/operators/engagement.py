@@ -455,3 +455,50 @@ FROM video_views GROUP BY degree, period
 """
 
 STREAM_DEDUPE_FEEDBACK_SQL = "SELECT DISTINCT * FROM section_reviews"
+
+
+def learner_funnel(
+    enrolments: DataFrame, video_views: DataFrame, section_reviews: DataFrame,
+    project_reviews: DataFrame, mentor_threads: DataFrame,
+) -> DataFrame:
+    """How far enrolments get: watched a video, gave feedback, asked a mentor (same degree).
+
+    Each activity table is reduced to distinct (learner, degree, step) rows,
+    folded to one row of step flags per learner and degree, and matched to
+    the enrolments once; counts are per degree and enrolment month.
+    """
+    steps = (
+        video_views.select("user_id", "degree", F.lit("watched").alias("step"))
+        .unionByName(section_reviews.select("user_id", "degree", F.lit("feedback").alias("step")))
+        .unionByName(project_reviews.select("user_id", "degree", F.lit("feedback").alias("step")))
+        .unionByName(mentor_threads.select("user_id", "degree", F.lit("mentor").alias("step")))
+        .distinct()
+    )
+    flags = steps.groupBy("user_id", "degree").agg(
+        F.max((F.col("step") == "watched").cast("int")).alias("watched"),
+        F.max((F.col("step") == "feedback").cast("int")).alias("feedback"),
+        F.max((F.col("step") == "mentor").cast("int")).alias("mentor"),
+    )
+    joined = enrolments.select("user_id", "degree", month_start(F.col("enrolled_at")).alias("enrol_month")).join(
+        flags, ["user_id", "degree"], "left"
+    )
+    return joined.groupBy("degree", "enrol_month").agg(
+        F.count(F.lit(1)).alias("enrolments"),
+        F.count_if(F.col("watched") == 1).alias("watched"),
+        F.count_if(F.col("feedback") == 1).alias("gave_feedback"),
+        F.count_if(F.col("mentor") == 1).alias("asked_mentor"),
+    )
+
+
+LEARNER_FUNNEL_SQL = """
+WITH s AS (
+  SELECT DISTINCT user_id, degree, 'watched' AS step FROM video_views
+  UNION SELECT DISTINCT user_id, degree, 'feedback' FROM section_reviews
+  UNION SELECT DISTINCT user_id, degree, 'feedback' FROM project_reviews
+  UNION SELECT DISTINCT user_id, degree, 'mentor' FROM mentor_threads)
+SELECT e.degree, CAST(date_trunc('month', e.enrolled_at) AS DATE) AS enrol_month, count(*) AS enrolments,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM s WHERE s.user_id = e.user_id AND s.degree = e.degree AND s.step = 'watched')) AS watched,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM s WHERE s.user_id = e.user_id AND s.degree = e.degree AND s.step = 'feedback')) AS gave_feedback,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM s WHERE s.user_id = e.user_id AND s.degree = e.degree AND s.step = 'mentor')) AS asked_mentor
+FROM enrolments e GROUP BY e.degree, enrol_month
+"""

@@ -112,6 +112,7 @@ ORACLES = [
     (jobs.attach_text_by_position, reshape.ATTACH_TEXT_BY_POSITION_SQL),
     (jobs.stream_video_totals, engagement.STREAM_VIDEO_TOTALS_SQL),
     (jobs.stream_dedupe_feedback, engagement.STREAM_DEDUPE_FEEDBACK_SQL),
+    (jobs.learner_funnel, engagement.LEARNER_FUNNEL_SQL),
 ]
 
 
