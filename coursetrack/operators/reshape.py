@@ -67,17 +67,24 @@ def merge_video_progress(current: DataFrame | None, month_log: DataFrame) -> Dat
     )
 
 
+# Rows per range when numbering rows; each range is sorted by one task.
+ROWS_PER_RANGE = 2_000_000
+
+
 def number_rows(df: DataFrame, order: list, partitions: int | None = None, name: str = "pos") -> DataFrame:
     """Number rows 1..n in a global order without a single-partition window.
 
     Rows are range-partitioned on the order (plus a tie-breaker, so even a
     run of identical rows can be split), each range is numbered locally, and
     the local numbers are shifted by the row counts of the ranges before it.
-    Only one row per range reaches the driver-side offset table, which is
-    broadcast back.
+    The number of ranges grows with the row count, so no range exceeds about
+    ``ROWS_PER_RANGE`` rows; the offset table has one row per range.
     """
     spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions is None:
+        rows = df.count()
+        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_RANGE))
+    n_parts = partitions
     keyed = df.withColumn("_tie", F.monotonically_increasing_id())
     ordered = [*order, F.col("_tie")]
     ranged = keyed.repartitionByRange(n_parts, *ordered).withColumn("_part", F.spark_partition_id())
