@@ -29,7 +29,7 @@ from coursetrack.plans.warehouse import Warehouse
 from coursetrack.schemas import ACTIVITY_DATASETS, DATASETS, DIMENSION_DATASETS, Dataset
 from coursetrack.sources.landing import DIMENSION_FOLDER, landing_files, latest_records, select_files
 from coursetrack.sources.records import (
-    error_reason, validate_csv, validate_json_columnar, validate_json_lines,
+    error_reason, validate_csv, validate_csv_wide, validate_json_columnar, validate_json_lines,
 )
 
 LEDGER_SCHEMA = StructType([
@@ -83,54 +83,88 @@ def tag_dataset(landing: DataFrame, files: DataFrame, dataset: str) -> DataFrame
     return csv.unionByName(js)
 
 
+def tag_datasets(landing: DataFrame, files: DataFrame, datasets) -> DataFrame:
+    """All records of the chosen files of several datasets, typed and tagged, one pass per encoding.
+
+    The result is wide: the columns of every dataset, NULL where a record's
+    dataset lacks them, plus field texts ``_t_<column>`` for error tables.
+    """
+    records = latest_records(landing, select_files(files, datasets=list(datasets)))
+    common = ["dataset", "degree", "period", "file_path", "record_no", "record", "err_code", "err_reason"]
+    parts = [validate_csv_wide(records.where(F.col("format") == "csv"), tuple(datasets))]
+    json = records.where(F.col("format") == "json")
+    json_datasets = [r["dataset"] for r in files.where(
+        (F.col("format") == "json") & F.col("dataset").isin(list(datasets))
+    ).select("dataset").distinct().collect()]
+    for dataset in sorted(json_datasets):
+        spec = DATASETS[dataset]
+        mine = json.where(F.col("dataset") == dataset)
+        if dataset == "project_feedback":
+            js = validate_json_columnar(mine, spec).withColumn("record_no", F.col("row_index")).withColumn(
+                "record", F.lit(None).cast("string")
+            )
+        else:
+            js = validate_json_lines(mine, spec)
+        parts.append(js.select(*common, *spec.names))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
+
+
 def load_months(
     wh: Warehouse, landing: DataFrame, datasets=ACTIVITY_DATASETS,
     months: list[tuple[int, int]] | None = None, budget: int = DEFAULT_REJECT_BUDGET,
 ) -> DataFrame:
     """Load the chosen months of each dataset into the warehouse; counts per folder.
 
-    Returns (dataset, degree, period, loaded, rejected) for every folder with
-    a file.  A dataset whose load rejects ``budget`` or more records raises
-    ``RejectBudgetExceeded`` before writing anything of that dataset.
+    All datasets are validated together (one landing scan, one pass per
+    encoding) and kept on the executors while the per-folder counts are
+    taken; then each dataset's month partitions and error partitions are
+    replaced.  Returns (dataset, degree, period, loaded, rejected) for every
+    folder with a file.  A dataset whose load rejects ``budget`` or more
+    records raises ``RejectBudgetExceeded`` before anything is written.
     """
     spark = wh.spark
     files = select_files(activity_files(landing_files(landing)), datasets=list(datasets), months=months)
     folders = files.select("dataset", "degree", "period").distinct().collect()
     load_id = uuid.uuid4().hex
+    present_sets = sorted({r["dataset"] for r in folders})
+    if not present_sets:
+        return spark.createDataFrame([], LEDGER_SCHEMA).drop("load_id")
+    tagged = tag_datasets(landing, files, present_sets).persist(StorageLevel.MEMORY_AND_DISK)
     out_rows = []
-    for dataset in datasets:
-        spec = DATASETS[dataset]
-        scope = sorted({(r["degree"], r["period"]) for r in folders if r["dataset"] == dataset})
-        if not scope:
-            continue
-        tagged = tag_dataset(landing, files, dataset).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            counts = {
-                (r["degree"], r["period"]): (r["loaded"], r["rejected"])
-                for r in tagged.groupBy("degree", "period").agg(
-                    F.count_if(F.col("err_code").isNull()).alias("loaded"),
-                    F.count_if(F.col("err_code").isNotNull()).alias("rejected"),
-                ).collect()
-            }
-            total_rejected = sum(r for _, r in counts.values())
-            if total_rejected >= budget:
-                raise RejectBudgetExceeded(
-                    f"{dataset}: {total_rejected} rejected records reach the budget of {budget}"
-                )
-            rows = tagged.where(F.col("err_code").isNull()).select(*activity_schema(spec).names)
-            errors = tagged.where(F.col("err_code").isNotNull()).select(
+    try:
+        counts = {
+            (r["dataset"], r["degree"], r["period"]): (r["loaded"], r["rejected"])
+            for r in tagged.groupBy("dataset", "degree", "period").agg(
+                F.count_if(F.col("err_code").isNull()).alias("loaded"),
+                F.count_if(F.col("err_code").isNotNull()).alias("rejected"),
+            ).collect()
+        }
+        for dataset in present_sets:
+            rejected = sum(r for (d, _, _), (_, r) in counts.items() if d == dataset)
+            if rejected >= budget:
+                raise RejectBudgetExceeded(f"{dataset}: {rejected} rejected records reach the budget of {budget}")
+        for dataset in present_sets:
+            spec = DATASETS[dataset]
+            scope = sorted({(r["degree"], r["period"]) for r in folders if r["dataset"] == dataset})
+            mine = tagged.where(F.col("dataset") == dataset)
+            rows = mine.where(F.col("err_code").isNull()).select(*activity_schema(spec).names)
+            errors = mine.where(F.col("err_code").isNotNull()).select(
                 "file_path", "record_no", "record", *[F.col(f"_t_{n}").alias(n) for n in spec.names],
                 "err_code", "err_reason", "degree", "period",
             )
+            mine_counts = {(g, p): v for (d, g, p), v in counts.items() if d == dataset}
             wh.replace_partitions(rows, wh.table_path(spec.table), scope,
-                                  {k for k, (l, _) in counts.items() if l > 0})
+                                  {k for k, (l, _) in mine_counts.items() if l > 0})
             wh.replace_partitions(errors, wh.errors_path(dataset), scope,
-                                  {k for k, (_, r) in counts.items() if r > 0})
-        finally:
-            tagged.unpersist()
-        for deg, per in scope:
-            loaded, rejected = counts.get((deg, per), (0, 0))
-            out_rows.append((dataset, deg, per, int(loaded), int(rejected), load_id))
+                                  {k for k, (_, r) in mine_counts.items() if r > 0})
+            for deg, per in scope:
+                loaded, rejected = mine_counts.get((deg, per), (0, 0))
+                out_rows.append((dataset, deg, per, int(loaded), int(rejected), load_id))
+    finally:
+        tagged.unpersist()
     result = spark.createDataFrame(out_rows, LEDGER_SCHEMA)
     if out_rows:
         result.write.mode("append").parquet(wh.ledger_path)

@@ -289,3 +289,52 @@ def validate_any(records: DataFrame, datasets: tuple[str, ...],
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def validate_csv_wide(records: DataFrame, datasets: tuple[str, ...]) -> DataFrame:
+    """CSV data records of several datasets validated in one pass, in a wide layout.
+
+    Every column of any of the datasets becomes a column (NULL where the
+    record's dataset lacks it); ``_t_<column>`` holds the field text as
+    written.  Each (position, type) conversion is computed once as a staged
+    column and the record's dataset picks the ones it needs, which keeps the
+    generated code small however many datasets share the pass.
+    """
+    specs = [DATASETS[d] for d in datasets]
+    rows = records.where(F.col("record_no") > 0)
+    texts, n = csv_texts(F.col("record"))
+    rows = rows.withColumns({"_texts": texts, "_n": n})
+    width = max(len(s.columns) for s in specs)
+    raw = {i: F.try_element_at(F.col("_texts"), F.lit(i + 1)) for i in range(width)}
+    rows = rows.withColumns({f"_r{i}": raw[i] for i in range(width)})
+    rows = rows.withColumns({f"_c{i}": blank_to_null(F.col(f"_r{i}")) for i in range(width)})
+    staged = {}
+    for spec in specs:
+        for i, (_, kind) in enumerate(spec.columns):
+            staged.setdefault(f"_v{i}{kind}", _convert_present(F.col(f"_c{i}"), kind))
+    rows = rows.withColumns(staged)
+    ds = F.col("dataset")
+    values: dict[str, Column] = {}
+    field_texts: dict[str, Column] = {}
+    for spec in specs:
+        for i, (name, kind) in enumerate(spec.columns):
+            v, t = F.col(f"_v{i}{kind}"), F.when(F.col(f"_r{i}") != "", F.col(f"_r{i}"))
+            values[name] = values[name].when(ds == spec.name, v) if name in values else F.when(ds == spec.name, v)
+            key = f"_t_{name}"
+            field_texts[key] = (field_texts[key].when(ds == spec.name, t) if key in field_texts
+                                else F.when(ds == spec.name, t))
+    code = None
+    for spec in specs:
+        parts = [F.when(F.col("_n") != len(spec.columns), F.lit(COLUMN_COUNT))]
+        for i, (name, kind) in enumerate(spec.columns):
+            present = F.col(f"_c{i}").isNotNull()
+            c = F.when(present & F.col(f"_v{i}{kind}").isNull(), F.lit(TYPE_ERROR[kind])) if kind != TEXT else None
+            if name in spec.keys:
+                c = c.when(~present, F.lit(NULL_KEY)) if c is not None else F.when(~present, F.lit(NULL_KEY))
+            if c is not None:
+                parts.append(c)
+        one = F.coalesce(*parts)
+        code = F.when(ds == spec.name, one) if code is None else code.when(ds == spec.name, one)
+    out = rows.withColumns({**values, **field_texts, "err_code": code})
+    helper = ["_texts", "_n", *[f"_r{i}" for i in range(width)], *[f"_c{i}" for i in range(width)], *staged]
+    return out.withColumn("err_reason", error_reason(F.col("err_code"))).drop(*helper)
