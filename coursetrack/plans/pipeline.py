@@ -238,30 +238,52 @@ def build_marts(
     ``activity`` maps dataset names to their full tables.  A (dataset, degree)
     pair is built unless it is in ``blocked`` or, when ``allowed`` is given,
     missing from it.  Built degrees replace their report partition; the
-    others keep their earlier rows.  Returns (mart, degree, built, row_count).
+    others keep their earlier rows.  Rows per degree of every input, and of
+    every written report, are each counted in one job.  Returns
+    (mart, degree, built, row_count).
     """
     spark = wh.spark
-    degree_rows = {ds: row_counts_by_degree(df) for ds, df in activity.items()}
-    results = []
-    for name in marts or list(MARTS):
+    names = marts or list(MARTS)
+    needed = sorted({MARTS[n][3] for n in names} & set(activity))
+    stacked = None
+    for ds in needed:
+        part = activity[ds].select(F.lit(ds).alias("dataset"), "degree")
+        stacked = part if stacked is None else stacked.unionByName(part)
+    degree_rows: dict[str, dict[str, int]] = {ds: {} for ds in needed}
+    if stacked is not None:
+        for r in stacked.groupBy("dataset", "degree").agg(F.count(F.lit(1)).alias("n")).collect():
+            degree_rows[r["dataset"]][r["degree"]] = int(r["n"])
+    plan: dict[str, list[str]] = {}
+    for name in names:
         _, _, catalog_name, dataset = MARTS[name]
         present = degree_rows.get(dataset, {})
         built = sorted(
             d for d, n in present.items()
             if n > 0 and (dataset, d) not in blocked and (allowed is None or (dataset, d) in allowed)
         )
-        counts: dict[str, int] = {}
+        plan[name] = built
         if built:
             source = activity[dataset].where(F.col("degree").isin(built))
             report = build_mart(name, source, catalog.get(catalog_name) if catalog_name else None)
-            path = wh.mart_path(name)
             (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("degree").parquet(path))
-            # The row count check reads the written partitions back.
-            counts = row_counts_by_degree(spark.read.parquet(path).where(F.col("degree").isin(built)))
-        for d in sorted(present):
+             .partitionBy("degree").parquet(wh.mart_path(name)))
+    # The row count check reads the written partitions back.
+    written = None
+    for name, built in plan.items():
+        if built:
+            part = spark.read.parquet(wh.mart_path(name)).where(F.col("degree").isin(built)).select(
+                F.lit(name).alias("mart"), "degree"
+            )
+            written = part if written is None else written.unionByName(part)
+    counts: dict[tuple[str, str], int] = {}
+    if written is not None:
+        for r in written.groupBy("mart", "degree").agg(F.count(F.lit(1)).alias("n")).collect():
+            counts[(r["mart"], r["degree"])] = int(r["n"])
+    results = []
+    for name, built in plan.items():
+        for d in sorted(degree_rows.get(MARTS[name][3], {})):
             ok = d in built
-            results.append((name, d, ok, counts.get(d, 0) if ok else None))
+            results.append((name, d, ok, counts.get((name, d), 0) if ok else None))
     return spark.createDataFrame(results, MART_RESULT_SCHEMA)
 
 
@@ -292,9 +314,40 @@ def refresh_dimension(wh: Warehouse, landing: DataFrame, dataset: str = "users_d
     return wh.current(table, spec.struct())
 
 
-def refresh_dimensions(wh: Warehouse, landing: DataFrame, refresh: bool = True) -> dict[str, DataFrame]:
-    """Refresh every dimension; returns the current table per dimension name."""
-    return {DIMENSION_TABLE[d]: refresh_dimension(wh, landing, d, refresh) for d in DIMENSION_DATASETS}
+def refresh_dimensions(wh: Warehouse, landing: DataFrame, refresh: bool = True,
+                       budget: int = DEFAULT_REJECT_BUDGET) -> dict[str, DataFrame]:
+    """Refresh every dimension from its newest snapshot; returns the current table per name.
+
+    The three snapshots are validated in one pass and counted in one job;
+    each dimension is then published as a new version, with its rejects.
+    """
+    if refresh:
+        files = select_files(landing_files(landing), path_prefix=f"{DIMENSION_FOLDER}/").where(
+            F.col("dataset").isin(list(DIMENSION_DATASETS)) & (F.col("format") == "csv")
+        )
+        present = sorted({r["dataset"] for r in files.select("dataset").distinct().collect()})
+        if present:
+            records = latest_records(landing, files)
+            tagged = validate_csv_wide(records, tuple(present)).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                rejected = {r["dataset"]: int(r["n"]) for r in tagged.groupBy("dataset").agg(
+                    F.count_if(F.col("err_code").isNotNull()).alias("n")).collect()}
+                for dataset in present:
+                    if rejected.get(dataset, 0) >= budget:
+                        raise RejectBudgetExceeded(
+                            f"{dataset}: {rejected[dataset]} rejected records reach the budget of {budget}"
+                        )
+                for dataset in present:
+                    spec = DATASETS[dataset]
+                    mine = tagged.where(F.col("dataset") == dataset)
+                    wh.publish(DIMENSION_TABLE[dataset], mine.where(F.col("err_code").isNull()).select(*spec.names))
+                    wh.publish(f"{dataset}_errors", mine.where(F.col("err_code").isNotNull()).select(
+                        "file_path", "record_no", *[F.col(f"_t_{n}").alias(n) for n in spec.names],
+                        "err_code", "err_reason",
+                    ))
+            finally:
+                tagged.unpersist()
+    return {DIMENSION_TABLE[d]: wh.current(DIMENSION_TABLE[d], DATASETS[d].struct()) for d in DIMENSION_DATASETS}
 
 
 # -- repair and replay -----------------------------------------------------
