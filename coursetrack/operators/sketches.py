@@ -1,7 +1,8 @@
 """Approximate reports for very large activity tables.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``) and
-quantiles use Greenwald-Khanna summaries (``percentile_approx``); both merge
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``, the Apache
+DataSketches implementation built into Spark) and quantiles use
+Greenwald-Khanna summaries (``percentile_approx``); both merge
 per-partition sketches, so only one small sketch per group and map task
 crosses the network, whatever the skew.
 """
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 
 from coursetrack.operators.engagement import activity_months
 
-# Relative standard deviation of the HLL++ sketches: 1% keeps a 5% error
-# bound five standard deviations away.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch size: 2^14 buckets give a relative standard error
+# of about 0.8%, which keeps a 5% error bound six standard errors away.
+HLL_LG_K = 14
 # Groups estimated below this are recounted exactly (the sketch is within a
 # few percent, so every group with at most 100 learners falls below it).
 EXACT_BELOW = 200
@@ -23,12 +24,15 @@ EXACT_BELOW = 200
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_learners(video_views: DataFrame, rsd: float = DISTINCT_RSD,
+def distinct_estimate(column: str, lg_k: int = HLL_LG_K) -> F.Column:
+    """Estimated number of distinct values of ``column`` (an aggregate)."""
+    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))).cast("long")
+
+
+def approx_distinct_learners(video_views: DataFrame, lg_k: int = HLL_LG_K,
                              exact_below: int = EXACT_BELOW) -> DataFrame:
     """Estimated distinct learners per degree and video; small groups counted exactly."""
-    est = video_views.groupBy("degree", "video_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("estimate")
-    )
+    est = video_views.groupBy("degree", "video_id").agg(distinct_estimate("user_id", lg_k).alias("estimate"))
     small = est.where(F.col("estimate") < exact_below).select("degree", "video_id")
     exact = (
         video_views.join(small, ["degree", "video_id"], "left_semi")
@@ -71,10 +75,8 @@ def approx_top_videos(video_views: DataFrame, share: float = 0.05) -> DataFrame:
 
 def approx_monthly_active_learners(
     video_views: DataFrame, section_reviews: DataFrame, project_reviews: DataFrame,
-    mentor_threads: DataFrame, rsd: float = DISTINCT_RSD,
+    mentor_threads: DataFrame, lg_k: int = HLL_LG_K,
 ) -> DataFrame:
     """Estimated distinct active learners per degree and month."""
     acts = activity_months(video_views, section_reviews, project_reviews, mentor_threads)
-    return acts.groupBy("degree", "month").agg(
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("active_est")
-    )
+    return acts.groupBy("degree", "month").agg(distinct_estimate("user_id", lg_k).alias("active_est"))

@@ -19,7 +19,7 @@ def _views(spark, data_dir):
     return spark.read.parquet(f"{data_dir}/video_views.parquet")
 
 
-@pytest.mark.parametrize("which", ["odd", "small"])
+@pytest.mark.parametrize("which", ["odd", "small", "medium"])
 def test_approx_distinct_learners_bounds(spark, request, which):
     data_dir = request.getfixturevalue(which)
     exact = {(r["degree"], r["video_id"]): r["n"] for r in _views(spark, data_dir).groupBy("degree", "video_id")
@@ -68,7 +68,7 @@ def test_approx_top_videos_heavy_hitters(spark, request, which):
         assert abs(est - counts[(d, v)]) <= 0.005 * totals[d]
 
 
-@pytest.mark.parametrize("which", ["odd", "small"])
+@pytest.mark.parametrize("which", ["odd", "small", "medium"])
 def test_approx_monthly_active_within_five_percent(spark, request, which):
     data_dir = request.getfixturevalue(which)
     exact = {(r["degree"], r["month"]): r["active_learners"] for r in jobs.monthly_active_learners(spark, data_dir).collect()}
