@@ -79,7 +79,7 @@ def tag_dataset(landing: DataFrame, files: DataFrame, dataset: str) -> DataFrame
         )
     else:
         js = validate_json_lines(json, spec)
-    js = js.select(*common, *[F.lit(None).cast("string").alias(f"_t_{n}") for n in spec.names])
+    js = js.select(*common, *[f"_t_{n}" for n in spec.names])
     return csv.unionByName(js)
 
 
@@ -105,7 +105,7 @@ def tag_datasets(landing: DataFrame, files: DataFrame, datasets) -> DataFrame:
             )
         else:
             js = validate_json_lines(mine, spec)
-        parts.append(js.select(*common, *spec.names))
+        parts.append(js.select(*common, *spec.names, *[f"_t_{n}" for n in spec.names]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)

@@ -211,7 +211,8 @@ def validate_json_lines(records: DataFrame, spec: Dataset) -> DataFrame:
         types[name] = F.schema_of_variant(sub)
         texts[name] = F.try_variant_get(sub, "$", "string")
     values, code = _bind_json(types, texts, spec, is_object)
-    return rows.withColumns({**values, "err_code": code}).withColumn(
+    field_texts = {f"_t_{n}": texts[n] for n, _ in spec.columns}
+    return rows.withColumns({**values, **field_texts, "err_code": code}).withColumn(
         "err_reason", error_reason(F.col("err_code"))
     ).drop("_v")
 
@@ -248,9 +249,10 @@ def validate_json_columnar(records: DataFrame, spec: Dataset) -> DataFrame:
     texts = {n: F.col(f"_s_{n}") for n, _ in spec.columns}
     values, code = _bind_json(types, texts, spec, index.isNotNull())
     out = rows.withColumns({**values, "row_index": index, "err_code": code})
-    return out.withColumn("err_reason", error_reason(F.col("err_code"))).drop(
-        "_index", *[f"_t_{n}" for n, _ in spec.columns], *[f"_s_{n}" for n, _ in spec.columns]
+    out = out.withColumn("err_reason", error_reason(F.col("err_code"))).drop(
+        "_index", *[f"_t_{n}" for n, _ in spec.columns]
     )
+    return out.withColumnsRenamed({f"_s_{n}": f"_t_{n}" for n, _ in spec.columns})
 
 
 def columnar_row_counts(records: DataFrame) -> DataFrame:
