@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # return, form feed, vertical tab and every Unicode space separator (Zs).
 WHITE_SPACE_CLASS = r"[\t\n\x0B\f\r\p{Zs}]"
 
-# The column width of a bare VARCHAR in the source warehouse, in bytes.
+# The column width of a bare VARCHAR text column in the warehouse, in bytes.
 VARCHAR_BYTES = 256
 
 

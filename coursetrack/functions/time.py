@@ -38,7 +38,7 @@ def hour_boundaries_crossed(start: Column, end: Column) -> Column:
     """Hour boundaries crossed from ``start`` to ``end`` (10:59 to 11:01 is 1).
 
     Both values are truncated to the hour before subtracting, which is how the
-    source warehouse's ``DATEDIFF(hour, a, b)`` counts.  Negative when start
+    warehouse ``DATEDIFF(hour, a, b)`` counts.  Negative when start
     is later than end.
     """
     return hour_index(end) - hour_index(start)
