@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 ACTIVITY_TABLES = ("video_views", "section_reviews", "project_reviews", "mentor_threads")
-CATALOG_TABLES = ("course_videos", "course_projects")
-LEARNER_TABLES = ("learners", "enrolments")
-LANDING_TABLE = "landing_records"
 
 # Event time of each activity table: the moment the activity happened.
 EVENT_TIME = {
@@ -30,14 +27,13 @@ DECLARED_KEYS = {
     "mentor_threads": ("user_id", "prompt", "post_date"),
 }
 
-# Activity table name by landing dataset name, and back.
+# Activity table name by landing dataset name.
 TABLE_OF_DATASET = {
     "video_log": "video_views",
     "section_feedback": "section_reviews",
     "project_feedback": "project_reviews",
     "mentor_activity": "mentor_threads",
 }
-DATASET_OF_TABLE = {v: k for k, v in TABLE_OF_DATASET.items()}
 
 
 def table_path(base: str, name: str) -> str:
@@ -47,7 +43,3 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table of a data set folder."""
     return spark.read.parquet(table_path(base, name))
-
-
-def read_tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, base, n) for n in names]

@@ -321,8 +321,6 @@ def withdrawal_rates(enrolments: DataFrame) -> DataFrame:
     )
 
 
-_WS = r"[\t\n\x0B\f\r\p{Zs}]"
-
 MONTHLY_ACTIVE_LEARNERS_SQL = """
 WITH a AS (
   SELECT degree, user_id, CAST(date_trunc('month', last_view_date) AS DATE) AS month FROM video_views

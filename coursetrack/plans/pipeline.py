@@ -29,7 +29,7 @@ from coursetrack.plans.warehouse import Warehouse
 from coursetrack.schemas import ACTIVITY_DATASETS, DATASETS, DIMENSION_DATASETS, Dataset
 from coursetrack.sources.landing import DIMENSION_FOLDER, landing_files, latest_records, select_files
 from coursetrack.sources.records import (
-    error_reason, validate_csv, validate_csv_wide, validate_json_columnar, validate_json_lines,
+    validate_csv, validate_csv_wide, validate_json_columnar, validate_json_lines,
 )
 
 LEDGER_SCHEMA = StructType([
@@ -223,10 +223,6 @@ def publish_status(wh: Warehouse, status: DataFrame) -> None:
     wh.publish("staging_status", status)
 
 
-def row_counts_by_degree(df: DataFrame) -> dict[str, int]:
-    """Rows per degree (the non-empty check); only one row per degree reaches the driver."""
-    return {r["degree"]: int(r["n"]) for r in df.groupBy("degree").agg(F.count(F.lit(1)).alias("n")).collect()}
-
 
 def build_marts(
     wh: Warehouse, activity: dict[str, DataFrame], catalog: dict[str, DataFrame],
@@ -377,12 +373,7 @@ def replay(wh: Warehouse, dataset: str) -> DataFrame:
     scope = [tuple(r) for r in errors.select("degree", "period").distinct().collect()]
     checked = quarantine.revalidate_errors(errors, spec).checkpoint(eager=True)
     fresh = quarantine.replayed_rows(checked, spec)
-    remaining = checked.where(F.col("_new_code").isNotNull()).select(
-        "file_path", "record_no", "record", *spec.names,
-        F.col("_new_code").alias("err_code"),
-        error_reason(F.col("_new_code")).alias("err_reason"),
-        "degree", "period",
-    )
+    remaining = quarantine.still_open(checked, spec)
     wh.append(fresh, wh.table_path(spec.table))
     wh.replace_partitions(remaining, wh.errors_path(dataset), scope)
     return fresh
