@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 
 from coursetrack.config import ensure_checkpoint_dir
 from coursetrack.operators import quarantine
+from coursetrack.operators.joins import broadcast_if_small
 from coursetrack.operators.marts import MARTS, build_mart
 from coursetrack.operators.quarantine import DEFAULT_REJECT_BUDGET, RejectBudgetExceeded
 from coursetrack.operators.staging import activity_files
@@ -197,7 +198,7 @@ def activity_view(wh: Warehouse, dataset: str, base: DataFrame | None = None) ->
     if base is None:
         return loaded
     scopes = ledger(wh).where(F.col("dataset") == dataset).select("degree", "period").distinct()
-    kept = base.select(*cols).join(F.broadcast(scopes), ["degree", "period"], "left_anti")
+    kept = base.select(*cols).join(broadcast_if_small(scopes), ["degree", "period"], "left_anti")
     return kept.unionByName(loaded)
 
 
