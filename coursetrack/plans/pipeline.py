@@ -133,7 +133,12 @@ def load_months(
     present_sets = sorted({r["dataset"] for r in folders})
     if not present_sets:
         return spark.createDataFrame([], LEDGER_SCHEMA).drop("load_id")
-    tagged = tag_datasets(landing, files, present_sets).persist(StorageLevel.MEMORY_AND_DISK)
+    # The validated records are written once to a staging folder of this run
+    # and read back: later steps get short plans, and a lost executor does not
+    # force the text to be parsed again.
+    staging = wh.staging_path(load_id)
+    tag_datasets(landing, files, present_sets).write.parquet(staging)
+    tagged = spark.read.parquet(staging)
     out_rows = []
     try:
         counts = {
@@ -165,7 +170,7 @@ def load_months(
                 loaded, rejected = mine_counts.get((deg, per), (0, 0))
                 out_rows.append((dataset, deg, per, int(loaded), int(rejected), load_id))
     finally:
-        tagged.unpersist()
+        wh.remove_staging(staging)
     result = spark.createDataFrame(out_rows, LEDGER_SCHEMA)
     if out_rows:
         result.write.mode("append").parquet(wh.ledger_path)

@@ -8,7 +8,9 @@ Layout under ``root``:
 * ``marts/<name>``    reports, partitioned by ``degree``;
 * ``published/<name>/v=<n>`` whole-table versions for tables that are
   replaced as a unit (the highest committed version is current);
-* ``loads``           one ledger row per loaded (dataset, degree, period).
+* ``loads``           one ledger row per loaded (dataset, degree, period);
+* ``staging/<load>``  validated records of one load while it is written out,
+  removed when the load ends.
 
 Month partitions are replaced with dynamic partition overwrite, which
 writes new files first and swaps partitions at commit; a month whose new
@@ -61,6 +63,16 @@ class Warehouse:
     def ledger_path(self) -> str:
         return f"{self.root}/loads"
 
+    def staging_path(self, load_id: str) -> str:
+        return f"{self.root}/staging/{load_id}"
+
+    def remove_staging(self, path: str) -> None:
+        """Remove a staging folder this warehouse created for one load."""
+        if not path.startswith(f"{self.root}/staging/"):
+            raise ValueError(f"not a staging folder of this warehouse: {path}")
+        fs, p = _hadoop_fs(self.spark, path)
+        fs.delete(p, True)
+
     # -- reading ----------------------------------------------------------
     def read(self, path: str, schema: StructType) -> DataFrame:
         """A table by path with its schema; an absent table reads as empty."""
