@@ -343,10 +343,12 @@ def refresh_dimensions(wh: Warehouse, landing: DataFrame, refresh: bool = True,
                     spec = DATASETS[dataset]
                     mine = tagged.where(F.col("dataset") == dataset)
                     wh.publish(DIMENSION_TABLE[dataset], mine.where(F.col("err_code").isNull()).select(*spec.names))
-                    wh.publish(f"{dataset}_errors", mine.where(F.col("err_code").isNotNull()).select(
-                        "file_path", "record_no", *[F.col(f"_t_{n}").alias(n) for n in spec.names],
-                        "err_code", "err_reason",
-                    ))
+                    # An empty error table is only needed to replace earlier rejects.
+                    if rejected.get(dataset, 0) or wh.exists(wh.published_path(f"{dataset}_errors")):
+                        wh.publish(f"{dataset}_errors", mine.where(F.col("err_code").isNotNull()).select(
+                            "file_path", "record_no", *[F.col(f"_t_{n}").alias(n) for n in spec.names],
+                            "err_code", "err_reason",
+                        ))
             finally:
                 tagged.unpersist()
     return {DIMENSION_TABLE[d]: wh.current(DIMENSION_TABLE[d], DATASETS[d].struct()) for d in DIMENSION_DATASETS}

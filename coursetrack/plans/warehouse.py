@@ -102,10 +102,11 @@ class Warehouse:
         that already counted ``df`` per partition pass the non-empty ones as
         ``present``; otherwise they are found with a distinct.
         """
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(*partition_cols).parquet(path))
         if present is None:
             present = {tuple(r) for r in df.select(*partition_cols).distinct().collect()}
+        if present:
+            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy(*partition_cols).parquet(path))
         data_schema = StructType([f for f in df.schema.fields if f.name not in partition_cols])
         for values in scope:
             if tuple(values) in present:
