@@ -308,9 +308,15 @@ def refresh_dimension(wh: Warehouse, landing: DataFrame, dataset: str = "users_d
         files = select_files(landing_files(landing), path_prefix=f"{DIMENSION_FOLDER}/{dataset}-")
         tagged = quarantine.tag_csv_load(landing, dataset, files).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            quarantine.check_reject_budget(tagged, budget)
+            counts = tagged.agg(
+                F.count_if(F.col("err_code").isNull()).alias("loaded"),
+                F.count_if(F.col("err_code").isNotNull()).alias("rejected"),
+            ).first()
+            if counts["rejected"] >= budget:
+                raise RejectBudgetExceeded(f"{counts['rejected']} rejected records reach the budget of {budget}")
             wh.publish(table, tagged.where(F.col("err_code").isNull()).select(*spec.names))
             wh.publish(f"{dataset}_errors", quarantine.error_table(tagged, spec).drop("degree", "period"))
+            wh.record_checks({table: counts["loaded"]})
         finally:
             tagged.unpersist()
     return wh.current(table, spec.struct())
@@ -332,8 +338,12 @@ def refresh_dimensions(wh: Warehouse, landing: DataFrame, refresh: bool = True,
             records = latest_records(landing, files)
             tagged = validate_csv_wide(records, tuple(present)).persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                rejected = {r["dataset"]: int(r["n"]) for r in tagged.groupBy("dataset").agg(
-                    F.count_if(F.col("err_code").isNotNull()).alias("n")).collect()}
+                per_set = tagged.groupBy("dataset").agg(
+                    F.count_if(F.col("err_code").isNull()).alias("loaded"),
+                    F.count_if(F.col("err_code").isNotNull()).alias("rejected"),
+                ).collect()
+                rejected = {r["dataset"]: int(r["rejected"]) for r in per_set}
+                loaded = {r["dataset"]: int(r["loaded"]) for r in per_set}
                 for dataset in present:
                     if rejected.get(dataset, 0) >= budget:
                         raise RejectBudgetExceeded(
@@ -349,6 +359,7 @@ def refresh_dimensions(wh: Warehouse, landing: DataFrame, refresh: bool = True,
                             "file_path", "record_no", *[F.col(f"_t_{n}").alias(n) for n in spec.names],
                             "err_code", "err_reason",
                         ))
+                wh.record_checks({DIMENSION_TABLE[d]: loaded.get(d, 0) for d in present})
             finally:
                 tagged.unpersist()
     return {DIMENSION_TABLE[d]: wh.current(DIMENSION_TABLE[d], DATASETS[d].struct()) for d in DIMENSION_DATASETS}

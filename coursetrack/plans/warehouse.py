@@ -150,6 +150,14 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{base}/{max(versions)}")
 
+    # -- row count checks -------------------------------------------------
+    def record_checks(self, counts: dict[str, int]) -> None:
+        """Append (table_name, row_count, passed) rows; a table with no rows fails its check."""
+        rows = [(name, int(n), int(n) > 0) for name, n in sorted(counts.items())]
+        self.spark.createDataFrame(rows, "table_name string, row_count bigint, passed boolean").withColumn(
+            "checked_at", F.current_timestamp()
+        ).write.mode("append").parquet(f"{self.root}/checks")
+
     # -- load ledger ------------------------------------------------------
     def record_loads(self, counts: DataFrame, load_id: str) -> None:
         """Append (dataset, degree, period, loaded, rejected) rows for one load."""
