@@ -100,12 +100,12 @@ def with_edited_text(docs: DataFrame) -> DataFrame:
     sizes = texts.select("doc_id", "text_id", F.expr("char_length(text) div 3").alias("replaced"))
     order = written(successors(sizes, ["doc_id", "text_id"]), "next-texts")
     is_next = F.col("t.doc_id").eqNullSafe(F.col("o.next.doc_id")) & (F.col("t.text_id") == F.col("o.next.text_id"))
-    heads = texts.alias("t").join(order.alias("o"), is_next).selectExpr(
+    heads = texts.alias("t").join(order.alias("o").hint("merge"), is_next).selectExpr(
         "o.doc_id", "o.text_id", "o.next", "replaced", "left(text, int(replaced)) AS head"
     )
     is_own = F.col("t.doc_id").eqNullSafe(F.col("h.doc_id")) & (F.col("t.text_id") == F.col("h.text_id"))
     edited = "concat(left(text, int(char_length(text) - replaced)), head) AS edited"
-    return texts.alias("t").join(heads.alias("h"), is_own).selectExpr("t.doc_id", "t.text_id", "next", "text", edited).dropDuplicates(["doc_id", "text_id"])
+    return texts.alias("t").join(heads.alias("h").hint("merge"), is_own).selectExpr("t.doc_id", "t.text_id", "next", "text", edited).dropDuplicates(["doc_id", "text_id"])
 
 
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursetrack.llm.tables import is_empty, written
+from coursetrack.llm.tables import written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,19 +21,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = written(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").where("a < b").distinct(), "links")
     components = None
-    while not is_empty(links):
+    nodes = 2 * links.count()
+    while left := links.count():
         ends = links.union(links.select("b", "a"))
-        nearest = written(ends.groupBy("a").agg(F.min("b").alias("b")).selectExpr("a AS node", "least(a, b) AS near"), "nearest")
+        nearest = written(ends.groupBy("a").agg(F.min("b").alias("b")).selectExpr("a AS node", "least(a, b) AS near"), "nearest", 2 * left)
         second = nearest.selectExpr("node AS near", "near AS target")
-        moves = written(nearest.join(second, "near").select("node", "target"), "moves")
+        moves = written(nearest.join(second, "near").select("node", "target"), "moves", 2 * left)
         if components is None:
             components = moves.selectExpr("node", "target AS component")
         else:
             moved = components.join(moves.selectExpr("node AS component", "target"), "component", "left")
-            components = written(moved.selectExpr("node", "coalesce(target, component) AS component"), "components")
+            components = written(moved.selectExpr("node", "coalesce(target, component) AS component"), "components", nodes)
         first, other = moves.selectExpr("node AS a", "target AS x"), moves.selectExpr("node AS b", "target AS y")
         moved = links.join(first, "a").join(other, "b").selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
-        links = written(moved.where("a < b").distinct(), "links")
+        links = written(moved.where("a < b").distinct(), "links", left)
     return components or links.selectExpr("a AS node", "b AS component")
 
 

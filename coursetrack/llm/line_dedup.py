@@ -22,10 +22,10 @@ from coursetrack.llm.tables import written
 LINE = ["doc_id", "text_id", "line"]
 
 
-def _ranks(pairs: DataFrame) -> DataFrame:
+def _ranks(pairs: DataFrame, most: int) -> DataFrame:
     """Distinct pairs (a, b) with a rank that grows in their order."""
     ordered = pairs.select("a", "b").distinct().orderBy("a", "b")
-    return written(ordered.withColumn("rank", F.monotonically_increasing_id()), "line-ranks")
+    return written(ordered.withColumn("rank", F.monotonically_increasing_id()), "line-ranks", most)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     often = lines.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1")
     of_text = Window.partitionBy("doc_id", "text_id").orderBy("line")
     return (
-        lines.join(_ranks(often), ["a", "b"])
+        lines.join(_ranks(often, lines.count() // 2), ["a", "b"])
         .select(*LINE, "words", F.col("rank").alias("r0"))
         .dropDuplicates(LINE)
         .withColumn("block", F.col("line") - F.row_number().over(of_text))
@@ -70,12 +70,13 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     lines = written(repeated_lines(docs), "repeated-lines")
     runs = written(_shortest_runs(lines, min_words), "shortest-runs")
+    most = lines.count()
     longest = runs.agg(F.max("n")).first()[0] or 1
     levels = longest.bit_length()
     ahead = Window.partitionBy("doc_id", "text_id", "block").orderBy("line")
     for k in range(1, levels):
         pairs = lines.withColumn("a", F.col(f"r{k - 1}")).withColumn("b", F.coalesce(F.lead(f"r{k - 1}", 1 << k - 1).over(ahead), F.lit(-1)))
-        lines = written(pairs.join(_ranks(pairs), ["a", "b"]).drop("a", "b").withColumnRenamed("rank", f"r{k}"), "suffix-ranks")
+        lines = written(pairs.join(_ranks(pairs, most), ["a", "b"]).drop("a", "b").withColumnRenamed("rank", f"r{k}"), "suffix-ranks", most)
 
     level = F.floor(F.log2("n")).cast("int")
     ranks = F.array(*[f"r{k}" for k in range(levels)])
@@ -84,7 +85,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     head = runs.withColumn("level", level).alias("run").join(ranked, same_text & (F.col("run.line") == F.col("at.line")))
     head = head.selectExpr("run.*", "ranks[run.level] AS head", "int(run.line + run.n - shiftleft(1, run.level)) AS tail_line")
     both = head.alias("run").join(ranked, same_text & (F.col("run.tail_line") == F.col("at.line")))
-    named = written(both.selectExpr("run.doc_id", "run.text_id", "run.line", "run.n", "run.head", "ranks[run.level] AS tail"), "named-runs")
+    named = written(both.selectExpr("run.doc_id", "run.text_id", "run.line", "run.n", "run.head", "ranks[run.level] AS tail"), "named-runs", 2 * most)
 
     interval = ["n", "head", "tail"]
     place = F.struct("doc_id", "text_id", "line")
@@ -116,7 +117,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("first", "end"))).alias("_runs"), F.sum(F.expr("end - first")).alias("removed_lines")
     )
     cut = cut.select(F.col("doc_id").alias("_doc_id"), F.col("text_id").alias("_text_id"), "_runs", "removed_lines")
-    joined = docs.join(cut, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text", F.lit(1)) == F.col("_text_id")), "left")
+    joined = docs.join(cut.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text", F.lit(1)) == F.col("_text_id")), "left")
     kept = F.expr("""
         array_join(flatten(transform(sequence(0, size(_runs)), i -> slice(
             split(text, '\n'),

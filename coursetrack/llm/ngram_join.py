@@ -184,8 +184,9 @@ def _parts(n: int, bounds: SizeBounds, blocks: int):
 
 
 def _shared_parts(rows: pd.DataFrame) -> pd.DataFrame:
-    a, b = _same_part(np.frombuffer(b"".join(rows["parts"]), np.uint64), np.frombuffer(b"".join(rows["docs"]), np.int64))
-    return pd.DataFrame({"a": a, "b": b})[a != b].drop_duplicates()
+    names, docs = np.unique(np.frombuffer(b"".join(rows["docs"]), np.int64), return_inverse=True)
+    root = local_roots(len(names), *_same_part(np.frombuffer(b"".join(rows["parts"]), np.uint64), docs))
+    return pd.DataFrame({"a": names, "b": names[root]})[root != np.arange(len(names))]
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -250,7 +251,7 @@ def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     # Small blocks share a task; a tile of a large one has its own.
     task = F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("component"), F.lit(blocks * 8))).otherwise(F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")))
     placed = placed.select(F.col("node").alias("doc_id"), F.col("component").alias("block"), task.alias("task"))
-    texts = docs.dropna().join(placed, "doc_id")
+    texts = docs.dropna().join(placed.hint("merge"), "doc_id")  # texts are moved in the same way at any size
     links = texts.groupBy("task").applyInPandas(_verified(n, percent), "a bigint, b bigint")
 
     groups = connected_components(links).withColumnRenamed("node", "first")

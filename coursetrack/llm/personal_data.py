@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursetrack.catalog import read_table
-from coursetrack.llm.tables import is_empty, written
+from coursetrack.llm.tables import written
 
 KINDS = ["email", "ip", "card", "phone"]
 CANDIDATE = "candidate"
@@ -96,15 +96,16 @@ def announced_values(seeds: DataFrame, candidates: DataFrame, rounds: int = 3, s
     known = seeds.select("value", "kind").distinct().withColumn("score", F.lit(1.0))
     links = seeds.select("before", "value").union(candidates.select("before", "value")).where("before <> ''").distinct()
     links = written(links, "pattern-links")
+    most = 4 * links.count()
     sizes = links.groupBy("before").agg(F.count("*").alias("n")).where(F.col("n") > support)
-    scores = known = written(known, "seed-values")
+    scores = known = written(known, "seed-values", most)
     for _ in range(rounds):
         seen = links.join(scores, "value").groupBy("before", "kind").agg(F.sum("score").alias("held")).where(F.col("held") >= support)
         patterns = seen.join(sizes, "before").select("before", "kind", (F.col("held") / (F.col("n") + 1)).alias("confidence"))
         doubt = F.exp(F.sum(F.log(1 - F.col("confidence"))))
         reached = links.join(patterns, "before").groupBy("value", "kind").agg((1 - doubt).alias("score"))
-        reached = written(reached.where(F.col("score") >= sure / 2), "value-scores")
-        if is_empty(reached):
+        reached = written(reached.where(F.col("score") >= sure / 2), "value-scores", most)
+        if not reached.count():
             break
         scores = known.union(reached.join(known, "value", "left_anti"))
     best = scores.join(known, "value", "left_anti").where(F.col("score") >= sure)
@@ -137,7 +138,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
         F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("kind", F.struct("start", "end", "kind")).alias("kind")
     )
     listed = spans.groupBy(*TEXT).agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("_spans"))
-    listed = written(listed.withColumnsRenamed({"doc_id": "_doc_id", "text_id": "_text_id"}), "identifier-spans")
+    listed = written(listed.withColumnsRenamed({"doc_id": "_doc_id", "text_id": "_text_id"}), "identifier-spans").hint("merge")
     joined = docs.join(listed, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_id")), "left")
     # The part before each span with its name, then the rest.
     parts = """concat(array_join(transform(_spans, (s, i) -> concat(

@@ -59,7 +59,7 @@ def kd_shards(docs: DataFrame, dimensions: dict[str, F.Column], shards: int) ->
         spreads = [F.max(d) - F.min(d) for d in dimensions]
         nodes = points.where("shards > 1").groupBy("shard", "shards").agg(F.sum("size").alias("total"), F.array(*spreads).alias("spreads"))
         widest = "int(array_position(spreads, array_max(spreads)) - 1) AS axis"
-        nodes = written(nodes.selectExpr("shard", widest, "total * (shards div 2) / shards AS target", "0L AS low", "0L AS before"), "shard-nodes")
+        nodes = written(nodes.selectExpr("shard", widest, "total * (shards div 2) / shards AS target", "0L AS low", "0L AS before"), "shard-nodes", shards)
         for shift in range(PLACE_BITS - BIN_BITS, 0, -BIN_BITS):
             at = points.join(nodes.drop("after"), "shard").withColumn("bin", F.shiftright(places[F.col("axis")] - F.col("low"), shift))
             inside = F.col("bin").between(0, (1 << BIN_BITS) - 1)
@@ -69,7 +69,7 @@ def kd_shards(docs: DataFrame, dimensions: dict[str, F.Column], shards: int) ->
             node = F.struct(
                 "axis", "target", (F.col("low") + F.shiftleft("bin", shift)).alias("low"), (F.col("after") - F.col("held")).alias("before"), "after"
             )
-            nodes = written(bins.groupBy("shard").agg(F.min_by(node, "bin").alias("node")).select("shard", "node.*"), "shard-nodes")
+            nodes = written(bins.groupBy("shard").agg(F.min_by(node, "bin").alias("node")).select("shard", "node.*"), "shard-nodes", shards)
         # The last bin goes to the side that leaves the cut nearest to the target.
         cut = F.col("low") + F.when(F.col("after") - F.col("target") < F.col("target") - F.col("before"), 1 << shift).otherwise(0)
         upper = F.coalesce(places[F.col("axis")] >= cut, F.lit(False))

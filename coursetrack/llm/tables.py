@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursetrack.config import run_dir
@@ -13,21 +13,24 @@ from coursetrack.config import run_dir
 CHARS_PER_SLICE = 2_000_000
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+# Rows of a small table that one task handles with ease.
+ROWS_PER_TASK = 250_000
+
+
+def written(df: DataFrame, name: str, rows: int | None = None) -> DataFrame:
     """Write ``df`` to a fresh folder of the shared storage and read it back.
 
     This cuts the lineage: a lost executor costs the running tasks, not the
-    steps before them.
+    steps before them.  ``rows`` is the most that ``df`` can have, if known; few
+    rows are then handled by few tasks.
     """
+    if rows is not None:
+        df = df.coalesce(1 + rows // ROWS_PER_TASK)
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def is_empty(df: DataFrame) -> bool:
-    return not df.take(1)
-
-
 def slices(texts: list[str], most: int = CHARS_PER_SLICE) -> Iterator[tuple[int, int]]:
     """Index ranges of consecutive texts holding about ``most`` characters each."""
     start = held = 0
@@ -40,10 +43,6 @@ def slices(texts: list[str], most: int = CHARS_PER_SLICE) -> Iterator[tuple[int,
         yield start, len(texts)
 
 
-def task_count(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def numbered(rows: DataFrame, group: str, order: list[str], name: str, rows_per_bucket: int = 50_000) -> DataFrame:
     """Number the rows of each group from 0 without gaps, as column ``name``.
 
