@@ -37,7 +37,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """Keep the document with the smallest doc_id of each group that shares 80 % of its five-word sequences."""
     groups = ngram_groups(docs, n=5, percent=80)
     copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(written(copies, "near-copies"), "doc_id", "left_anti").select(*COLUMNS)
+    return docs.join(written(copies, "near-copies").hint("merge"), "doc_id", "left_anti").select(*COLUMNS)
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
