@@ -90,7 +90,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     interval = ["n", "head", "tail"]
     place = F.struct("doc_id", "text_id", "line")
     first = named.groupBy(*interval).agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    later = named.join(first, interval).where(
+    later = named.join(written(first, "first-runs", most), interval).where(
         "NOT (doc_id <=> first.doc_id AND text_id = first.text_id) OR line >= first.line + n"
     )
     order = Window.partitionBy("doc_id", "text_id").orderBy("line", "end")
