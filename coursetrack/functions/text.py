@@ -99,6 +99,15 @@ def csv_quote(c: Column) -> Column:
     ).otherwise(c)
 
 
+# Letters whose simple case folding differs from their lower case, and what they fold to.
+FOLDED_LETTERS = ("\u00b5\u017f\u0345\u03c2\u03d0\u03d1\u03d5\u03d6\u03f0\u03f1\u03f5\u1e9b\u1fbe",
+                  "\u03bcs\u03b9\u03c3\u03b2\u03b8\u03c6\u03c0\u03ba\u03c1\u03b5\u1e61\u03b9")
+
+# Capital I with dot has no simple folding; a private character keeps it from lower-casing.
+DOTTED_I, STAND_IN = "\u0130", "\uf8ff"
+
+
 def fold_case(c: Column) -> Column:
-    """Lower-case text for case-insensitive grouping."""
-    return F.lower(c)
+    """Text after Unicode simple case folding, for case-insensitive grouping."""
+    lower = F.translate(F.lower(F.translate(c, DOTTED_I, STAND_IN)), STAND_IN, DOTTED_I)
+    return F.translate(lower, *FOLDED_LETTERS)

@@ -9,6 +9,8 @@ written result read back.
 
 from __future__ import annotations
 
+from string import Formatter
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -230,6 +232,15 @@ def attach_text_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def section_review_text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.section_review_text_quality(read_table(spark, data_dir, "section_reviews"))
+
+
+def retention_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = ("video_views", "course_videos", "course_projects", "section_reviews", "project_reviews", "mentor_threads")
+    return engagement.retention_factors(*[read_table(spark, data_dir, n) for n in names])
+
+
 # -- loading from the landing area -----------------------------------------
 
 def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,12 +353,13 @@ def init_table(spark: SparkSession, data_dir: str, reset: bool = False) -> DataF
 
 
 def append_month(spark: SparkSession, data_dir: str, dataset: str = "section_feedback",
-                 year: int = 2021, month: int = 1) -> DataFrame:
+                 year: int = 2021, month: int = 1,
+                 budget: int = quarantine.DEFAULT_REJECT_BUDGET) -> DataFrame:
     wh = _warehouse(spark, "append-month")
     spec = DATASETS[dataset]
     path = wh.table_path(spec.table)
     wh.create_table(path, pipeline.activity_schema(spec))
-    pipeline.load_months(wh, _landing(spark, data_dir), [dataset], [(year, month)])
+    pipeline.load_months(wh, _landing(spark, data_dir), [dataset], [(year, month)], budget)
     pipeline.publish_status(wh, pipeline.staging_status(wh, [dataset]))
     period = F.make_date(F.lit(year), F.lit(month), F.lit(1))
     return pipeline.loaded_table(wh, dataset).where(F.col("period") == period).select(
@@ -355,10 +367,17 @@ def append_month(spark: SparkSession, data_dir: str, dataset: str = "section_fee
     )
 
 
+def _dimensions(wh: Warehouse, landing: DataFrame, data_dir: str) -> dict[str, DataFrame]:
+    """Dimensions after a refresh; catalog tables without a new snapshot stay as loaded."""
+    fresh = pipeline.refresh_dimensions(wh, landing)
+    stored = _catalog(wh.spark, data_dir)
+    return {n: df if n not in stored or wh.exists(wh.published_path(n)) else stored[n] for n, df in fresh.items()}
+
+
 def monthly_run(spark: SparkSession, data_dir: str, year: int = 2021, month: int = 1) -> DataFrame:
     wh = _warehouse(spark, "monthly-run")
     landing = _landing(spark, data_dir)
-    dims = pipeline.refresh_dimensions(wh, landing)
+    dims = _dimensions(wh, landing, data_dir)
     counts = pipeline.load_months(wh, landing, ACTIVITY_DATASETS, [(year, month)])
     per_pair = counts.groupBy("dataset", "degree").agg(
         F.sum("loaded").alias("loaded"), F.sum("rejected").alias("rejected")
@@ -399,7 +418,7 @@ def backfill(spark: SparkSession, data_dir: str, first: tuple[int, int] = (2021,
              last: tuple[int, int] = (2021, 3)) -> DataFrame:
     wh = _warehouse(spark, "backfill")
     landing = _landing(spark, data_dir)
-    dims = pipeline.refresh_dimensions(wh, landing)
+    dims = _dimensions(wh, landing, data_dir)
     counts = pipeline.load_months(wh, landing, ACTIVITY_DATASETS, _month_range(first, last))
     status = pipeline.staging_status(wh)
     pipeline.publish_status(wh, status)
@@ -488,27 +507,41 @@ def refresh_dimension(spark: SparkSession, data_dir: str, refresh: bool = True)
     return pipeline.refresh_dimension(wh, _landing(spark, data_dir), "users_dim", refresh)
 
 
-def materialize_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+SECTION_RATINGS_QUERY = """
+SELECT r.degree, r.section_id, s.section_name, CAST(avg AS DECIMAL(10, 1)) AS avg
+FROM (SELECT degree, section_id, sum(rating) div count(rating) AS avg
+      FROM {section_reviews} GROUP BY degree, section_id) r
+JOIN (SELECT DISTINCT section_id, section_name FROM {course_projects}) s USING (section_id)
+ORDER BY avg NULLS LAST
+"""
+
+
+def _tables_in(spark: SparkSession, data_dir: str, query: str) -> dict[str, DataFrame]:
+    """Tables that a query names in braces."""
+    return {name: read_table(spark, data_dir, name) for _, name, _, _ in Formatter().parse(query) if name}
+
+
+def materialize_mart(spark: SparkSession, data_dir: str, name: str = "section_ratings",
+                     query: str = SECTION_RATINGS_QUERY) -> DataFrame:
+    """Replace the report table ``name`` with the result of ``query``, which names tables in braces."""
     wh = _warehouse(spark, "materialize-mart")
-    report = marts.avg_section_rating(
-        read_table(spark, data_dir, "section_reviews"), read_table(spark, data_dir, "course_projects")
-    )
-    wh.publish("section_ratings", report)
-    schema = "degree string, section_id bigint, section_name string, avg decimal(10,1)"
-    return wh.current("section_ratings", StructType.fromDDL(schema)).orderBy(F.asc_nulls_last("avg"))
+    report = spark.sql(query, **_tables_in(spark, data_dir, query))
+    wh.publish(name, report)
+    return wh.current(name, report.schema)
 
 
 SECTIONS_QUERY = "SELECT DISTINCT section_id, section_name, degree_name FROM {course_projects}"
 
 
-def load_dimension_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dimension_sql(spark: SparkSession, data_dir: str, name: str = "sections",
+                       query: str = SECTIONS_QUERY) -> DataFrame:
+    """Append the rows of ``query``, which names tables in braces, to the dimension ``name``."""
     wh = _warehouse(spark, "load-dimension-sql")
-    schema = StructType.fromDDL("section_id bigint, section_name string, degree_name string")
-    path = wh.table_path("sections")
-    wh.create_table(path, schema, partition_cols=())
-    rows = spark.sql(SECTIONS_QUERY, course_projects=read_table(spark, data_dir, "course_projects"))
+    rows = spark.sql(query, **_tables_in(spark, data_dir, query))
+    path = wh.table_path(name)
+    wh.create_table(path, rows.schema, partition_cols=())
     rows.write.mode("append").parquet(path)
-    return wh.read(path, schema)
+    return wh.read(path, rows.schema)
 
 
 # -- files -----------------------------------------------------------------

@@ -129,7 +129,7 @@ def top_rows_with_ties(
     cond = [scored[c].eqNullSafe(F.col(f"_k_{c}")) for c in group_cols] + [
         scored[score_col] == F.col(f"_k_{score_col}")
     ]
-    joined = scored.join(ranks, cond, "inner")
+    joined = scored.join(broadcast_if_small(ranks), cond, "inner")
     return joined.drop(*[f"_k_{c}" for c in [*group_cols, score_col]])
 
 
@@ -500,3 +500,58 @@ SELECT e.degree, CAST(date_trunc('month', e.enrolled_at) AS DATE) AS enrol_month
        count(*) FILTER (WHERE EXISTS (SELECT 1 FROM s WHERE s.user_id = e.user_id AND s.degree = e.degree AND s.step = 'mentor')) AS asked_mentor
 FROM enrolments e GROUP BY e.degree, enrol_month
 """
+
+
+def retention_factors(
+    video_views: DataFrame, course_videos: DataFrame, course_projects: DataFrame,
+    section_reviews: DataFrame, project_reviews: DataFrame, mentor_threads: DataFrame,
+) -> DataFrame:
+    """How sections' views per learner go with their ratings and mentor activity.
+
+    One row per factor with the Pearson correlation over the sections that have both
+    values; NULL with fewer than two sections or when one side is constant.  Activity is
+    summed per id before it meets the catalog.
+    """
+    sections = course_projects.select("section_id", "section_name").dropna().distinct()
+    sums = lambda table, key, value: table.groupBy(key).agg(F.sum(value).alias("s"), F.count(value).alias("n"))
+    mean = F.sum("s") / F.when(F.sum("n") > 0, F.sum("n"))
+    views = sums(video_views, "video_id", "views_per_user").join(broadcast_if_small(course_videos.select("video_id", "section_name")), "video_id")
+    projects = broadcast_if_small(course_projects.select("project_id", "section_id").dropna().distinct())
+    threads = mentor_threads.groupBy("section_id").agg(F.count(F.lit(1)).alias("threads"), F.count("answer_date").alias("answered"))
+    by_section = (
+        sections.join(views.groupBy("section_name").agg(mean.alias("retention")), "section_name", "left")
+        .join(sums(section_reviews, "section_id", "rating").groupBy("section_id").agg(mean.alias("section_rating")), "section_id", "left")
+        .join(sums(project_reviews, "project_id", "rating").join(projects, "project_id").groupBy("section_id").agg(mean.alias("project_rating")), "section_id", "left")
+        .join(threads, "section_id", "left")
+        .withColumn("answered_share", F.col("answered") / F.col("threads"))
+        .withColumn("mentor_threads", F.coalesce("threads", F.lit(0)).cast("double"))
+    )
+    factors = ("section_rating", "project_rating", "mentor_threads", "answered_share")
+    listed = F.explode(F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).alias("value")) for f in factors]))
+    pairs = by_section.select("retention", listed.alias("f")).select("f.factor", "f.value", "retention")
+    both = pairs.where("value IS NOT NULL AND retention IS NOT NULL").groupBy("factor").agg(
+        F.count(F.lit(1)).alias("sections"),
+        F.when((F.min("value") < F.max("value")) & (F.min("retention") < F.max("retention")), F.corr("retention", "value")).alias("correlation"),
+    )
+    names = by_section.sparkSession.createDataFrame([(f,) for f in factors], "factor string")
+    return names.join(both, "factor", "left").select("factor", F.coalesce("sections", F.lit(0)).alias("sections"), "correlation")
+
+
+RETENTION_FACTORS_SQL = """
+WITH sections AS (SELECT DISTINCT section_id, section_name FROM course_projects
+                  WHERE section_id IS NOT NULL AND section_name IS NOT NULL),
+r AS (SELECT section_name, avg(views_per_user) AS retention FROM video_views JOIN course_videos USING (video_id) GROUP BY 1),
+s AS (SELECT section_id, avg(rating) AS section_rating FROM section_reviews GROUP BY 1),
+p AS (SELECT c.section_id, avg(rating) AS project_rating FROM project_reviews
+      JOIN (SELECT DISTINCT project_id, section_id FROM course_projects) c USING (project_id) GROUP BY 1),
+m AS (SELECT section_id, count(*) AS threads, count(answer_date) / count(*) AS answered_share FROM mentor_threads GROUP BY 1),
+a AS (SELECT retention, section_rating, project_rating, coalesce(threads, 0)::DOUBLE AS mentor_threads, answered_share
+      FROM sections LEFT JOIN r USING (section_name) LEFT JOIN s USING (section_id)
+      LEFT JOIN p USING (section_id) LEFT JOIN m USING (section_id)),
+f AS (SELECT 'section_rating' AS factor, section_rating AS value, retention FROM a
+      UNION ALL SELECT 'project_rating', project_rating, retention FROM a
+      UNION ALL SELECT 'mentor_threads', mentor_threads, retention FROM a
+      UNION ALL SELECT 'answered_share', answered_share, retention FROM a)
+SELECT factor, count(*) FILTER (value IS NOT NULL AND retention IS NOT NULL) AS sections, corr(retention, value) AS correlation
+FROM f GROUP BY factor
+"""

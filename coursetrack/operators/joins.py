@@ -21,10 +21,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 
     The bound is checked with a ``limit(max_rows + 1).count()``, which stops
     reading as soon as the limit is passed.  Larger inputs are returned
-    unmarked, so Spark plans a shuffle join (with AQE skew handling).  Use it
-    for tables read from storage; for sides derived by aggregation, leave the
-    choice to adaptive execution, which measures the materialised shuffle
-    output instead of computing the side twice.
+    unmarked, so Spark plans a shuffle join (with AQE skew handling).  A side
+    derived by aggregation is computed once more for the check; that pays where
+    the other side would otherwise be shuffled on a hot key or with long texts.
     """
     try:
         key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)

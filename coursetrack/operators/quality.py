@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursetrack.catalog import DECLARED_KEYS, EVENT_TIME
-from coursetrack.functions.time import months_between_calendar
+from coursetrack.functions.text import VARCHAR_BYTES, is_blank
+from coursetrack.functions.time import month_start, months_between_calendar
 
 DEGREE_IDS = {"data_science": 1, "data_analytics": 2, "data_engineering": 3}
 
@@ -111,10 +112,13 @@ def orphan_ids(activity: dict[str, DataFrame], dimensions: dict[str, DataFrame])
         dimensions[d].select(F.lit(f"{d}.{dc}").alias("dim"), F.col(dc).alias("value"))
         for d, dc in sorted({(d, dc) for _, _, d, dc in ORPHAN_CHECKS})
     ]).distinct().withColumn("known", F.lit(True))
-    joined = values.join(dims, ["dim", "value"], "left")
-    orphan = F.col("known").isNull()
+    # A check without values still has its row.
+    spark = values.sparkSession
+    checks = spark.createDataFrame([(t, c) for t, c, _, _ in ORPHAN_CHECKS], "table_name string, column_name string")
+    joined = checks.join(values.join(dims, ["dim", "value"], "left"), ["table_name", "column_name"], "left")
+    orphan = F.col("known").isNull() & F.col("n").isNotNull()
     return joined.groupBy("table_name", "column_name").agg(
-        F.sum("n").alias("rows"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
         F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("long").alias("orphan_rows"),
         F.count_if(orphan).alias("orphan_ids"),
     )
@@ -209,3 +213,25 @@ SELECT table_name, row_count, row_count > 0 AS passed FROM (
   UNION ALL SELECT 'project_reviews', count(*) FROM project_reviews
   UNION ALL SELECT 'mentor_threads', count(*) FROM mentor_threads)
 """
+
+
+def section_review_text_quality(section_reviews: DataFrame) -> DataFrame:
+    """Share of blank, over-long and non-ASCII review texts per section and month of submission."""
+    text = F.col("text")
+    share = lambda condition: F.avg(F.coalesce(condition, F.lit(False)).cast("double"))
+    return section_reviews.groupBy("section_id", month_start(F.col("submit_date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        share(text.isNull() | is_blank(text)).alias("blank_share"),
+        share(F.octet_length(text) > VARCHAR_BYTES).alias("long_share"),
+        share(F.octet_length(text) > F.char_length(text)).alias("non_ascii_share"),
+    )
+
+
+# White space as in ``is_blank``; only UTF-8 texts with a character above U+007F have more bytes than characters.
+SECTION_REVIEW_TEXT_QUALITY_SQL = r"""
+SELECT section_id, CAST(date_trunc('month', submit_date) AS DATE) AS month, count(*) AS reviews,
+       avg(CASE WHEN text IS NULL OR regexp_full_match(text, '[\t\n\x0B\f\r\p{Zs}]*') THEN 1.0 ELSE 0 END) AS blank_share,
+       avg(CASE WHEN strlen(text) > 256 THEN 1.0 ELSE 0 END) AS long_share,
+       avg(CASE WHEN strlen(text) > length(text) THEN 1.0 ELSE 0 END) AS non_ascii_share
+FROM section_reviews GROUP BY ALL
+"""

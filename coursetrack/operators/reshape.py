@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coursetrack.config import run_dir
+
 
 VIDEO_LOG_COLUMNS = (
     "user_id", "video_id", "degree_id", "first_view_date", "last_view_date",
@@ -87,7 +89,11 @@ def number_rows(df: DataFrame, order: list, partitions: int | None = None, name:
     n_parts = partitions
     keyed = df.withColumn("_tie", F.monotonically_increasing_id())
     ordered = [*order, F.col("_tie")]
+    # Written once: a second computation could draw other range limits.
     ranged = keyed.repartitionByRange(n_parts, *ordered).withColumn("_part", F.spark_partition_id())
+    path = run_dir(spark, "numbered-rows")
+    ranged.write.parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*ordered))
     )

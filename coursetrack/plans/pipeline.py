@@ -115,7 +115,7 @@ def tag_datasets(landing: DataFrame, files: DataFrame, datasets) -> DataFrame:
 
 def load_months(
     wh: Warehouse, landing: DataFrame, datasets=ACTIVITY_DATASETS,
-    months: list[tuple[int, int]] | None = None, budget: int = DEFAULT_REJECT_BUDGET,
+    months: list[tuple[int, int]] | None = None, budget: int | None = None,
 ) -> DataFrame:
     """Load the chosen months of each dataset into the warehouse; counts per folder.
 
@@ -123,8 +123,8 @@ def load_months(
     encoding) and kept on the executors while the per-folder counts are
     taken; then each dataset's month partitions and error partitions are
     replaced.  Returns (dataset, degree, period, loaded, rejected) for every
-    folder with a file.  A dataset whose load rejects ``budget`` or more
-    records raises ``RejectBudgetExceeded`` before anything is written.
+    folder with a file.  With a ``budget``, a dataset and month that rejects so
+    many records raises ``RejectBudgetExceeded`` before anything is written.
     """
     spark = wh.spark
     files = select_files(activity_files(landing_files(landing)), datasets=list(datasets), months=months)
@@ -148,10 +148,12 @@ def load_months(
                 F.count_if(F.col("err_code").isNotNull()).alias("rejected"),
             ).collect()
         }
-        for dataset in present_sets:
-            rejected = sum(r for (d, _, _), (_, r) in counts.items() if d == dataset)
+        for dataset, period in sorted({(d, p) for d, _, p in counts}) if budget is not None else ():
+            rejected = sum(r for (d, _, p), (_, r) in counts.items() if (d, p) == (dataset, period))
             if rejected >= budget:
-                raise RejectBudgetExceeded(f"{dataset}: {rejected} rejected records reach the budget of {budget}")
+                raise RejectBudgetExceeded(
+                    f"{dataset} {period}: {rejected} rejected records reach the budget of {budget}"
+                )
         for dataset in present_sets:
             spec = DATASETS[dataset]
             scope = sorted({(r["degree"], r["period"]) for r in folders if r["dataset"] == dataset})
@@ -256,6 +258,7 @@ def build_marts(
         for r in stacked.groupBy("dataset", "degree").agg(F.count(F.lit(1)).alias("n")).collect():
             degree_rows[r["dataset"]][r["degree"]] = int(r["n"])
     plan: dict[str, list[str]] = {}
+    schemas = {}
     for name in names:
         _, _, catalog_name, dataset = MARTS[name]
         present = degree_rows.get(dataset, {})
@@ -267,13 +270,19 @@ def build_marts(
         if built:
             source = activity[dataset].where(F.col("degree").isin(built))
             report = build_mart(name, source, catalog.get(catalog_name) if catalog_name else None)
-            (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("degree").parquet(wh.mart_path(name)))
+            schemas[name] = report.schema
+            scope = [(d,) for d in built]
+            if catalog_name:  # a join with the catalog can leave a degree without rows
+                report = report.persist()
+                wh.replace_partitions(report, wh.mart_path(name), scope, partition_cols=("degree",))
+                report.unpersist()
+            else:
+                wh.replace_partitions(report, wh.mart_path(name), scope, set(scope), ("degree",))
     # The row count check reads the written partitions back.
     written = None
     for name, built in plan.items():
         if built:
-            part = spark.read.parquet(wh.mart_path(name)).where(F.col("degree").isin(built)).select(
+            part = wh.read(wh.mart_path(name), schemas[name]).where(F.col("degree").isin(built)).select(
                 F.lit(name).alias("mart"), "degree"
             )
             written = part if written is None else written.unionByName(part)
@@ -295,7 +304,7 @@ DIMENSION_TABLE = {"users_dim": "learners", "projects_dim": "course_projects", "
 
 
 def refresh_dimension(wh: Warehouse, landing: DataFrame, dataset: str = "users_dim",
-                      refresh: bool = True, budget: int = DEFAULT_REJECT_BUDGET) -> DataFrame:
+                      refresh: bool = True, budget: int | None = None) -> DataFrame:
     """Replace a dimension with its newest snapshot when ``refresh``; quarantine bad rows.
 
     The snapshot becomes a new published version only after the budget
@@ -312,7 +321,7 @@ def refresh_dimension(wh: Warehouse, landing: DataFrame, dataset: str = "users_d
                 F.count_if(F.col("err_code").isNull()).alias("loaded"),
                 F.count_if(F.col("err_code").isNotNull()).alias("rejected"),
             ).first()
-            if counts["rejected"] >= budget:
+            if budget is not None and counts["rejected"] >= budget:
                 raise RejectBudgetExceeded(f"{counts['rejected']} rejected records reach the budget of {budget}")
             wh.publish(table, tagged.where(F.col("err_code").isNull()).select(*spec.names))
             wh.publish(f"{dataset}_errors", quarantine.error_table(tagged, spec).drop("degree", "period"))
@@ -323,7 +332,7 @@ def refresh_dimension(wh: Warehouse, landing: DataFrame, dataset: str = "users_d
 
 
 def refresh_dimensions(wh: Warehouse, landing: DataFrame, refresh: bool = True,
-                       budget: int = DEFAULT_REJECT_BUDGET) -> dict[str, DataFrame]:
+                       budget: int | None = None) -> dict[str, DataFrame]:
     """Refresh every dimension from its newest snapshot; returns the current table per name.
 
     The three snapshots are validated in one pass and counted in one job;
@@ -345,7 +354,7 @@ def refresh_dimensions(wh: Warehouse, landing: DataFrame, refresh: bool = True,
                 rejected = {r["dataset"]: int(r["rejected"]) for r in per_set}
                 loaded = {r["dataset"]: int(r["loaded"]) for r in per_set}
                 for dataset in present:
-                    if rejected.get(dataset, 0) >= budget:
+                    if budget is not None and rejected.get(dataset, 0) >= budget:
                         raise RejectBudgetExceeded(
                             f"{dataset}: {rejected[dataset]} rejected records reach the budget of {budget}"
                         )
@@ -383,8 +392,8 @@ def repair(wh: Warehouse, dataset: str, corrections: DataFrame) -> DataFrame:
 def replay(wh: Warehouse, dataset: str) -> DataFrame:
     """Load the open rejects that now pass; the rest stay open with recomputed codes.
 
-    Returns the replayed rows.  Replaying again adds nothing, since replayed
-    records have left the error table.
+    Returns the replayed rows.  Replaying again adds nothing, also after a stop
+    between the two writes: records that are already loaded are left out.
     """
     spec = DATASETS[dataset]
     ensure_checkpoint_dir(wh.spark)
@@ -393,6 +402,7 @@ def replay(wh: Warehouse, dataset: str) -> DataFrame:
     checked = quarantine.revalidate_errors(errors, spec).checkpoint(eager=True)
     fresh = quarantine.replayed_rows(checked, spec)
     remaining = quarantine.still_open(checked, spec)
-    wh.append(fresh, wh.table_path(spec.table))
+    loaded = loaded_table(wh, dataset).select("file_path", "record_no")
+    wh.append(fresh.join(loaded, ["file_path", "record_no"], "left_anti").select(*fresh.columns), wh.table_path(spec.table))
     wh.replace_partitions(remaining, wh.errors_path(dataset), scope)
     return fresh

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursetrack.operators.joins import broadcast_if_small
+
 DIMENSION_FOLDER = "dimension_tables"
 
 _ACTIVITY_PATH = r"^([^/]+)/([0-9]{1,4})/([0-9]{1,2})/[^/]+$"
@@ -41,6 +43,10 @@ def path_fields(path: Column) -> dict[str, Column]:
     }
 
 
+# Files whose list, at some 200 bytes each, is still cheap to send to every executor.
+BROADCAST_FILES = 200_000
+
+
 def landing_files(landing: DataFrame) -> DataFrame:
     """One row per path: its latest upload time and what the path says.
 
@@ -62,12 +68,13 @@ def latest_records(landing: DataFrame, files: DataFrame | None = None) -> DataFr
     """Records of each path's latest upload, tagged with dataset, degree, period and format.
 
     ``files`` may restrict the paths (for example to one month or dataset);
-    it defaults to every path.  The file table has one row per path, so AQE
-    turns the match into a broadcast join whenever its measured size allows,
-    and keeps a shuffle join otherwise.
+    it defaults to every path.  The file table has one short row per path; up to
+    ``BROADCAST_FILES`` of them are broadcast, so that the records' text is not
+    shuffled for the match.
     """
     files = landing_files(landing) if files is None else files
     meta = files.select("file_path", "arrived_at", "dataset", "degree", "period", "format")
+    meta = broadcast_if_small(meta, BROADCAST_FILES)
     return spread_for_parsing(landing).join(meta, ["file_path", "arrived_at"], "inner")
 
 

@@ -2,13 +2,12 @@
 
 The landing records stream in (as Parquet files of records).  Every
 micro-batch finds the uploads it holds, keeps per path only the newest one
-and only if it is newer than what was loaded before, validates those files
-with the loader's rules and replaces each file's rows and rejects.  Typed
-tables are partitioned by degree, period and a key of the file path, so a
-re-uploaded file replaces exactly its own partition.  A ledger row per
-loaded upload is written under the batch id; a re-run batch overwrites its
-own ledger entries, and the checkpoint makes a restart resume after the last
-committed batch.
+and only if no newer one is loaded, and validates its records with the
+loader's rules.  Typed tables are partitioned by degree, period, a key of the
+file path and the batch, so a re-run batch replaces exactly what it wrote, and
+an upload that arrives in several batches adds up.  A ledger row per upload
+and batch says which rows count; the checkpoint makes a restart resume after
+the last committed batch.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from coursetrack.operators.joins import broadcast_if_small
 from coursetrack.operators.staging import activity_files
 from coursetrack.plans.pipeline import activity_schema, error_schema, tag_dataset
 from coursetrack.plans.warehouse import Warehouse
@@ -29,7 +29,8 @@ LEDGER_SCHEMA = struct(
     ("file_path", "string"), ("arrived_at", "timestamp_ntz"), ("dataset", "string"), ("degree", "string"),
     ("period", "date"), ("loaded", "bigint"), ("rejected", "bigint"), ("batch", "bigint"),
 )
-FILE_PARTITIONS = ("degree", "period", "file_key")
+# An upload may arrive in several batches, each of which writes partitions of its own.
+FILE_PARTITIONS = ("degree", "period", "file_key", "batch")
 
 
 def file_key(path) -> F.Column:
@@ -42,14 +43,18 @@ def ingested(wh: Warehouse) -> DataFrame:
 
 
 def ingest_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Load the uploads of one micro-batch that are newer than anything loaded for their path."""
+    """Load the records of one micro-batch, unless a newer upload of their path is loaded.
+
+    Further records of the newest upload are added; a newer upload supersedes the rows of
+    the earlier ones, which readers then leave out.
+    """
     spark = wh.spark
     files = activity_files(landing_files(batch))
     seen = ingested(wh).where(F.col("batch") != batch_id).groupBy("file_path").agg(
         F.max("arrived_at").alias("_seen")
     )
     fresh = files.join(seen, "file_path", "left").where(
-        F.col("_seen").isNull() | (F.col("arrived_at") > F.col("_seen"))
+        F.col("_seen").isNull() | (F.col("arrived_at") >= F.col("_seen"))
     ).drop("_seen").withColumn("file_key", file_key(F.col("file_path")))
     chosen = fresh.select("file_path", "arrived_at", "dataset", "degree", "period", "file_key").collect()
     ledger_rows = []
@@ -60,6 +65,7 @@ def ingest_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
         spec = DATASETS[dataset]
         chosen_df = fresh.where(F.col("dataset") == dataset)
         tagged = tag_dataset(batch, chosen_df, dataset).withColumn("file_key", file_key(F.col("file_path")))
+        tagged = tagged.withColumn("batch", F.lit(batch_id).cast("long"))
         tagged = tagged.persist()
         try:
             counts = {
@@ -69,13 +75,13 @@ def ingest_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
                     F.count_if(F.col("err_code").isNotNull()).alias("rejected"),
                 ).collect()
             }
-            scope = [(r["degree"], r["period"], r["file_key"]) for r in mine]
-            rows = tagged.where(F.col("err_code").isNull()).select(*activity_schema(spec).names, "file_key")
+            scope = [(r["degree"], r["period"], r["file_key"], batch_id) for r in mine]
+            rows = tagged.where(F.col("err_code").isNull()).select(*activity_schema(spec).names, "file_key", "batch")
             errors = tagged.where(F.col("err_code").isNotNull()).select(
                 "file_path", "record_no", "record", *[F.col(f"_t_{n}").alias(n) for n in spec.names],
-                "err_code", "err_reason", "degree", "period", "file_key",
+                "err_code", "err_reason", "degree", "period", "file_key", "batch",
             )
-            by_key = {r["file_path"]: (r["degree"], r["period"], r["file_key"]) for r in mine}
+            by_key = {r["file_path"]: (r["degree"], r["period"], r["file_key"], batch_id) for r in mine}
             wh.replace_partitions(rows, wh.table_path(spec.table), scope,
                                   {by_key[p] for p, (l, _) in counts.items() if l > 0}, FILE_PARTITIONS)
             wh.replace_partitions(errors, wh.errors_path(dataset), scope,
@@ -107,22 +113,33 @@ def start_ingest(
     return writer.start()
 
 
+def newest_uploads(wh: Warehouse) -> DataFrame:
+    """Ledger rows of each path's newest upload, one for each batch that held a part of it."""
+    ledger = ingested(wh)
+    newest = ledger.groupBy("file_path").agg(F.max("arrived_at").alias("arrived_at"))
+    return ledger.join(newest, ["file_path", "arrived_at"])
+
+
 def ingested_files(wh: Warehouse) -> DataFrame:
-    """Per path, the counts of its latest loaded upload."""
-    latest = ingested(wh).groupBy("file_path").agg(
-        F.max_by(F.struct("dataset", "degree", "period", "loaded", "rejected"), "arrived_at").alias("_l")
+    """Per path, the counts of its newest upload."""
+    return newest_uploads(wh).groupBy("file_path", "dataset", "degree", "period").agg(
+        F.sum("loaded").alias("loaded"), F.sum("rejected").alias("rejected")
     )
-    return latest.select("file_path", "_l.dataset", "_l.degree", "_l.period", "_l.loaded", "_l.rejected")
+
+
+def _current(wh: Warehouse, path: str, schema: StructType) -> DataFrame:
+    stored = StructType([*schema.fields, *struct(("file_key", "string"), ("batch", "bigint")).fields])
+    uploads = newest_uploads(wh).select("file_path", "batch")
+    rows = wh.read(path, stored)
+    current = rows.join(broadcast_if_small(uploads), ["file_path", "batch"], "left_semi")
+    return current.select(*rows.columns).drop("file_key", "batch")
 
 
 def ingested_rows(wh: Warehouse, dataset: str) -> DataFrame:
     """The typed rows loaded by ingestion for one dataset."""
     spec = DATASETS[dataset]
-    schema = StructType([*activity_schema(spec).fields, *struct(("file_key", "string")).fields])
-    return wh.read(wh.table_path(spec.table), schema).drop("file_key")
+    return _current(wh, wh.table_path(spec.table), activity_schema(spec))
 
 
 def ingested_errors(wh: Warehouse, dataset: str) -> DataFrame:
-    spec = DATASETS[dataset]
-    schema = StructType([*error_schema(spec).fields, *struct(("file_key", "string")).fields])
-    return wh.read(wh.errors_path(dataset), schema).drop("file_key")
+    return _current(wh, wh.errors_path(dataset), error_schema(DATASETS[dataset]))
