@@ -92,20 +92,22 @@ def successors(rows: DataFrame, key: list[str]) -> DataFrame:
 def with_edited_text(docs: DataFrame) -> DataFrame:
     """Each text, and a copy whose last third is replaced by the start of the next text.
 
-    Returns doc_id, text_id, next (doc_id and text_id), text and edited, one row for each
-    distinct doc_id and text.  "Next" goes by descending doc_id, from the last to the first.
+    Returns doc_id, doc_key (0 for a null doc_id), text_id, next (doc_id and text_id), text
+    and edited, one row for each distinct doc_id and text.  "Next" goes by descending doc_id, from the last to the first.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
+    # Plain equality on keys that are never null lets the joins and the votes share one partitioning.
+    text_id = F.xxhash64("text", F.col("doc_id").isNull()).alias("text_id")
+    texts = texts.select("doc_id", F.coalesce("doc_id", F.lit(0)).alias("doc_key"), text_id, "text")
     sizes = texts.select("doc_id", "text_id", F.expr("char_length(text) div 3").alias("replaced"))
     order = written(successors(sizes, ["doc_id", "text_id"]), "next-texts")
-    is_next = F.col("t.doc_id").eqNullSafe(F.col("o.next.doc_id")) & (F.col("t.text_id") == F.col("o.next.text_id"))
-    heads = texts.alias("t").join(order.alias("o").hint("merge"), is_next).selectExpr(
-        "o.doc_id", "o.text_id", "o.next", "replaced", "left(text, int(replaced)) AS head"
+    key = ["doc_key", "text_id"]
+    following = order.selectExpr("coalesce(next.doc_id, 0) AS doc_key", "next.text_id", "doc_id AS of", "text_id AS of_text", "next", "replaced")
+    heads = texts.drop("doc_id").join(following.hint("merge"), key).selectExpr(
+        "coalesce(of, 0) AS doc_key", "of_text AS text_id", "next", "replaced", "left(text, int(replaced)) AS head"
     )
-    is_own = F.col("t.doc_id").eqNullSafe(F.col("h.doc_id")) & (F.col("t.text_id") == F.col("h.text_id"))
     edited = "concat(left(text, int(char_length(text) - replaced)), head) AS edited"
-    return texts.alias("t").join(heads.alias("h").hint("merge"), is_own).selectExpr("t.doc_id", "t.text_id", "next", "text", edited).dropDuplicates(["doc_id", "text_id"])
+    return texts.join(heads.hint("merge"), key).selectExpr("doc_id", *key, "next", "text", edited).dropDuplicates(key)
 
 
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
@@ -114,9 +116,9 @@ def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     ``near_texts`` counts the other fingerprints within three bits.
     """
     texts = with_edited_text(read_table(spark, base, "documents"))
-    key = ["doc_id", "text_id", "next", "n_chars", "edited_sha256"]
+    key = ["doc_id", "doc_key", "text_id", "next", "n_chars", "edited_sha256"]
     both = texts.select(
-        "doc_id", "text_id", "next", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        "doc_id", "doc_key", "text_id", "next", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         F.posexplode(F.array("text", "edited")).alias("version", "text"),
     )
     voted = simhash(both, [*key, "version"])
