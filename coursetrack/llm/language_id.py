@@ -101,7 +101,7 @@ def _words(texts: list[str]) -> _Words:
 
 
 def _count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Trigram and script counts of each language, once per task."""
+    """Trigram and script counts of each language in a task: a row for each bucket or script that occurs."""
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
         langs, texts = batch.column("lang").to_pylist(), batch.column("text").to_pylist()
@@ -114,9 +114,9 @@ def _count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 count = counts.setdefault(lang, np.zeros(BUCKETS + len(SCRIPTS) + 1, np.int64))
                 count[:BUCKETS] += np.bincount(words.buckets[np.repeat(own, length)], minlength=BUCKETS)
                 count[BUCKETS:] += np.bincount(words.script[own], minlength=len(SCRIPTS) + 1)
-    yield pa.RecordBatch.from_pydict(
-        {"lang": pa.array(counts, pa.string()), "counts": pa.array([c.tobytes() for c in counts.values()], pa.binary())}
-    )
+    for lang, count in counts.items():
+        feature = np.flatnonzero(count)
+        yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(feature), pa.string()), "feature": feature, "n": count[feature]})
 
 
 def train_language_model(labelled: DataFrame, per_language: int = 2000, tasks: int = 8) -> LanguageModel:
@@ -124,7 +124,7 @@ def train_language_model(labelled: DataFrame, per_language: int = 2000, tasks: i
 
     ``labelled`` has doc_id, text and lang.  The sample follows a hash of doc_id, so it
     is the same in each run; languages with fewer texts are used whole.  The driver
-    receives ``tasks`` count vectors per language, whatever the size of the table.
+    receives one number per language and trigram bucket, whatever the size of the table.
     """
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -133,13 +133,15 @@ def train_language_model(labelled: DataFrame, per_language: int = 2000, tasks: i
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, per_language / n)])
     draw = F.pmod(F.xxhash64(F.lit("language sample"), "doc_id"), F.lit(1 << 30)) / (1 << 30)
     sample = rows.where(draw < share[F.col("lang")]).repartition(tasks, "doc_id")
-    counts = {lang: np.ones(BUCKETS + len(SCRIPTS) + 1) for lang in sorted(sizes)}
-    for row in sample.select("lang", "text").mapInArrow(_count_trigrams, "lang string, counts binary").collect():
-        counts[row.lang] += np.frombuffer(row.counts, np.int64)
-    table = np.stack(list(counts.values()), axis=1)
+    counted = sample.select("lang", "text").mapInArrow(_count_trigrams, "lang string, feature bigint, n bigint")
+    counts = counted.groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow()
+    languages = sorted(sizes)
+    column = np.searchsorted(languages, counts["lang"].to_pylist()) if len(counts) else np.zeros(0, np.int64)
+    table = np.ones((BUCKETS + len(SCRIPTS) + 1, len(languages)))
+    table[counts["feature"].to_numpy(), column] += counts["n"].to_numpy()
     scores = np.log(table[:BUCKETS] / table[:BUCKETS].sum(axis=0))
     scripts = table[BUCKETS:] - 1
-    return LanguageModel(list(counts), scores.astype(np.float32), scripts > 0.01 * scripts.sum(axis=0))
+    return LanguageModel(languages, scores.astype(np.float32), scripts > 0.01 * scripts.sum(axis=0))
 
 
 def _viterbi(scores: np.ndarray, text: np.ndarray, penalty: float) -> np.ndarray:
