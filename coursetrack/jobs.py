@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from string import Formatter
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -173,8 +172,11 @@ def _named(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
 
 
 def check_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of all tables, recorded so that no report is built from an empty one."""
     names = ("learners", "course_projects", "course_videos", "enrolments", *ACTIVITY_TABLES)
-    return quality.check_not_empty(_named(spark, data_dir, names))
+    wh = _warehouse(spark, "check-not-empty")
+    wh.record_checks({r["table_name"]: r["row_count"] for r in quality.check_not_empty(_named(spark, data_dir, names)).collect()})
+    return wh.checks()
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,26 +249,29 @@ def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_records")
 
 
-def load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    spec = DATASETS["video_log"]
-    return quarantine.accepted_rows(quarantine.tag_csv_load(_landing(spark, data_dir), "video_log"), spec)
+def _loaded_csv(spark: SparkSession, data_dir: str, name: str, dataset: str, budget: int | None = None) -> Warehouse:
+    wh = _warehouse(spark, name)
+    pipeline.load_csv_files(wh, _landing(spark, data_dir), dataset, budget)
+    return wh
 
 
-def split_rejects(spark: SparkSession, data_dir: str, budget: int = quarantine.DEFAULT_REJECT_BUDGET) -> DataFrame:
-    tagged = quarantine.tag_csv_load(_landing(spark, data_dir), "video_log")
-    # Only the rejects are kept; parsing runs once for the count and the result.
-    rejects = quarantine.reject_log(tagged).persist(StorageLevel.MEMORY_AND_DISK)
-    n = rejects.count()
-    if n >= budget:
-        rejects.unpersist()
-        raise quarantine.RejectBudgetExceeded(f"{n} rejected records reach the budget of {budget}")
-    return rejects
+def load_csv(spark: SparkSession, data_dir: str, dataset: str = "video_log") -> DataFrame:
+    """Typed rows of a dataset's CSV files; rejects go to the error table beside them."""
+    rows = pipeline.loaded_table(_loaded_csv(spark, data_dir, "load-csv", dataset), dataset)
+    return rows.select(*pipeline.activity_schema(DATASETS[dataset]).names)
 
 
-def error_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    spec = DATASETS["video_log"]
-    tagged = quarantine.tag_csv_load(_landing(spark, data_dir), "video_log")
-    return quarantine.error_table(tagged, spec).drop("degree", "period")
+def split_rejects(spark: SparkSession, data_dir: str, budget: int = quarantine.DEFAULT_REJECT_BUDGET,
+                  dataset: str = "video_log") -> DataFrame:
+    """Rejected records of a load, which fails before it writes when they reach the budget."""
+    errors = pipeline.open_errors(_loaded_csv(spark, data_dir, "split-rejects", dataset, budget), dataset)
+    return errors.select("file_path", "record_no", "record", "err_code", "err_reason", "degree", "period")
+
+
+def error_table(spark: SparkSession, data_dir: str, dataset: str = "video_log") -> DataFrame:
+    """Fields of the rejected records as text, to be corrected and loaded again."""
+    errors = pipeline.open_errors(_loaded_csv(spark, data_dir, "error-table", dataset), dataset)
+    return errors.drop("record", "degree", "period")
 
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,13 +55,6 @@ def accepted_rows(tagged: DataFrame, spec: Dataset) -> DataFrame:
     return rows_where(tagged, F.col("err_code").isNull(), load_columns(spec))
 
 
-def reject_log(tagged: DataFrame) -> DataFrame:
-    """One row per rejected record with its first error code and reason."""
-    return rows_where(tagged, F.col("err_code").isNotNull(), [
-        "file_path", "record_no", "record", "err_code", "err_reason", "degree", "period"
-    ])
-
-
 def check_reject_budget(tagged: DataFrame, budget: int = DEFAULT_REJECT_BUDGET) -> int:
     """Count the load's rejects and fail when they reach ``budget``.
 
@@ -75,7 +68,7 @@ def check_reject_budget(tagged: DataFrame, budget: int = DEFAULT_REJECT_BUDGET)
 
 
 def error_table(tagged: DataFrame, spec: Dataset) -> DataFrame:
-    """Each reject's fields as text (split and unquoted as the loader does), with its error.
+    """Each reject with its record, its fields as text (split and unquoted as the loader does) and its error.
 
     Empty fields and missing fields are NULL; surplus fields are dropped;
     the text is otherwise kept exactly as written.
@@ -85,7 +78,7 @@ def error_table(tagged: DataFrame, spec: Dataset) -> DataFrame:
         text = F.try_element_at(F.col("_texts"), F.lit(i + 1))
         fields[name] = F.when(text != "", text)
     return rows_where(tagged, F.col("err_code").isNotNull(), [
-        "file_path", "record_no", *[v.alias(k) for k, v in fields.items()],
+        "file_path", "record_no", "record", *[v.alias(k) for k, v in fields.items()],
         "err_code", "err_reason", "degree", "period",
     ])
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import (
     BooleanType, DateType, IntegerType, LongType, StringType, StructField, StructType,
 )
 
+from coursetrack.catalog import TABLE_OF_DATASET
 from coursetrack.config import ensure_checkpoint_dir
 from coursetrack.operators import quarantine
 from coursetrack.operators.joins import broadcast_if_small
@@ -179,6 +180,26 @@ def load_months(
     return result.drop("load_id")
 
 
+def load_csv_files(wh: Warehouse, landing: DataFrame, dataset: str, budget: int | None = None) -> None:
+    """Load all CSV files of a dataset into a fresh warehouse.
+
+    Accepted rows go to the activity table and rejects to the error table next to
+    it, both by degree and month.  With a ``budget``, that many rejects raise
+    ``RejectBudgetExceeded`` before either is written.
+    """
+    spec = DATASETS[dataset]
+    staging = wh.staging_path(uuid.uuid4().hex)
+    quarantine.tag_csv_load(landing, dataset).write.parquet(staging)
+    try:
+        tagged = wh.spark.read.parquet(staging)
+        if budget is not None:
+            quarantine.check_reject_budget(tagged, budget)
+        wh.append(quarantine.accepted_rows(tagged, spec), wh.table_path(spec.table))
+        wh.append(quarantine.error_table(tagged, spec), wh.errors_path(dataset))
+    finally:
+        wh.remove_staging(staging)
+
+
 def loaded_table(wh: Warehouse, dataset: str) -> DataFrame:
     spec = DATASETS[dataset]
     return wh.read(wh.table_path(spec.table), activity_schema(spec))
@@ -241,7 +262,8 @@ def build_marts(
 
     ``activity`` maps dataset names to their full tables.  A (dataset, degree)
     pair is built unless it is in ``blocked`` or, when ``allowed`` is given,
-    missing from it.  Built degrees replace their report partition; the
+    missing from it.  A report that reads a table whose last row-count check
+    failed is not built at all.  Built degrees replace their report partition; the
     others keep their earlier rows.  Rows per degree of every input, and of
     every written report, are each counted in one job.  Returns
     (mart, degree, built, row_count).
@@ -259,10 +281,11 @@ def build_marts(
             degree_rows[r["dataset"]][r["degree"]] = int(r["n"])
     plan: dict[str, list[str]] = {}
     schemas = {}
+    failed = wh.failed_checks()
     for name in names:
         _, _, catalog_name, dataset = MARTS[name]
         present = degree_rows.get(dataset, {})
-        built = sorted(
+        built = [] if failed & {catalog_name, TABLE_OF_DATASET[dataset]} else sorted(
             d for d, n in present.items()
             if n > 0 and (dataset, d) not in blocked and (allowed is None or (dataset, d) in allowed)
         )
@@ -324,7 +347,7 @@ def refresh_dimension(wh: Warehouse, landing: DataFrame, dataset: str = "users_d
             if budget is not None and counts["rejected"] >= budget:
                 raise RejectBudgetExceeded(f"{counts['rejected']} rejected records reach the budget of {budget}")
             wh.publish(table, tagged.where(F.col("err_code").isNull()).select(*spec.names))
-            wh.publish(f"{dataset}_errors", quarantine.error_table(tagged, spec).drop("degree", "period"))
+            wh.publish(f"{dataset}_errors", quarantine.error_table(tagged, spec).drop("record", "degree", "period"))
             wh.record_checks({table: counts["loaded"]})
         finally:
             tagged.unpersist()

@@ -158,6 +158,18 @@ class Warehouse:
             "checked_at", F.current_timestamp()
         ).write.mode("append").parquet(f"{self.root}/checks")
 
+    def checks(self) -> DataFrame:
+        """The last row-count check of each table: table_name, row_count, passed."""
+        schema = StructType.fromDDL("table_name string, row_count bigint, passed boolean, checked_at timestamp")
+        last = self.read(f"{self.root}/checks", schema).groupBy("table_name").agg(
+            F.max_by(F.struct("row_count", "passed"), "checked_at").alias("last")
+        )
+        return last.select("table_name", "last.*")
+
+    def failed_checks(self) -> set[str]:
+        """Tables whose last row-count check failed; reports that read them must wait."""
+        return {r["table_name"] for r in self.checks().where("NOT passed").collect()}
+
     # -- load ledger ------------------------------------------------------
     def record_loads(self, counts: DataFrame, load_id: str) -> None:
         """Append (dataset, degree, period, loaded, rejected) rows for one load."""

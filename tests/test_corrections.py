@@ -10,7 +10,8 @@ from coursetrack.config import run_dir
 from coursetrack.functions.stats import integer_average
 from coursetrack.functions.text import fold_case
 from coursetrack.operators import engagement, marts, quality, reshape
-from coursetrack.plans import pipeline
+from coursetrack.operators.quarantine import RejectBudgetExceeded
+from coursetrack.plans import files, pipeline
 from coursetrack.plans.warehouse import Warehouse
 from coursetrack.streaming import ingest
 
@@ -100,3 +101,47 @@ def test_named_query_jobs(spark, small):
     report = jobs.materialize_mart(spark, small, "degrees", "SELECT degree, count(*) AS n FROM {section_reviews} GROUP BY degree")
     assert report.columns == ["degree", "n"] and report.count() == 3
     assert rows_bag(jobs.materialize_mart(spark, small).collect()) == rows_bag(jobs.avg_section_rating(spark, small).collect())
+
+
+def test_json_numbers_keep_their_text(spark):
+    record = r'{"a": 2.50, "b": -1e2, "c": "say \"7.10\", 8.0", "d": 12345678901234567890.10, "e": null, "f": {"x": 1}}'
+    fields = files.json_texts(F.col("record"), list("abcdefg"))
+    found = spark.createDataFrame([(record,)], "record string").select(*fields).first()
+    assert tuple(found) == ("2.50", "-1e2", 'say "7.10", 8.0', "12345678901234567890.10", None, '{"x":1}', None)
+
+
+def test_split_rejects_keeps_records_and_budget(spark, small):
+    rejects = jobs.split_rejects(spark, small).collect()
+    landing = spark.read.parquet(f"{small}/landing_records.parquet").where("file_path LIKE '%/video_log-%'")
+    records = {(r.file_path, r.record_no, r.record) for r in landing.collect()}
+    assert rejects and {(r.file_path, r.record_no, r.record) for r in rejects} <= records
+    jobs.split_rejects(spark, small, budget=len(rejects) + 1)
+    with pytest.raises(RejectBudgetExceeded):
+        jobs.split_rejects(spark, small, budget=len(rejects))
+
+
+def test_csv_load_sets_rejects_aside(spark, small):
+    wh = Warehouse(spark, run_dir(spark, "csv-load"))
+    pipeline.load_csv_files(wh, spark.read.parquet(f"{small}/landing_records.parquet"), "video_log")
+    assert pipeline.loaded_table(wh, "video_log").count() == jobs.load_csv(spark, small).count()
+    assert pipeline.open_errors(wh, "video_log").count() == jobs.error_table(spark, small).count() > 0
+
+
+def test_failed_check_blocks_reports(spark, small):
+    read = lambda n: spark.read.parquet(f"{small}/{n}.parquet")
+    wh = Warehouse(spark, run_dir(spark, "failed-check"))
+    build = lambda: pipeline.build_marts(
+        wh, {"video_log": read("video_views")}, {"course_videos": read("course_videos")}, marts=["avg_video_views_per_user"]
+    ).collect()
+    wh.record_checks({"course_videos": 0})
+    assert not any(r.built for r in build())
+    wh.record_checks({"course_videos": 5})
+    assert all(r.built for r in build())
+
+
+def test_upload_files_follow_the_rows(spark, small):
+    reviews = spark.read.parquet(f"{small}/project_reviews.parquet")
+    root = run_dir(spark, "upload-files")
+    few = files.prepare_upload_files(reviews, f"{root}/a", f"{root}/few", 2020)
+    many = files.prepare_upload_files(reviews, f"{root}/b", f"{root}/many", 2020, rows_per_file=5)
+    assert len(set(few)) == len(few) < len(set(many)) == len(many)

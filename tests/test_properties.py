@@ -219,7 +219,7 @@ def test_json_to_csv_round_trip(spark, small):
     expected = set()
     for path, recs in files.items():
         try:
-            objs = [(r["record_no"], json.loads(r["record"])) for r in recs]
+            objs = [(r["record_no"], json.loads(r["record"], parse_int=str, parse_float=str)) for r in recs]
         except ValueError:
             continue
         if not all(isinstance(o, dict) for _, o in objs):
