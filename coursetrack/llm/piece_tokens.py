@@ -6,8 +6,8 @@ stays separate when the two are merged again; where none fits, the last piece is
 taken back, and a bit field remembers positions that can't be reached.
 
 No piece crosses from a character to a following space mark, so a text falls into
-parts ("words" with their leading space) that are encoded independently, and each
-task keeps the ids of the parts that it has met.
+"words" with their leading space, and a word into runs, between neighbours that no piece
+holds.  Runs are encoded independently, and each task keeps the ids that it has met.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import heapq
 import os
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from math import inf
 from operator import itemgetter
 
 import ahocorasick
@@ -31,7 +31,8 @@ from coursetrack.llm.tables import slices
 
 SPACE = "▁"
 
-# Words that a Python worker remembers; beyond it the memory starts afresh.
+# Words (and runs, and pairs of pieces) that a Python worker remembers; beyond it the memory
+# starts afresh.
 MOST_WORDS = 1_000_000
 
 codecs.register_error("replace_each_byte", lambda e: ("�" * (e.end - e.start), e.end))
@@ -70,7 +71,17 @@ class PieceEncoder(dict):
         for piece in self.ids:
             self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
+        self.longest = max(map(len, self.ids), default=1)
+        self.neighbours = {pair for piece in self.ids for pair in zip(piece, piece[1:])}
+        # For each beginning of a piece, the longest piece that it starts with or is.
+        self.within: dict[str, str] = {"": ""}
+        for piece in self.ids:
+            for n in range(1, len(piece) + 1):
+                start = piece[:n]
+                if start not in self.within:
+                    self.within[start] = start if start in self.ids else self.within[start[:-1]]
         self.separate: dict[tuple[str, str], bool] = {}
+        self.runs: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[str]:
         """Pieces of ``text`` by merging the best neighbours first, the leftmost on a tie."""
@@ -99,6 +110,18 @@ class PieceEncoder(dict):
             offer(left, after[left])
         return [p for p in parts if p is not None]
 
+    def merge_pair(self, text: str) -> list[str]:
+        """As ``merge``, without a queue: for texts of few characters, such as two pieces."""
+        parts, cost = list(text), self.priority.get
+        while len(parts) > 1:
+            costs = [cost(a + b, inf) for a, b in zip(parts, parts[1:])]
+            best = min(costs)
+            if best == inf:
+                break
+            at = costs.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
     def stays_separate(self, left: str, right: str) -> bool:
         """Whether merging the joined text of two pieces gives the same two pieces.
 
@@ -108,71 +131,65 @@ class PieceEncoder(dict):
         if known is None:
             if len(self.separate) >= MOST_WORDS:
                 self.separate.clear()
-            known = self.separate[left, right] = self.merge(left + right) == [p for p in (left, right) if p]
+            known = self.separate[left, right] = self.merge_pair(left + right) == ([left, right] if left else [right])
         return known
 
     def backtrack(self, text: str) -> list[str]:
         """Pieces of ``text``, all of whose characters are pieces of their own."""
-        separate = self.separate
-        pieces, before, at = [], "", 0
+        separate, within = self.separate, self.within
+        taken, before, at = [""], "", 0
         for last, _ in self.automaton.iter_long(text):  # the longest match fits at most steps
             piece = text[at : last + 1]
             known = separate.get((before, piece))
             if not (self.stays_separate(before, piece) if known is None else known):
                 break
-            pieces.append(piece)
+            taken.append(piece)
             before, at = piece, last + 1
-        if at == len(text):
-            return pieces
-        ends: list[list[int]] = [[] for _ in text]
-        for last, length in self.automaton.iter(text):
-            ends[last - length + 1].append(last + 1)
-        failed = 0
-        taken, untried, at = ["", *pieces], [], 0
-        for piece in pieces:
-            untried.append([end for end in ends[at] if end < at + len(piece)])
-            at += len(piece)
-        untried.append(ends[at][:])
+        failed = bytearray(len(text) // 8 + 1)
+        piece = None
         while at < len(text):
-            choices, before = untried[-1], taken[-1]
-            while choices:
-                end = choices.pop()
-                piece = text[at:end]
-                if failed >> end & 1:
-                    continue
-                known = separate.get((before, piece))
-                if self.stays_separate(before, piece) if known is None else known:
-                    taken.append(piece)
-                    untried.append(ends[end][:] if end < len(text) else [])
-                    at = end
-                    break
+            if piece is None:
+                ahead = text[at : at + self.longest]
+                piece = within[ahead[: self.automaton.longest_prefix(ahead)]]
+            while piece:  # from the longest piece to shorter ones
+                end = at + len(piece)
+                if not failed[end >> 3] >> (end & 7) & 1:
+                    known = separate.get((before, piece))
+                    if self.stays_separate(before, piece) if known is None else known:
+                        break
+                piece = within[piece[:-1]]
+            if piece:
+                taken.append(piece)
+                before, at, piece = piece, end, None
             else:
-                failed |= 1 << at
-                untried.pop()
-                at -= len(taken.pop())
+                failed[at >> 3] |= 1 << (at & 7)
+                last_piece = taken.pop()
+                before, at, piece = taken[-1], at - len(last_piece), within[last_piece[:-1]]
         return taken[1:]
 
-    def known_runs(self, part: str) -> list[str]:
-        """``part`` cut into characters without a piece and the runs between them."""
-        return ["".join(g) for known, group in groupby(part, self.ids.__contains__) for g in ([group] if known else group)]
-
-    def __missing__(self, word: str) -> bytes:
-        """Encode a word with the spaces before it, of which the last isn't in ``word``.
+    def encode_run(self, run: str) -> bytes:
+        """Ids of characters whose neighbours all occur in pieces, or of a single one.
 
         Pieces of several space marks share one priority, for which backtracking isn't
-        defined; words that hold them are merged directly.
+        defined; runs that hold them are merged directly.
         """
+        if len(run) == 1 and run not in self.ids:
+            ids = [self.bytes.get(b, self.unknown) for b in run.encode()] if self.bytes else [self.unknown]
+        else:
+            ids = map(self.ids.__getitem__, self.merge(run) if SPACE * 2 in run else self.backtrack(run))
+        if len(self.runs) >= MOST_WORDS:
+            self.runs.clear()
+        self.runs[run] = found = array("I", ids).tobytes()
+        return found
+
+    def __missing__(self, word: str) -> bytes:
+        """Encode a word with the spaces before it, of which the last isn't in ``word``."""
         part = SPACE + word.replace(" ", SPACE)
-        ids: list[int] = []
-        for run in [part] if self.ids.keys() >= set(part) else self.known_runs(part):
-            if len(run) == 1 and run not in self.ids:
-                ids += [self.bytes.get(b, self.unknown) for b in run.encode()] if self.bytes else [self.unknown]
-            else:
-                pieces = self.merge(run) if SPACE * 2 in run else self.backtrack(run)
-                ids += map(self.ids.__getitem__, pieces)
+        cuts = [i for i, pair in enumerate(zip(part, part[1:]), 1) if pair not in self.neighbours]
+        runs = [part[a:b] for a, b in zip([0, *cuts], [*cuts, len(part)])]
         if len(self) >= MOST_WORDS:
             self.clear()
-        self[word] = found = array("I", ids).tobytes()
+        self[word] = found = b"".join([self.runs.get(run) or self.encode_run(run) for run in runs])
         return found
 
     def encode(self, text: str) -> bytes:
