@@ -618,14 +618,9 @@ def merge_video_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, "merge-video-progress")
     views = read_table(spark, data_dir, "video_views")
     periods = [r["period"] for r in views.select("period").distinct().orderBy("period").collect()]
-    schema = StructType.fromDDL(
-        "user_id bigint, video_id bigint, first_view_date timestamp_ntz, last_view_date timestamp_ntz, "
-        "views_per_user int, degree string"
-    )
     for period in periods:
-        current = wh.current("video_progress", schema)
-        wh.publish("video_progress", reshape.merge_video_progress(current, views.where(F.col("period") == period)))
-    return wh.current("video_progress", schema)
+        pipeline.merge_progress(wh, views.where(F.col("period").eqNullSafe(F.lit(period))))
+    return pipeline.merge_progress(wh, views.limit(0))
 
 
 def learner_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from coursetrack.operators import quarantine
 from coursetrack.operators.joins import broadcast_if_small
 from coursetrack.operators.marts import MARTS, build_mart
 from coursetrack.operators.quarantine import DEFAULT_REJECT_BUDGET, RejectBudgetExceeded
+from coursetrack.operators.reshape import merge_video_progress
 from coursetrack.operators.staging import activity_files
 from coursetrack.plans.warehouse import Warehouse
 from coursetrack.schemas import ACTIVITY_DATASETS, DATASETS, DIMENSION_DATASETS, Dataset
@@ -429,3 +430,26 @@ def replay(wh: Warehouse, dataset: str) -> DataFrame:
     wh.append(fresh.join(loaded, ["file_path", "record_no"], "left_anti").select(*fresh.columns), wh.table_path(spec.table))
     wh.replace_partitions(remaining, wh.errors_path(dataset), scope)
     return fresh
+
+
+PROGRESS_SCHEMA = (
+    "user_id bigint, video_id bigint, first_view_date timestamp_ntz, last_view_date timestamp_ntz, "
+    "views_per_user int, degree string, learner_block bigint"
+)
+
+
+def merge_progress(wh: Warehouse, month_log: DataFrame, learners_per_block: int = 100_000) -> DataFrame:
+    """Upsert a month of video log into the stored progress table, in place, and return the table.
+
+    The table is stored in blocks of learners with neighbouring ids.  Only blocks with a
+    learner of ``month_log`` are read and written again; Spark swaps them at commit.  A table
+    must always be merged with the same ``learners_per_block``.
+    """
+    path = wh.table_path("video_progress")
+    block = F.coalesce(F.expr(f"user_id div {learners_per_block}"), F.lit(0)).alias("learner_block")
+    touched = [r["learner_block"] for r in month_log.select(block).distinct().collect()]
+    if touched:
+        current = wh.read(path, PROGRESS_SCHEMA).where(F.col("learner_block").isin(touched))
+        merged = merge_video_progress(current, month_log).select("*", block).hint("rebalance", "learner_block")
+        wh.replace_partitions(merged, path, [], {(b,) for b in touched}, ("learner_block",))
+    return wh.read(path, PROGRESS_SCHEMA).drop("learner_block")

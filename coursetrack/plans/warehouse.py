@@ -74,7 +74,7 @@ class Warehouse:
         fs.delete(p, True)
 
     # -- reading ----------------------------------------------------------
-    def read(self, path: str, schema: StructType) -> DataFrame:
+    def read(self, path: str, schema: StructType | str) -> DataFrame:
         """A table by path with its schema; an absent table reads as empty."""
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)

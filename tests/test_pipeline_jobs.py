@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from conftest import rows_bag
 from coursetrack import jobs
 from coursetrack.operators import reshape
+from coursetrack.plans import pipeline
+from coursetrack.plans.warehouse import Warehouse
+from coursetrack.sources.files import landing_from_files
 
 ACTIVITY = ("video_log", "section_feedback", "project_feedback", "mentor_activity")
 DEGREES = ("data_science", "data_analytics", "data_engineering")
@@ -92,3 +95,30 @@ def test_progress_merge_is_order_free_and_idempotent(spark, tiny):
     again = reshape.merge_video_progress(current, views.where(F.col("period") == periods[0]))
     at_once = reshape.merge_video_progress(None, views)
     assert rows_bag(current.collect()) == rows_bag(at_once.collect()) == rows_bag(again.collect())
+
+
+def test_progress_merge_leaves_other_learners_files_alone(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "progress"))
+    schema = "user_id bigint, video_id bigint, first_view_date timestamp_ntz, last_view_date timestamp_ntz, views_per_user int, degree string"
+    day = lambda n: dt.datetime(2020, 1, n)
+    first = spark.createDataFrame([(1, 1, day(1), day(2), 3, "a"), (25, 1, None, day(3), 1, "a"), (None, 2, day(1), day(1), 1, "b")], schema)
+    second = spark.createDataFrame([(1, 1, day(3), day(4), 1, "b"), (2, 1, day(5), day(5), None, "a")], schema)
+    files = lambda block: {f.name for f in (tmp_path / f"progress/tables/video_progress/learner_block={block}").glob("*.parquet")}
+    pipeline.merge_progress(wh, first, learners_per_block=10)
+    near, far = files(0), files(2)
+    for _ in range(2):
+        got = pipeline.merge_progress(wh, second, learners_per_block=10)
+        assert rows_bag(got.collect()) == rows_bag(reshape.merge_video_progress(first, second).collect())
+    assert far and files(2) == far
+    assert near and not near & files(0)
+
+
+def test_csv_records_may_hold_line_breaks(spark, tmp_path):
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a/x.csv").write_bytes(b'id,text\r\n1,"two\nlines, ""quoted""\n\nend"\r\n2,plain\n\n3,"open\nuntil the end\n')
+    (tmp_path / "a/empty.csv").write_bytes(b"")
+    got = landing_from_files(spark, str(tmp_path), "*.csv").orderBy("record_no").collect()
+    assert [(r.file_path, r.record_no, r.record) for r in got] == [
+        ("a/x.csv", n, text)
+        for n, text in enumerate(["id,text", '1,"two\nlines, ""quoted""\n\nend"', "2,plain", "", '3,"open\nuntil the end'])
+    ]
