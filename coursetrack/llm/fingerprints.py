@@ -103,11 +103,13 @@ def with_edited_text(docs: DataFrame) -> DataFrame:
     order = written(successors(sizes, ["doc_id", "text_id"]), "next-texts")
     key = ["doc_key", "text_id"]
     following = order.selectExpr("coalesce(next.doc_id, 0) AS doc_key", "next.text_id", "doc_id AS of", "text_id AS of_text", "next", "replaced")
-    heads = texts.drop("doc_id").join(following.hint("merge"), key).selectExpr(
-        "coalesce(of, 0) AS doc_key", "of_text AS text_id", "next", "replaced", "left(text, int(replaced)) AS head"
+    # Both joins use the same columns of the texts, so Spark shuffles the texts once.
+    keyed = texts.drop("doc_id")
+    heads = keyed.join(following.hint("merge"), key).selectExpr(
+        "of AS doc_id", "coalesce(of, 0) AS doc_key", "of_text AS text_id", "next", "replaced", "left(text, int(replaced)) AS head"
     )
     edited = "concat(left(text, int(char_length(text) - replaced)), head) AS edited"
-    return texts.join(heads.hint("merge"), key).selectExpr("doc_id", *key, "next", "text", edited).dropDuplicates(key)
+    return keyed.join(heads.hint("merge"), key).selectExpr("doc_id", *key, "next", "text", edited).dropDuplicates(key)
 
 
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
