@@ -1,133 +1,142 @@
-"""Removal of repeated passages: runs of lines that an earlier text already holds.
+"""Removal of repeated passages: runs of words that an earlier text already holds.
 
-The lines of all texts form one sequence of line ids.  Prefix doubling ranks its
-suffixes: round by round, the rank of 2^k lines and the rank of the 2^k lines after them
-give the rank of 2^(k+1) lines, in sort order.  Suffixes that agree in their first m lines
-are an interval of that order; two overlapping ranks of a power of two name it.
+A passage counts from ``min_words`` words on, wherever in a line it starts or ends; white
+space does not matter.  It is found by its shortest parts: windows of ``min_words`` words
+that an earlier place holds, joined where they overlap or touch.
 
-A run counts once it holds ``min_words`` words.  Each line of a longer repeated run lies
-in a shortest such run that starts or ends the longer one, so the shortest runs from every
-line forwards and backwards, joined where they overlap, give the maximal repeated runs.
+Few windows are ever compared.  Certain places of a text are marks, chosen by the words
+that follow alone, so that each window holds a mark and the half window of words after it.
+Equal windows have equal marks, so only windows around marks that occur again are built.
 The first copy stays, later ones go.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursetrack.catalog import read_table
 from coursetrack.llm.tables import written
 
-LINE = ["doc_id", "text_id", "line"]
+TEXT = ["doc_id", "text_id"]
+SPACE = " \t\n\x0b\f\r"
+
+# One word in so many is a mark.
+MARK_EVERY = 8
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _ranks(pairs: DataFrame, most: int) -> DataFrame:
-    """Distinct pairs (a, b) with a rank that grows in their order."""
-    ordered = pairs.select("a", "b").distinct().orderBy("a", "b")
-    return written(ordered.withColumn("rank", F.monotonically_increasing_id()), "line-ranks", most)
+def _word_ids() -> Column:
+    return F.transform(F.regexp_extract_all("text", F.lit(r"\S++"), F.lit(0)), lambda word: F.xxhash64(word))
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Lines that occur more than once, with the rank of the line and its words.
+def _marks(words: Column, min_words: int) -> Column:
+    """Marks of a text as structs: at (word number from 0) and key, a hash of half a window.
 
-    Lines next to each other share ``block``; a blank line counts as one word.
+    Where a window could start without a marked word in its first half, its start is a mark.
     """
-    text_id = F.xxhash64("text", F.lit(1)).alias("text_id")
-    lines = docs.select("doc_id", text_id, F.posexplode(F.split("text", "\n")).alias("line", "value")).select(
-        *LINE, F.xxhash64("value").alias("a"), F.xxhash64("value", F.lit(2)).alias("b"),
-        F.greatest(F.regexp_count("value", F.lit(r"\S+")), F.lit(1)).cast("long").alias("words"),
-    )
-    lines = written(lines, "lines")
-    often = lines.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1")
-    of_text = Window.partitionBy("doc_id", "text_id").orderBy("line")
-    return (
-        lines.join(_ranks(often, lines.count() // 2), ["a", "b"])
-        .select(*LINE, "words", F.col("rank").alias("r0"))
-        .dropDuplicates(LINE)
-        .withColumn("block", F.col("line") - F.row_number().over(of_text))
-    )
+    half = (min_words + 1) // 2
+    reach = min_words - half + 1
+    last = F.size(words) - half
+
+    def gaps(bounds: Column) -> Column:
+        between = lambda i: F.when(bounds[i + 1] - bounds[i] > reach, F.sequence(bounds[i] + 1, bounds[i + 1] - reach))
+        return F.concat(
+            F.slice(bounds, 2, F.size(bounds) - 2),
+            F.flatten(F.transform(F.sequence(F.lit(0), F.size(bounds) - 2), lambda i: F.coalesce(between(i), F.array().cast("array<int>")))),
+        )
+
+    marked = F.filter(F.sequence(F.lit(0), last), lambda at: F.pmod(words[at], F.lit(MARK_EVERY)) == 0)
+    places = _let(F.concat(F.array(F.lit(-1)), marked, F.array(last + 1)), gaps)
+    key = lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(words, at + 1, half)).alias("key"))
+    return F.when(F.size(words) >= min_words, F.transform(places, key))
 
 
-def _shortest_runs(lines: DataFrame, min_words: int) -> DataFrame:
-    """Start and length of the shortest runs of ``min_words`` words from and to each line."""
-    block = Window.partitionBy("doc_id", "text_id", "block")
-    summed = lines.withColumn("until", F.sum("words").over(block.orderBy("line").rowsBetween(Window.unboundedPreceding, 0)))
-    summed = summed.withColumn("before", F.col("until") - F.col("words"))
-    for name, window in (("ahead", block.orderBy("before").rangeBetween(0, min_words - 1)), ("behind", block.orderBy("until").rangeBetween(1 - min_words, 0))):
-        summed = summed.withColumn(name, F.struct(F.count("*").over(window).alias("n"), F.sum("words").over(window).alias("held")))
-    ahead, behind = F.struct("line", "ahead.*"), F.struct((F.col("line") - F.col("behind.n") + 1).alias("line"), "behind.*")
-    runs = summed.select("doc_id", "text_id", F.inline(F.array(ahead, behind)))
-    return runs.where(F.col("held") >= min_words).select("doc_id", "text_id", F.col("line").cast("int"), "n").distinct()
+def _windows(words: Column, min_words: int) -> Column:
+    """Windows around the marks ``marks`` of a text: at and two hashes of their words."""
+    reach = min_words // 2 + 1
+    around = lambda at: F.sequence(F.greatest(at - reach + 1, F.lit(0)), F.least(at, F.size(words) - min_words))
+    named = lambda at: _let(F.slice(words, at + 1, min_words), lambda held: F.struct(
+        at.alias("at"), F.xxhash64(held).alias("a"), F.xxhash64(held, F.lit(2)).alias("b")))
+    return F.transform(F.array_distinct(F.flatten(F.transform("marks", around))), named)
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Maximal runs of lines whose words an earlier place already holds.
+    """Maximal runs of words that are made of windows an earlier place already holds.
 
-    Returns doc_id, text_id, first and end (line numbers from 0, end exclusive).  "Earlier"
-    goes by doc_id, a null one first, then by line.  A copy that overlaps its own first
-    place stays.  Equal rows count as one text.
+    Returns doc_id, text_id, first and end (word numbers from 0, end exclusive).  "Earlier"
+    goes by doc_id, a null one first, then by word.  A copy that overlaps its own first
+    place stays.  Equal rows count as one text; a later copy of a whole text is one run.
     """
-    lines = written(repeated_lines(docs), "repeated-lines")
-    runs = written(_shortest_runs(lines, min_words), "shortest-runs")
-    most = lines.count()
-    longest = runs.agg(F.max("n")).first()[0] or 1
-    levels = longest.bit_length()
-    ahead = Window.partitionBy("doc_id", "text_id", "block").orderBy("line")
-    for k in range(1, levels):
-        pairs = lines.withColumn("a", F.col(f"r{k - 1}")).withColumn("b", F.coalesce(F.lead(f"r{k - 1}", 1 << k - 1).over(ahead), F.lit(-1)))
-        lines = written(pairs.join(_ranks(pairs, most), ["a", "b"]).drop("a", "b").withColumnRenamed("rank", f"r{k}"), "suffix-ranks", most)
-
-    level = F.floor(F.log2("n")).cast("int")
-    ranks = F.array(*[f"r{k}" for k in range(levels)])
-    same_text = F.col("run.doc_id").eqNullSafe(F.col("at.doc_id")) & (F.col("run.text_id") == F.col("at.text_id"))
-    ranked = lines.select(*LINE, ranks.alias("ranks")).alias("at")
-    head = runs.withColumn("level", level).alias("run").join(ranked, same_text & (F.col("run.line") == F.col("at.line")))
-    head = head.selectExpr("run.*", "ranks[run.level] AS head", "int(run.line + run.n - shiftleft(1, run.level)) AS tail_line")
-    both = head.alias("run").join(ranked, same_text & (F.col("run.tail_line") == F.col("at.line")))
-    named = written(both.selectExpr("run.doc_id", "run.text_id", "run.line", "run.n", "run.head", "ranks[run.level] AS tail"), "named-runs", 2 * most)
-
-    interval = ["n", "head", "tail"]
-    place = F.struct("doc_id", "text_id", "line")
-    first = named.groupBy(*interval).agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    later = named.join(written(first, "first-runs", most), interval).where(
-        "NOT (doc_id <=> first.doc_id AND text_id = first.text_id) OR line >= first.line + n"
-    )
-    order = Window.partitionBy("doc_id", "text_id").orderBy("line", "end")
-    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        later.selectExpr("doc_id", "text_id", "line", "int(line + n) AS end")
-        .withColumn("opens", F.coalesce((F.col("line") > reached).cast("int"), F.lit(1)))
-        .withColumn("run", F.sum("opens").over(order))
-        .groupBy("doc_id", "text_id", "run")
-        .agg(F.min("line").alias("first"), F.max("end").alias("end"))
-        .drop("run")
+    texts = docs.select("doc_id", F.xxhash64("text", F.lit(1)).alias("text_id"), "text")
+    marks = texts.select(*TEXT, F.inline(_let(_word_ids(), lambda words: _marks(words, min_words))))
+    marks = written(marks, "passage-marks")
+    owners = written(marks.select(*TEXT).distinct(), "marked-texts")
+    first = owners.groupBy("text_id").agg(F.min(F.struct("doc_id")).alias("of")).select("text_id", F.col("of.doc_id").alias("of"))
+    first = written(first, "first-copies")
+    copies = owners.join(first, "text_id").where("NOT doc_id <=> of")
+
+    # Copies of a whole text repeat no mark of it: they are runs already.
+    ends = [f(c).alias(f"{n}_{c}") for c in ("text_id", "at") for n, f in (("min", F.min), ("max", F.max))]
+    again = marks.groupBy("key").agg(*ends).where("min_text_id <> max_text_id OR min_at <> max_at").select("key")
+    again = marks.join(again, "key", "left_semi").groupBy("text_id").agg(F.collect_set("at").alias("marks"))
+    firsts = written(again.join(first, "text_id"), "repeated-marks")
+    same = F.col("doc_id").eqNullSafe(F.col("of")) & (texts["text_id"] == F.col("first_id"))
+    held = texts.join(firsts.withColumnRenamed("text_id", "first_id").hint("merge"), same)
+    windows = written(held.select(*TEXT, F.inline(_let(_word_ids(), lambda words: _windows(words, min_words)))), "passage-windows")
+    place = F.struct(*TEXT, "at")
+    first = windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
+    later = windows.join(first.drop("last"), ["a", "b"]).where(
+        f"NOT (doc_id <=> first.doc_id AND text_id = first.text_id) OR at >= first.at + {min_words}"
     )
+    order = Window.partitionBy(*TEXT).orderBy("at")
+    opens = F.coalesce((F.col("at") > F.lag("at").over(order) + min_words).cast("int"), F.lit(1))
+    runs = later.select(*TEXT, "at", opens.alias("opens")).withColumn("run", F.sum("opens").over(order))
+    runs = runs.groupBy(*TEXT, "run").agg(F.min("at").alias("first"), (F.max("at") + min_words).alias("end")).drop("run")
+    return runs.union(copies.select(*TEXT, F.lit(0), F.lit(2**30)))
+
+
+def _without_runs(runs: Column) -> Column:
+    """``text`` without ``runs``; a line break inside a run stays as one between its neighbours."""
+
+    def cut(words: Column) -> Column:
+        def part(i: Column) -> Column:
+            start = F.when(i == 0, 0).otherwise(runs[F.greatest(i - 1, F.lit(0))]["end"])
+            run = runs[F.least(i, F.size(runs) - 1)]
+            joined = lambda a, b: F.array_join(F.slice(words, a + 1, F.greatest(b - a, F.lit(0))), "")
+            kept = joined(start, F.when(i == F.size(runs), F.size(words)).otherwise(run["first"]))
+            breaks = (i < F.size(runs)) & F.contains(joined(run["first"], run["end"]), F.lit("\n"))
+            return _let(kept, lambda text: F.when(
+                breaks & (text != "") & ~text.rlike(r"\n\s*$"), F.concat(F.rtrim(text, F.lit(SPACE)), F.lit("\n"))
+            ).otherwise(text))
+
+        text = F.array_join(F.transform(F.sequence(F.lit(0), F.size(runs)), part), "")
+        return F.when(F.element_at(runs, -1)["end"] >= F.size(words), F.rtrim(text, F.lit(SPACE))).otherwise(text)
+
+    return _let(F.regexp_extract_all("text", F.lit(r"\s*+\S++\s*+"), F.lit(0)), cut)
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """``docs`` without the later copies of repeated runs of lines.
+    """``docs`` without the later copies of repeated passages.
 
     Keeps the columns and rows of ``docs``, with ``text`` shortened, and adds
-    ``removed_lines`` (long).  Null texts stay null; a text that was one copy as a whole
-    becomes empty.
+    ``removed_lines`` (long), the number of lines that went as a whole.  Null texts stay
+    null; a text that was one copy as a whole becomes empty.
     """
     runs = repeated_runs(docs.select("doc_id", "text"), min_words)
-    cut = runs.groupBy("doc_id", "text_id").agg(
-        F.sort_array(F.collect_list(F.struct("first", "end"))).alias("_runs"), F.sum(F.expr("end - first")).alias("removed_lines")
-    )
-    cut = cut.select(F.col("doc_id").alias("_doc_id"), F.col("text_id").alias("_text_id"), "_runs", "removed_lines")
+    cut = runs.groupBy(*TEXT).agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("_runs"))
+    cut = cut.withColumnsRenamed({"doc_id": "_doc_id", "text_id": "_text_id"})
     joined = docs.join(cut.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text", F.lit(1)) == F.col("_text_id")), "left")
-    kept = F.expr("""
-        array_join(flatten(transform(sequence(0, size(_runs)), i -> slice(
-            split(text, '\n'),
-            if(i = 0, 0, _runs[greatest(i - 1, 0)].end) + 1,
-            if(i = size(_runs), size(split(text, '\n')), _runs[least(i, size(_runs) - 1)].first) - if(i = 0, 0, _runs[greatest(i - 1, 0)].end)
-        ))), '\n')
-    """)
-    text = F.when(F.col("_runs").isNull(), F.col("text")).otherwise(kept)
-    columns = [text.alias("text") if c == "text" else F.col(c) for c in docs.columns]
-    return joined.select(*columns, F.coalesce("removed_lines", F.lit(0)).alias("removed_lines"))
+    joined = joined.withColumn("_kept", F.when(F.col("_runs").isNotNull(), _without_runs(F.col("_runs"))))
+    lines = lambda text: F.when(F.col(text) == "", 0).otherwise(F.regexp_count(text, F.lit("\n")) + 1)
+    columns = [F.coalesce("_kept", "text").alias("text") if c == "text" else F.col(c) for c in docs.columns]
+    return joined.select(*columns, F.coalesce(lines("text") - F.when(F.col("_kept").isNotNull(), lines("_kept")), F.lit(0)).cast("long").alias("removed_lines"))
 
 
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:

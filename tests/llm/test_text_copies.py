@@ -22,27 +22,43 @@ def frame(spark, rows):
 
 
 def without_repeats(rows, least):
-    """Delete every run of lines of ``least`` words that an earlier place holds."""
-    first, gone = {}, collections.defaultdict(set)
-    texts = [(i, t.split("\n")) for i, t in rows]
-    for i, lines in texts:
-        for a in range(len(lines)):
-            words = 0
-            for b in range(a + 1, len(lines) + 1):
-                words += max(1, len(lines[b - 1].split()))
-                if words >= least:
-                    place = first.setdefault(tuple(lines[a:b]), (i, a))
-                    if place[0] != i or place[1] + b - a <= a:
-                        gone[i] |= set(range(a, b))
-    return {i: "\n".join(x for n, x in enumerate(lines) if n not in gone[i]) for i, lines in texts}
-
-
-def test_repeated_lines_equal_brute_force(spark):
+    """The words left when every run of ``least`` words that an earlier place holds is deleted."""
+    first, left = {}, {}
+    for i, text in rows:
+        words, gone = text.split(), set()
+        for a in range(len(words) - least + 1):
+            place = first.setdefault(tuple(words[a : a + least]), (i, a))
+            if place[0] != i or place[1] + least <= a:
+                gone |= set(range(a, a + least))
+        left[i] = [w for n, w in enumerate(words) if n not in gone]
+    return left
+
+
+@pytest.mark.parametrize("least", [7, 12])
+def test_repeated_passages_equal_brute_force(spark, least):
     draw = random.Random(5)
     rows = [(i, "\n".join(draw.choice(["a b", "c d e", "f", "", "g h i j k", "l m"]) for _ in range(draw.randint(1, 14)))) for i in range(60)]
-    found = line_dedup.remove_repeated_lines(frame(spark, rows), min_words=7)
+    passages = [" ".join(f"w{draw.randint(0, 400)}" for _ in range(40)).split() for _ in range(8)]
+    for i in range(60, 200):
+        part = draw.choice(passages)[draw.randint(0, 20) : draw.randint(21, 40)]
+        rows.append((i, f"own{i} " + draw.choice([" ", "\n"]).join(part) + f" end{i}\nlast{i}"))
+    found = line_dedup.remove_repeated_lines(frame(spark, rows), min_words=least)
     assert found.columns == ["doc_id", "text", "text_id", "line", "removed_lines"]
-    assert {r.doc_id: r.text for r in found.collect()} == without_repeats(rows, 7)
+    assert {r.doc_id: r.text.split() for r in found.collect()} == without_repeats(rows, least)
+
+
+def test_passages_inside_lines_go(spark):
+    shared = " ".join(f"s{i}" for i in range(60))
+    rows = [(1, f"one {shared} two"), (2, f"three {shared} four\nfive"), (3, "six\nseven " + shared.replace(" ", "\n") + "\neight")]
+    found = line_dedup.remove_repeated_lines(frame(spark, rows)).collect()
+    assert {r.doc_id: (r.text, r.removed_lines) for r in found} == {1: (rows[0][1], 0), 2: ("three four\nfive", 0), 3: ("six\nseven\neight", 59)}
+
+
+def test_whole_repeated_lines_go(spark):
+    lines = [" ".join(f"l{n}w{i}" for i in range(30)) for n in range(2)]
+    rows = [(1, "\n".join(["a", *lines, "b"])), (2, "\n".join(["c", *lines, "d"])), (3, "\n".join(["  e", *lines])), (4, "\n".join([*lines, "f", ""]))]
+    found = line_dedup.remove_repeated_lines(frame(spark, rows)).collect()
+    assert {r.doc_id: (r.text, r.removed_lines) for r in found} == {1: (rows[0][1], 0), 2: ("c\nd", 2), 3: ("  e", 2), 4: ("f\n", 2)}
 
 
 def test_repeated_lines_odd_rows(spark):
