@@ -22,8 +22,14 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and texts without letters."""
-    found = identify_languages(docs, train_language_model(docs), keep=COLUMNS)
+    """Drop documents without a recognisable language: null texts and texts without letters.
+
+    The same ones go if no document has a label to learn languages from.
+    """
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
+    found = identify_languages(docs, model, keep=COLUMNS)
     return found.where(F.col("lang_pred") != UNKNOWN).select(*COLUMNS)
 
 

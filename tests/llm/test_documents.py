@@ -7,6 +7,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from coursetrack.llm import chat_views, language_id, personal_data, sharding, vector_dedup
 from coursetrack.llm.tables import numbered
 
@@ -30,6 +31,13 @@ def test_language_spans_and_odd_rows(spark):
     assert {r.lang_pred for r in language_id.identify_languages(docs, untrained).collect()} == {"und"}
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "the and of"), (2, "και"), (3, None), (4, " 12 "), (5, "")]
+    docs = spark.createDataFrame([(i, t, None, "web", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
