@@ -19,7 +19,11 @@ from coursetrack.catalog import read_table
 from coursetrack.llm.tables import written
 
 KINDS = ["email", "ip", "card", "phone"]
-CANDIDATE = "candidate"
+
+# What the search by context looks at: words with a digit or @, and neighbouring groups of digits.
+WORD, GROUPS = "word", "groups"
+CANDIDATES = [WORD, GROUPS]
+DIGITS = r"[0-9][0-9()./-]*+(?![^\s,;:!?)\"'])"
 
 # What each kind matches, from the left and without overlap.  Starts are tied to the start
 # of a run of characters (or the end of the last match) and runs never give back, so that
@@ -33,7 +37,8 @@ PATTERNS = {
     "ip": ("contains(text, '.')", r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
     "card": ("true", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}(?![ -]?[0-9])"),
     "phone": ("contains(text, '+')", r"\+[0-9][ ().0-9-]+[0-9]"),
-    CANDIDATE: ("true", r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"),
+    WORD: ("true", r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"),
+    GROUPS: ("true", rf"(?<!\S)[+(]*+{DIGITS}(?: ++\(?{DIGITS})++"),
 }
 
 # Which matches count; a failed one is dropped.
@@ -42,11 +47,15 @@ CHECKS = {
     "ip": r"forall(split(value, '[.]'), p -> length(ltrim('0', p)) <= 3 AND int(right(concat('0', p), 3)) <= 255)",
     "card": "luhn_check(regexp_replace(value, '[^0-9]', ''))",
     "phone": "length(regexp_replace(value, '[^0-9]', '')) BETWEEN 10 AND 15",
-    CANDIDATE: "length(regexp_replace(value, '[^0-9@]', '')) >= 4",
+    WORD: "length(value) > 1 AND contains(value, '@') OR length(regexp_replace(value, '[^0-9]', '')) >= 4",
+    GROUPS: "length(regexp_replace(value, '[^0-9]', '')) >= 4",
 }
 
 TEXT = ["doc_id", "text_id"]
 
+# Characters before a match that its context is taken from, and the most matches they can hold.
+CONTEXT, CONTEXT_MATCHES = 80, 40
+
 
 def _text_id() -> F.Column:
     return F.xxhash64("text").alias("text_id")
@@ -66,12 +75,15 @@ def matches(docs: DataFrame) -> DataFrame:
     parts = texts.select(*TEXT, "kind", F.posexplode("parts").alias("n", "part")).where("part.value IS NOT NULL")
     values = parts.select(
         *TEXT, "kind", "n", F.expr("part.value AS value"), F.expr("bigint(char_length(part.gap)) AS skipped"),
-        F.lower(F.regexp_extract(F.expr("right(part.gap, 80)"), r"(\S+\s+\S+)\s*$", 1)).alias("before"),
+        F.expr(f"right(part.gap, {CONTEXT})").alias("gap"),
     ).dropDuplicates([*TEXT, "kind", "n"])
     so_far = Window.partitionBy(*TEXT, "kind").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("skipped") + F.char_length("value")).over(so_far)
-    placed = values.withColumn("end", end).withColumn("start", end - F.char_length("value"))
-    trimmed = F.when(F.col("kind") == CANDIDATE, F.expr("rtrim('.,;:!?)\"', value)")).otherwise(F.col("value"))
+    recent = Window.partitionBy(*TEXT, "kind").orderBy("n").rowsBetween(-CONTEXT_MATCHES, -1)
+    text_before = F.concat(F.array_join(F.collect_list(F.concat("gap", "value")).over(recent), ""), "gap")
+    before = F.lower(F.regexp_extract(F.right(text_before, F.lit(CONTEXT)), r"(\S+\s+\S+)\s*$", 1))
+    placed = values.withColumns({"end": end, "before": before}).withColumn("start", F.col("end") - F.char_length("value"))
+    trimmed = F.when(F.col("kind").isin(CANDIDATES), F.expr("rtrim('.,;:!?)\"', value)")).otherwise(F.col("value"))
     placed = placed.withColumn("value", trimmed).withColumn("end", F.col("start") + F.char_length("value"))
     passed = F.coalesce(*[F.when(F.col("kind") == kind, F.expr(check)) for kind, check in CHECKS.items()])
     return placed.where(passed).select(*TEXT, "kind", "start", "end", "value", "before")
@@ -80,10 +92,10 @@ def matches(docs: DataFrame) -> DataFrame:
 def _free_candidates(found: DataFrame) -> DataFrame:
     """Candidates that no match of a fixed pattern overlaps."""
     text = Window.partitionBy(*TEXT).orderBy("start", "end")
-    fixed = F.col("kind") != CANDIDATE
+    fixed = ~F.col("kind").isin(CANDIDATES)
     marked = found.withColumn("reached", F.max(F.when(fixed, F.col("end"))).over(text.rowsBetween(Window.unboundedPreceding, -1)))
     marked = marked.withColumn("next", F.min(F.when(fixed, F.col("start"))).over(text.rowsBetween(1, Window.unboundedFollowing)))
-    return marked.where((F.col("kind") == CANDIDATE) & (F.coalesce("reached", F.lit(0)) <= F.col("start")) & (F.coalesce("next", "end") >= F.col("end")))
+    return marked.where(~fixed & (F.coalesce("reached", F.lit(0)) <= F.col("start")) & (F.coalesce("next", "end") >= F.col("end")))
 
 
 def announced_values(seeds: DataFrame, candidates: DataFrame, rounds: int = 3, support: int = 3, sure: float = 0.8) -> DataFrame:
@@ -119,9 +131,12 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     points, the end exclusive.  Null and empty texts have none; equal rows count once.
     """
     found = written(matches(docs.select("doc_id", "text")), "identifier-matches")
-    base = found.where(F.col("kind") != CANDIDATE)
+    base = found.where(~F.col("kind").isin(CANDIDATES))
     candidates = written(_free_candidates(found), "identifier-candidates")
     announced = candidates.drop("kind").join(announced_values(base, candidates), "value")
+    # A number in groups covers the groups that are values of their own.
+    wider = Window.partitionBy(*TEXT).orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    announced = announced.withColumn("reached", F.max("end").over(wider)).where("reached IS NULL OR reached <= start")
     columns = [*TEXT, "kind", "start", "end"]
     return base.select(*columns, F.lit(True).alias("base")).union(announced.select(*columns, F.lit(False)))
 

@@ -67,6 +67,15 @@ def test_contexts_find_unseen_identifiers(spark):
     assert masked[100] == "please call me at <phone> today" and masked[101] == unseen[1][1]
 
 
+def test_contexts_find_grouped_numbers_and_short_addresses(spark):
+    # Made-up numbers and addresses.
+    known = [(i, f"please call me at +1 (200) 555-{1000 + i} or write a mail to user{i}@example.org, unit 7 phone +1 (300) 555-{1000 + i}") for i in range(30)]
+    unseen = {100: "please call me at 555 7788, thanks", 101: "write a mail to jane@corp today", 102: "unit 7 phone 555-7799", 103: "lunch @ noon in 12 34 days"}
+    docs = spark.createDataFrame(known + [*unseen.items()], "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).where("doc_id >= 100").collect()}
+    assert masked == {100: "please call me at <phone>, thanks", 101: "write a mail to <email> today", 102: "unit 7 phone <phone>", 103: unseen[103]}
+
+
 def test_shards_have_near_equal_bytes(spark):
     rows = [(i, "word " * (i % 97)) for i in range(4000)] + [(9000 + i, "the same text") for i in range(2000)] + [(1, None), (None, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
