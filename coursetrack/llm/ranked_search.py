@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from coursetrack.catalog import read_table
 from coursetrack.llm.tables import written
 
-BLOCK, WINDOW, SHARD = 256, 32, 65_536  # documents, blocks, documents
+BLOCK, WINDOW, SHARD = 256, 8, 16_384  # documents, blocks, documents
 ITEMS_AT_ONCE = 5_000
 
 # Bytes of a text in UTF-8: capitals A-Z become small, ASCII letters, digits and all other characters stay, the rest separates terms.
@@ -54,7 +54,7 @@ def term_counts(docs: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
                 ["doc_id", "size", "terms", "counts"],
             )
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.encode("text", "UTF-8").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     return texts.mapInArrow(count, "doc_id bigint, size bigint, terms array<int>, counts array<bigint>").where("size > 0")
 
 
