@@ -62,26 +62,24 @@ def clean_text(c: Column, max_bytes: int = VARCHAR_BYTES) -> Column:
     return cut_utf8(blank_to_null(c), max_bytes)
 
 
-# One CSV field after a leading comma: runs of ordinary characters and
-# double-quoted segments ("" inside quotes is an escaped quote).  Possessive
-# quantifiers keep Java's regex engine from recursing on long fields.
-_CSV_FIELD = r'(?:[^,"]++|"[^"]*+")*+'
-_CSV_RECORD = r"\A(?:," + _CSV_FIELD + r")++\z"
-
-
-def csv_fields(record: Column) -> Column:
+def csv_fields(record: Column, separator: str = ",") -> Column:
     """Split one CSV record into its raw (still quoted) fields.
 
-    Commas inside double quotes do not split.  A record whose quotes do not
+    Separators inside double quotes do not split.  A record whose quotes do not
     pair up yields NULL, which callers treat as a wrong field count.
-    Records without any quote take a plain split on commas.
+    Records without any quote take a plain split.
     """
-    prefixed = F.concat(F.lit(","), record)
+    if len(separator) != 1 or separator in '"\r\n':
+        raise ValueError(f"not a separator: {separator!r}")
+    mark = f"\\x{{{ord(separator):x}}}"
+    # One field: runs of ordinary characters and double-quoted segments ("" inside quotes is an
+    # escaped quote).  Possessive quantifiers keep Java's regex engine from recursing on long fields.
+    field = f'(?:[^{mark}"]++|"[^"]*+")*+'
+    prefixed = F.concat(F.lit(separator), record)
     quoted = F.when(
-        prefixed.rlike(_CSV_RECORD),
-        F.regexp_extract_all(prefixed, F.lit("," + "(" + _CSV_FIELD + ")"), 1),
+        prefixed.rlike(rf"\A(?:{mark}{field})++\z"), F.regexp_extract_all(prefixed, F.lit(f"{mark}({field})"), 1)
     )
-    return F.when(F.instr(record, '"') == 0, F.split(record, ",", -1)).otherwise(quoted)
+    return F.when(F.instr(record, '"') == 0, F.split(record, mark, -1)).otherwise(quoted)
 
 
 def csv_unquote(field: Column) -> Column:

@@ -13,7 +13,7 @@ from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from coursetrack.catalog import ACTIVITY_TABLES, TABLE_OF_DATASET, read_table
 from coursetrack.config import run_dir
@@ -22,7 +22,7 @@ from coursetrack.operators import (
 )
 from coursetrack.operators.marts import MARTS
 from coursetrack.functions.text import csv_fields, csv_unquote
-from coursetrack.plans import files, pipeline
+from coursetrack.plans import chain, files, pipeline, privacy
 from coursetrack.plans.warehouse import Warehouse
 from coursetrack.schemas import ACTIVITY_DATASETS, DATASETS
 from coursetrack.sources.files import landing_from_files
@@ -531,8 +531,26 @@ def materialize_mart(spark: SparkSession, data_dir: str, name: str = "section_ra
     """Replace the report table ``name`` with the result of ``query``, which names tables in braces."""
     wh = _warehouse(spark, "materialize-mart")
     report = spark.sql(query, **_tables_in(spark, data_dir, query))
-    wh.publish(name, report)
-    return wh.current(name, report.schema)
+    wh.publish_report(name, report)
+    return wh.report(name, report.schema)
+
+
+# From section ratings to the reviews of badly rated sections, and the names of sections rated below zero.
+WEAK_SECTIONS_CHAIN = [
+    chain.Step("section_ratings", SECTION_RATINGS_QUERY, ("section_reviews", "course_projects")),
+    chain.Step("weak_sections", "SELECT * FROM {section_ratings} WHERE avg < 2", ("section_ratings",)),
+    chain.Step("weak_reviews", "SELECT r.* FROM {section_reviews} r LEFT SEMI JOIN {weak_sections} s "
+               "ON r.degree = s.degree AND r.section_id = s.section_id", ("section_reviews", "weak_sections")),
+    chain.Step("negative_sections", "SELECT * FROM {section_ratings} WHERE avg < 0", ("section_ratings",)),
+    chain.Step("negative_names", "SELECT DISTINCT section_name FROM {negative_sections}", ("negative_sections",)),
+]
+
+
+def run_report_chain(spark: SparkSession, data_dir: str, steps: list[chain.Step] | None = None) -> DataFrame:
+    """Build report tables that depend on each other; status and row count of each step."""
+    steps = WEAK_SECTIONS_CHAIN if steps is None else steps
+    given = {name for step in steps for name in step.reads} - {step.table for step in steps}
+    return chain.run_chain(_warehouse(spark, "report-chain"), steps, _named(spark, data_dir, sorted(given)))
 
 
 SECTIONS_QUERY = "SELECT DISTINCT section_id, section_name, degree_name FROM {course_projects}"
@@ -623,5 +641,45 @@ def merge_video_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.merge_progress(wh, views.limit(0))
 
 
+# -- learners' personal data -------------------------------------------------
+
+def _withdrawn_learners(enrolments: DataFrame) -> DataFrame:
+    """Learners all of whose enrolments were withdrawn."""
+    withdrawn = F.coalesce(engagement.normalized_status(F.col("status")) == "withdrawn", F.lit(False))
+    return enrolments.groupBy("user_id").agg(F.every(withdrawn).alias("left")).where("left").select("user_id")
+
+
+def erase_learners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase learners who withdrew from everything, also from uploads and quarantines; rebuild the reports."""
+    wh = _warehouse(spark, "erase-learners")
+    tables = _named(spark, data_dir, (*privacy.LEARNER_TABLES, "landing_records"))
+    for name, table in tables.items():
+        if name in ACTIVITY_TABLES:
+            wh.append(table, wh.table_path(name))
+        else:
+            wh.publish(name, table)
+    pipeline.quarantine_rejects(wh, tables["landing_records"])
+    schemas = {name: table.schema for name, table in tables.items()}
+    erased = privacy.erase_learners(wh, _withdrawn_learners(tables["enrolments"]), schemas)
+    activity = {ds: wh.read(wh.table_path(t), schemas[t]) for ds, t in TABLE_OF_DATASET.items()}
+    pipeline.build_marts(wh, activity, _catalog(spark, data_dir))
+    return erased
+
+
+def analyst_copy(spark: SparkSession, data_dir: str, secret: str = "a1") -> DataFrame:
+    """Copies of the learner and activity tables under keyed pseudonyms; returns that of the video log."""
+    target = run_dir(spark, "analyst-copy")
+    tables = _named(spark, data_dir, privacy.LEARNER_TABLES)
+    privacy.publish_analyst_copy(tables, target, secret)
+    columns = ["learner_key", *[c for c in tables["video_views"].columns if c != "user_id"]]
+    types = {f.name: f for f in tables["video_views"].schema.fields}
+    schema = StructType([StructField("learner_key", StringType()), *[types[c] for c in columns[1:]]])
+    return spark.read.schema(schema).parquet(f"{target}/video_views").select(*columns)
+
+
+def email_campaign_groups(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    return learning.email_campaign_groups(read_table(spark, data_dir, "learners"), *_activity(spark, data_dir), seed=seed)
+
+
 def learner_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.learner_funnel(read_table(spark, data_dir, "enrolments"), *_activity(spark, data_dir))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coursetrack.functions.text import WHITE_SPACE_CLASS, strip_white_space
 from coursetrack.functions.time import month_start
 from coursetrack.operators.engagement import normalized_status
 from coursetrack.schemas import DEGREES
@@ -205,21 +209,81 @@ def ab_test_groups(enrolments: DataFrame, seed: int = 42) -> DataFrame:
     first = enrolments.groupBy("user_id").agg(
         F.min(F.struct("enrolled_at", "enrolment_id", "degree")).alias("_first")
     ).select("user_id", F.col("_first.degree").alias("stratum"))
+    return _balanced_groups(first, "stratum", seed)
+
+
+def _balanced_groups(learners: DataFrame, stratum: str, seed: int) -> DataFrame:
+    """``learners`` with ``test_group``: A and B by turns in the order of a seeded hash of user_id, per stratum."""
     h = F.xxhash64(F.col("user_id"), F.lit(seed))
-    keyed = first.withColumn("_h", h).withColumn("_bucket", F.shiftright(F.col("_h"), 64 - AB_BUCKET_BITS))
-    sizes = keyed.groupBy("stratum", "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    keyed = learners.withColumn("_h", h).withColumn("_bucket", F.shiftright(F.col("_h"), 64 - AB_BUCKET_BITS))
+    sizes = keyed.groupBy(stratum, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(
             F.sum("_size").over(
-                Window.partitionBy("stratum").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+                Window.partitionBy(stratum).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
         ),
     ).drop("_size")
-    local = F.row_number().over(Window.partitionBy("stratum", "_bucket").orderBy("_h", "user_id"))
-    numbered = keyed.withColumn("_local", local).join(offsets, ["stratum", "_bucket"])
+    local = F.row_number().over(Window.partitionBy(stratum, "_bucket").orderBy("_h", "user_id"))
+    numbered = keyed.withColumn("_local", local).join(offsets, [stratum, "_bucket"])
     pos = F.col("_offset") + F.col("_local")
     return numbered.select(
-        "user_id", "stratum", F.when(pos % 2 == 1, F.lit("A")).otherwise(F.lit("B")).alias("test_group")
+        *learners.columns, F.when(pos % 2 == 1, F.lit("A")).otherwise(F.lit("B")).alias("test_group")
     )
+
+
+# Steps of ln(1 + activity rows) in the histogram that segment limits are chosen from; some 200 hold any activity.
+LEVELS_PER_UNIT = 10
+
+
+def segment_limits(histogram: list[tuple[float, int]], segments: int) -> list[float]:
+    """Lower limits of the segments that leave the least variance within them.
+
+    ``histogram`` lists values in ascending order with their counts.  All cuts between them
+    are considered, segment by segment.
+    """
+    values, counts = (np.array(c, float) for c in zip(*histogram))
+    total = lambda x: np.concatenate([[0.0], np.cumsum(x)])
+    n, s, q = total(counts), total(counts * values), total(counts * values**2)
+    start, end = np.triu_indices(len(values) + 1, 1)
+    within = np.full((len(values) + 1,) * 2, np.inf)
+    within[start, end] = q[end] - q[start] - (s[end] - s[start]) ** 2 / (n[end] - n[start])
+    least, cuts = within[0], []
+    for _ in range(min(segments, len(values)) - 1):
+        spread = least[:, None] + within
+        cuts.append(spread.argmin(axis=0))
+        least = spread.min(axis=0)
+    limits, end = [], len(values)
+    for cut in reversed(cuts):
+        end = cut[end]
+        limits.append(float(values[end]))
+    return sorted(limits)
+
+
+def email_campaign_groups(
+    learners: DataFrame, video_views: DataFrame, section_reviews: DataFrame, project_reviews: DataFrame,
+    mentor_threads: DataFrame, segments: int = 5, seed: int = 42,
+) -> DataFrame:
+    """Learners who can be mailed, each with a segment by activity and a test group: user_id, email, segment, test_group.
+
+    An address is valid with one ``@``, text on both sides of it and no white space inside; of
+    learners who share one, the smallest user_id is mailed.  Segment limits are chosen from a
+    histogram of the learners' activity, so that learners of a segment are alike.
+    """
+    email = F.lower(strip_white_space(F.col("email")))
+    mailed = learners.select("user_id", email.alias("email")).where(
+        F.col("email").rlike(r"\A[^@]+@[^@]+\z") & ~F.col("email").rlike(WHITE_SPACE_CLASS)
+    ).groupBy("email").agg(F.min("user_id").alias("user_id"))
+    tables = (video_views, section_reviews, project_reviews, mentor_threads)
+    counts = [t.groupBy("user_id").agg(F.count("*").alias("rows")) for t in tables]
+    rows = reduce(DataFrame.union, counts).groupBy("user_id").agg(F.sum("rows").alias("rows"))
+    level = F.log1p(F.coalesce("rows", F.lit(0)))
+    active = mailed.join(rows, "user_id", "left").select("user_id", "email", level.alias("level"))
+    step = F.round(F.col("level") * LEVELS_PER_UNIT) / LEVELS_PER_UNIT
+    histogram = sorted(tuple(r) for r in active.groupBy(step).agg(F.count("*")).collect())
+    limits = segment_limits(histogram, segments) if histogram else []
+    above = sum((step >= limit).cast("int") for limit in limits) if limits else F.lit(0)
+    placed = active.select("user_id", "email", F.format_string("activity %d", above + 1).alias("segment"))
+    return _balanced_groups(placed, "segment", seed).select("user_id", "email", "segment", "test_group")

@@ -30,7 +30,8 @@ from coursetrack.operators.reshape import merge_video_progress
 from coursetrack.operators.staging import activity_files
 from coursetrack.plans.warehouse import Warehouse
 from coursetrack.schemas import ACTIVITY_DATASETS, DATASETS, DIMENSION_DATASETS, Dataset
-from coursetrack.sources.landing import DIMENSION_FOLDER, landing_files, latest_records, select_files
+from coursetrack.sources.files import csv_lines, landing_from_files
+from coursetrack.sources.landing import DIMENSION_FOLDER, landing_files, latest_records, path_fields, select_files
 from coursetrack.sources.records import (
     validate_csv, validate_csv_wide, validate_json_columnar, validate_json_lines,
 )
@@ -115,6 +116,21 @@ def tag_datasets(landing: DataFrame, files: DataFrame, datasets) -> DataFrame:
     return out
 
 
+def rejected_records(tagged: DataFrame, spec: Dataset) -> DataFrame:
+    """Error table rows of tagged records: the record, its field texts and its first error."""
+    return tagged.where(F.col("err_code").isNotNull()).select(
+        "file_path", "record_no", "record", *[F.col(f"_t_{n}").alias(n) for n in spec.names],
+        "err_code", "err_reason", "degree", "period",
+    )
+
+
+def quarantine_rejects(wh: Warehouse, landing: DataFrame) -> None:
+    """Put every record that a load would reject into the error tables, without loading the others."""
+    for dataset in ACTIVITY_DATASETS:
+        tagged = tag_dataset(landing, activity_files(landing_files(landing)), dataset)
+        wh.append(rejected_records(tagged, DATASETS[dataset]), wh.errors_path(dataset))
+
+
 def load_months(
     wh: Warehouse, landing: DataFrame, datasets=ACTIVITY_DATASETS,
     months: list[tuple[int, int]] | None = None, budget: int | None = None,
@@ -161,10 +177,7 @@ def load_months(
             scope = sorted({(r["degree"], r["period"]) for r in folders if r["dataset"] == dataset})
             mine = tagged.where(F.col("dataset") == dataset)
             rows = mine.where(F.col("err_code").isNull()).select(*activity_schema(spec).names)
-            errors = mine.where(F.col("err_code").isNotNull()).select(
-                "file_path", "record_no", "record", *[F.col(f"_t_{n}").alias(n) for n in spec.names],
-                "err_code", "err_reason", "degree", "period",
-            )
+            errors = rejected_records(mine, spec)
             mine_counts = {(g, p): v for (d, g, p), v in counts.items() if d == dataset}
             wh.replace_partitions(rows, wh.table_path(spec.table), scope,
                                   {k for k, (l, _) in mine_counts.items() if l > 0})
@@ -201,6 +214,33 @@ def load_csv_files(wh: Warehouse, landing: DataFrame, dataset: str, budget: int
         wh.remove_staging(staging)
 
 
+def load_stored_csv(wh: Warehouse, folder: str, dataset: str, separator: str = ",", header_records: int = 1,
+                    reject_limit: int = DEFAULT_REJECT_BUDGET) -> None:
+    """Load a dataset's CSV files from ``folder`` on storage, laid out like the landing area.
+
+    The months that have a file are replaced in the activity table and in the error table.
+    A file with ``reject_limit`` rejected records or more fails the load before anything is written.
+    """
+    spec = DATASETS[dataset]
+    glob = f"{dataset}-*.csv"
+    staging = wh.staging_path(uuid.uuid4().hex)
+    records = landing_from_files(wh.spark, folder, glob).withColumns(path_fields(F.col("file_path")))
+    validate_csv(records, spec, separator, header_records).write.parquet(staging)
+    try:
+        tagged = wh.spark.read.parquet(staging)
+        rejected = tagged.where("err_code IS NOT NULL").groupBy("file_path").count()
+        worst = rejected.where(F.col("count") >= reject_limit).orderBy(F.desc("count")).first()
+        if worst:
+            raise RejectBudgetExceeded(f"{worst['file_path']}: {worst['count']} rejected records reach the limit of {reject_limit}")
+        folders = {path.rpartition("/")[0] for path in csv_lines(wh.spark, folder, glob).inputFiles()}
+        months = wh.spark.createDataFrame([(f"{'/'.join(f.split('/')[-3:])}/-",) for f in folders], "path string")
+        scope = [tuple(r) for r in months.select(*[path_fields(F.col("path"))[c].alias(c) for c in ("degree", "period")]).distinct().collect()]
+        wh.replace_partitions(quarantine.accepted_rows(tagged, spec), wh.table_path(spec.table), scope)
+        wh.replace_partitions(quarantine.error_table(tagged, spec), wh.errors_path(dataset), scope)
+    finally:
+        wh.remove_staging(staging)
+
+
 def loaded_table(wh: Warehouse, dataset: str) -> DataFrame:
     spec = DATASETS[dataset]
     return wh.read(wh.table_path(spec.table), activity_schema(spec))

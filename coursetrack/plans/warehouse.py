@@ -25,7 +25,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 PARTITION_COLS = ("degree", "period")
 
@@ -150,6 +150,14 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{base}/{max(versions)}")
 
+    def publish_report(self, name: str, report: DataFrame) -> None:
+        """Replace a report table; its rows keep the order that the query gave them."""
+        self.publish(name, report.withColumn("_place", F.monotonically_increasing_id()))
+
+    def report(self, name: str, schema: StructType) -> DataFrame:
+        """The current version of a report table, in order."""
+        return self.current(name, StructType([*schema.fields, StructField("_place", LongType())])).orderBy("_place").drop("_place")
+
     # -- row count checks -------------------------------------------------
     def record_checks(self, counts: dict[str, int]) -> None:
         """Append (table_name, row_count, passed) rows; a table with no rows fails its check."""

@@ -79,23 +79,23 @@ def bind_texts(texts: Column | list[Column], n_fields: Column, spec: Dataset
     return values, F.coalesce(*codes), failed
 
 
-def csv_texts(record: Column) -> tuple[Column, Column]:
+def csv_texts(record: Column, separator: str = ",") -> tuple[Column, Column]:
     """Unquoted field texts of a CSV record and their count (-1 for broken quoting)."""
-    raw = csv_fields(record)
+    raw = csv_fields(record, separator)
     texts = F.transform(raw, csv_unquote)
     return texts, F.coalesce(F.size(raw), F.lit(-1))
 
 
-def validate_csv(records: DataFrame, spec: Dataset) -> DataFrame:
-    """Data records (record 0 skipped) of CSV files of one dataset, typed and tagged.
+def validate_csv(records: DataFrame, spec: Dataset, separator: str = ",", header_records: int = 1) -> DataFrame:
+    """Data records (those after the header) of CSV files of one dataset, typed and tagged.
 
     The work is staged as successive projections (field texts, cleaned
     texts, typed values, error code) so that every regular expression runs
     once per field; Spark keeps such projections apart instead of repeating
     the expensive expressions.
     """
-    rows = records.where(F.col("record_no") > 0)
-    texts, n = csv_texts(F.col("record"))
+    rows = records.where(F.col("record_no") >= header_records)
+    texts, n = csv_texts(F.col("record"), separator)
     rows = rows.withColumns({"_texts": texts, "_n": n})
     rows = rows.withColumns({
         f"_c{i}": blank_to_null(F.try_element_at(F.col("_texts"), F.lit(i + 1)))
