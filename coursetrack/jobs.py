@@ -22,7 +22,7 @@ from coursetrack.operators import (
 )
 from coursetrack.operators.marts import MARTS
 from coursetrack.functions.text import csv_fields, csv_unquote
-from coursetrack.plans import chain, files, pipeline, privacy
+from coursetrack.plans import chain, files, incremental, pipeline, privacy
 from coursetrack.plans.warehouse import Warehouse
 from coursetrack.schemas import ACTIVITY_DATASETS, DATASETS
 from coursetrack.sources.files import landing_from_files
@@ -567,6 +567,18 @@ def load_dimension_sql(spark: SparkSession, data_dir: str, name: str = "sections
     return wh.read(path, rows.schema)
 
 
+def incremental_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four average reports as of every month: the history first, then its last month as a month's run would."""
+    wh = _warehouse(spark, "incremental-reports")
+    activity = _named(spark, data_dir, ("video_views", "section_reviews", "project_reviews"))
+    periods = [t.select("period").distinct() for t in activity.values()]
+    months = sorted({r["period"] for p in periods for r in p.collect()})
+    for loaded in (months[:-1], months[-1:]):
+        if loaded:
+            incremental.load_months(wh, loaded, activity, _catalog(spark, data_dir))
+    return incremental.report_versions(wh)
+
+
 # -- files -----------------------------------------------------------------
 
 def export_partitioned(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:

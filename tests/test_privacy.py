@@ -48,6 +48,8 @@ def test_uploads_lose_the_listed_learners(spark):
 def test_erased_learners_stay_away(spark, tiny):
     wh = Warehouse(spark, run_dir(spark, "test-erasure"))
     tables = {name: read_table(spark, tiny, name) for name in (*privacy.LEARNER_TABLES, "landing_records")}
+    short = [(f"{FOLDER}/video_log-900-000.csv", i, r, dt.datetime(2021, 2, 1)) for i, r in enumerate(["user_id", "3,1", "-4,1"])]  # too few fields
+    tables["landing_records"] = tables["landing_records"].union(spark.createDataFrame(short, tables["landing_records"].schema))
     for name, table in tables.items():
         if name in privacy.ACTIVITY_TABLES:
             wh.append(table, wh.table_path(name))
@@ -55,7 +57,7 @@ def test_erased_learners_stay_away(spark, tiny):
             wh.publish(name, table)
     pipeline.quarantine_rejects(wh, tables["landing_records"])
     schemas = {name: table.schema for name, table in tables.items()}
-    listed = tables["learners"].where("user_id % 3 = 0").select("user_id")
+    listed = tables["learners"].where("user_id % 3 = 0").select("user_id").union(spark.range(3, 4)).distinct()
     erased = {r.table_name: r for r in privacy.erase_learners(wh, listed.union(listed).union(spark.createDataFrame([(-5,)], "user_id bigint")), schemas).collect()}
     for name in privacy.LEARNER_TABLES:
         gone = tables[name].join(listed, "user_id", "left_semi").count()
@@ -66,7 +68,7 @@ def test_erased_learners_stay_away(spark, tiny):
 
     gone = {str(r.user_id) for r in listed.collect()}
     quarantined = [r.user_id for ds in ACTIVITY_DATASETS for r in pipeline.open_errors(wh, ds).select("user_id").collect()]
-    assert quarantined and not gone & set(quarantined)
+    assert "-4" in quarantined and not gone & set(quarantined)
     again = Warehouse(spark, run_dir(spark, "test-erasure"))
     pipeline.load_months(again, wh.current("landing_records", schemas["landing_records"]))
     for dataset in ("video_log", "project_feedback", "mentor_activity"):
