@@ -23,10 +23,6 @@ from coursetrack.llm.tables import written
 TEXT = ["doc_id", "text_id"]
 SPACE = " \t\n\x0b\f\r"
 
-# One word in so many is a mark.
-MARK_EVERY = 8
-
-
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once."""
     return F.transform(F.array(value), use)[0]
@@ -39,22 +35,19 @@ def _word_ids() -> Column:
 def _marks(words: Column, min_words: int) -> Column:
     """Marks of a text as structs: at (word number from 0) and key, a hash of half a window.
 
-    Where a window could start without a marked word in its first half, its start is a mark.
+    Each window's mark is the word with the least hash of those that half a window follows
+    inside it, so neighbouring windows mostly share one.
     """
     half = (min_words + 1) // 2
     reach = min_words - half + 1
-    last = F.size(words) - half
-
-    def gaps(bounds: Column) -> Column:
-        between = lambda i: F.when(bounds[i + 1] - bounds[i] > reach, F.sequence(bounds[i] + 1, bounds[i + 1] - reach))
-        return F.concat(
-            F.slice(bounds, 2, F.size(bounds) - 2),
-            F.flatten(F.transform(F.sequence(F.lit(0), F.size(bounds) - 2), lambda i: F.coalesce(between(i), F.array().cast("array<int>")))),
-        )
-
-    marked = F.filter(F.sequence(F.lit(0), last), lambda at: F.pmod(words[at], F.lit(MARK_EVERY)) == 0)
-    places = _let(F.concat(F.array(F.lit(-1)), marked, F.array(last + 1)), gaps)
-    key = lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(words, at + 1, half)).alias("key"))
+    ranked = lambda held: F.transform(held, lambda word, at: F.shiftleft(F.shiftright(word, 32), 31) + at)
+    least = lambda held: F.transform(F.sequence(F.lit(0), F.size(words) - min_words), lambda i: F.array_min(F.slice(held, i + 1, reach)))
+    places = F.array_distinct(_let(ranked(words), least))
+
+    def key(rank: Column) -> Column:
+        at = rank.bitwiseAND(F.lit(2**31 - 1)).cast("int")
+        return F.struct(at.alias("at"), F.xxhash64(F.slice(words, at + 1, half)).alias("key"))
+
     return F.when(F.size(words) >= min_words, F.transform(places, key))
 
 
