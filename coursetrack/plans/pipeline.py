@@ -474,7 +474,7 @@ def replay(wh: Warehouse, dataset: str) -> DataFrame:
 
 PROGRESS_SCHEMA = (
     "user_id bigint, video_id bigint, first_view_date timestamp_ntz, last_view_date timestamp_ntz, "
-    "views_per_user int, degree string, learner_block bigint"
+    "views_per_user int, degree string"
 )
 
 
@@ -482,14 +482,13 @@ def merge_progress(wh: Warehouse, month_log: DataFrame, learners_per_block: int
     """Upsert a month of video log into the stored progress table, in place, and return the table.
 
     The table is stored in blocks of learners with neighbouring ids.  Only blocks with a
-    learner of ``month_log`` are read and written again; Spark swaps them at commit.  A table
-    must always be merged with the same ``learners_per_block``.
+    learner of ``month_log`` are read and written again, and become current all at once: a
+    merge that stops half-way leaves the table as it was.  A table must always be merged with
+    the same ``learners_per_block``.
     """
-    path = wh.table_path("video_progress")
-    block = F.coalesce(F.expr(f"user_id div {learners_per_block}"), F.lit(0)).alias("learner_block")
-    touched = [r["learner_block"] for r in month_log.select(block).distinct().collect()]
+    block = F.coalesce(F.expr(f"user_id div {learners_per_block}"), F.lit(0)).alias("block")
+    touched = [r["block"] for r in month_log.select(block).distinct().collect()]
     if touched:
-        current = wh.read(path, PROGRESS_SCHEMA).where(F.col("learner_block").isin(touched))
-        merged = merge_video_progress(current, month_log).select("*", block).hint("rebalance", "learner_block")
-        wh.replace_partitions(merged, path, [], {(b,) for b in touched}, ("learner_block",))
-    return wh.read(path, PROGRESS_SCHEMA).drop("learner_block")
+        current = wh.blocks("video_progress", PROGRESS_SCHEMA).where(F.col("block").isin(touched))
+        wh.replace_blocks("video_progress", merge_video_progress(current, month_log).select("*", block), touched)
+    return wh.blocks("video_progress", PROGRESS_SCHEMA).drop("block")

@@ -8,6 +8,7 @@ Layout under ``root``:
 * ``marts/<name>``    reports, partitioned by ``degree``;
 * ``published/<name>/v=<n>`` whole-table versions for tables that are
   replaced as a unit (the highest committed version is current);
+* ``blocks/<name>``   tables replaced block by block, with the list of current blocks;
 * ``loads``           one ledger row per loaded (dataset, degree, period);
 * ``staging/<load>``  validated records of one load while it is written out,
   removed when the load ends.
@@ -45,6 +46,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, set[str]] = {}  # writes of this object, by table
 
     # -- paths ------------------------------------------------------------
     def table_path(self, name: str) -> str:
@@ -126,9 +128,7 @@ class Warehouse:
         A failing query leaves no committed version behind, so readers keep
         seeing the previous one.
         """
-        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-        version = f"{stamp}{uuid.uuid4().hex[:6]}"
-        path = f"{self.published_path(name)}/v={version}"
+        path = f"{self.published_path(name)}/v={_stamp()}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -158,6 +158,37 @@ class Warehouse:
         """The current version of a report table, in order."""
         return self.current(name, StructType([*schema.fields, StructField("_place", LongType())])).orderBy("_place").drop("_place")
 
+    # -- tables replaced block by block ------------------------------------
+    def _current_blocks(self, name: str) -> DataFrame:
+        """The write that holds each block now: block, write."""
+        writes = self.read(f"{self.root}/blocks/{name}/writes", "block bigint, write string")
+        return writes.groupBy("block").agg(F.max("write").alias("write"))
+
+    def blocks(self, name: str, schema: str) -> DataFrame:
+        """The current rows of a table that is replaced in blocks, with their ``block``."""
+        rows = self.read(f"{self.root}/blocks/{name}/rows", f"{schema}, write string, block bigint")
+        return rows.join(F.broadcast(self._current_blocks(name)), ["write", "block"], "left_semi").select(*[c for c in rows.columns if c != "write"])
+
+    def replace_blocks(self, name: str, rows: DataFrame, blocks: list[int]) -> None:
+        """Replace the given blocks of a table by ``rows``, which names its ``block``.
+
+        The rows are written beside the old ones, and become current with one more file that
+        lists the blocks; a stop before that changes nothing.  Of the replaced rows, those that
+        this warehouse object wrote are then removed.
+        """
+        write = _stamp()
+        replaced = [] if name not in self._written else [
+            (r["write"], r["block"]) for r in self._current_blocks(name).where(F.col("block").isin(blocks)).collect()
+        ]
+        folder = f"{self.root}/blocks/{name}"
+        rows.hint("rebalance", "block").write.partitionBy("block").parquet(f"{folder}/rows/write={write}")
+        self.spark.createDataFrame([(b, write) for b in blocks], "block bigint, write string").coalesce(1).write.mode("append").parquet(f"{folder}/writes")
+        for old, block in replaced:
+            if old in self._written[name]:
+                fs, path = _hadoop_fs(self.spark, f"{folder}/rows/write={old}/block={block}")
+                fs.delete(path, True)
+        self._written.setdefault(name, set()).add(write)
+
     # -- row count checks -------------------------------------------------
     def record_checks(self, counts: dict[str, int]) -> None:
         """Append (table_name, row_count, passed) rows; a table with no rows fails its check."""
@@ -188,6 +219,11 @@ class Warehouse:
         stamped.write.mode("append").parquet(self.ledger_path)
 
 
+def _stamp() -> str:
+    """A name for a new version; later ones sort after earlier ones."""
+    return f"t{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}{uuid.uuid4().hex[:6]}"
+
+
 def _partition_text(v) -> str:
     if isinstance(v, (dt.date, dt.datetime)):
         return v.isoformat()[:10]
