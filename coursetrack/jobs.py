@@ -643,6 +643,14 @@ def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingested_files(wh)
 
 
+def compact_tables(spark: SparkSession, data_dir: str, rows_per_file: int = 1000) -> DataFrame:
+    """Ingest every uploaded file, then rewrite the small files this leaves into few."""
+    wh = _warehouse(spark, "compact-tables")
+    query = ingest.start_ingest(wh, data_dir, f"{wh.root}/checkpoint", glob="landing_records.parquet")
+    query.awaitTermination()
+    return ingest.compact(wh, rows_per_file)
+
+
 def merge_video_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the video log into the progress table one month file at a time, in period order."""
     wh = _warehouse(spark, "merge-video-progress")

@@ -47,6 +47,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._written: dict[str, set[str]] = {}  # writes of this object, by table
+        self._filled: set[str] = set()  # partition folders that this object wrote
 
     # -- paths ------------------------------------------------------------
     def table_path(self, name: str) -> str:
@@ -109,15 +110,24 @@ class Warehouse:
         if present:
             (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy(*partition_cols).parquet(path))
+            self._filled |= {f"{path}/{_partition_folder(partition_cols, values)}" for values in present}
         data_schema = StructType([f for f in df.schema.fields if f.name not in partition_cols])
         for values in scope:
             if tuple(values) in present:
                 continue
-            folder = "/".join(f"{c}={_partition_text(v)}" for c, v in zip(partition_cols, values))
+            folder = _partition_folder(partition_cols, values)
             # Only a partition left from an earlier load can hold stale rows.
             if self.exists(f"{path}/{folder}"):
                 self.spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/{folder}")
 
+    def remove_partition(self, path: str, partition_cols: tuple[str, ...], values: tuple) -> None:
+        """Remove a partition if this object wrote it; others stay for the storage's own clean-up."""
+        folder = f"{path}/{_partition_folder(partition_cols, values)}"
+        if folder in self._filled:
+            fs, p = _hadoop_fs(self.spark, folder)
+            fs.delete(p, True)
+            self._filled.discard(folder)
+
     def append(self, df: DataFrame, path: str, partition_cols=PARTITION_COLS) -> None:
         df.write.mode("append").partitionBy(*partition_cols).parquet(path)
 
@@ -160,18 +170,28 @@ class Warehouse:
 
     # -- tables replaced block by block ------------------------------------
     def _current_blocks(self, name: str) -> DataFrame:
-        """The write that holds each block now: block, write."""
-        writes = self.read(f"{self.root}/blocks/{name}/writes", "block bigint, write string")
-        return writes.groupBy("block").agg(F.max("write").alias("write"))
+        """The write that holds each block now, a row for each: block, write, upto."""
+        writes = self.read(f"{self.root}/blocks/{name}/writes", "block bigint, write string, upto bigint")
+        return writes.groupBy("block").agg(F.max("write").alias("write"), F.max_by("upto", "write").alias("upto"))
+
+    def compacted(self, name: str) -> DataFrame:
+        """The blocks of a table and the last batch that each holds: block, upto."""
+        return F.broadcast(self._current_blocks(name).select("block", "upto"))
 
-    def blocks(self, name: str, schema: str) -> DataFrame:
-        """The current rows of a table that is replaced in blocks, with their ``block``."""
+    def blocks(self, name: str, schema: str, with_file: bool = False) -> DataFrame:
+        """The current rows of a table that is replaced in blocks, with their ``block`` and, if asked, ``stored_file``."""
         rows = self.read(f"{self.root}/blocks/{name}/rows", f"{schema}, write string, block bigint")
+        if with_file:
+            rows = rows.withColumn("stored_file", F.input_file_name())
         return rows.join(F.broadcast(self._current_blocks(name)), ["write", "block"], "left_semi").select(*[c for c in rows.columns if c != "write"])
 
-    def replace_blocks(self, name: str, rows: DataFrame, blocks: list[int]) -> None:
+    def replace_blocks(self, name: str, rows: DataFrame, blocks: list[int], upto: int | None = None,
+                       rows_per_file: int = 0) -> None:
         """Replace the given blocks of a table by ``rows``, which names its ``block``.
 
+        ``upto`` is noted with the blocks.  With ``rows_per_file`` (0: no limit) the caller has
+        spread the rows over tasks, and no file gets more.
+
         The rows are written beside the old ones, and become current with one more file that
         lists the blocks; a stop before that changes nothing.  Of the replaced rows, those that
         this warehouse object wrote are then removed.
@@ -181,8 +201,9 @@ class Warehouse:
             (r["write"], r["block"]) for r in self._current_blocks(name).where(F.col("block").isin(blocks)).collect()
         ]
         folder = f"{self.root}/blocks/{name}"
-        rows.hint("rebalance", "block").write.partitionBy("block").parquet(f"{folder}/rows/write={write}")
-        self.spark.createDataFrame([(b, write) for b in blocks], "block bigint, write string").coalesce(1).write.mode("append").parquet(f"{folder}/writes")
+        spread = rows if rows_per_file else rows.hint("rebalance", "block")
+        spread.write.option("maxRecordsPerFile", rows_per_file).partitionBy("block").parquet(f"{folder}/rows/write={write}")
+        self.spark.createDataFrame([(b, write, upto) for b in blocks], "block bigint, write string, upto bigint").coalesce(1).write.mode("append").parquet(f"{folder}/writes")
         for old, block in replaced:
             if old in self._written[name]:
                 fs, path = _hadoop_fs(self.spark, f"{folder}/rows/write={old}/block={block}")
@@ -224,6 +245,10 @@ def _stamp() -> str:
     return f"t{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}{uuid.uuid4().hex[:6]}"
 
 
+def _partition_folder(partition_cols, values) -> str:
+    return "/".join(f"{c}={_partition_text(v)}" for c, v in zip(partition_cols, values))
+
+
 def _partition_text(v) -> str:
     if isinstance(v, (dt.date, dt.datetime)):
         return v.isoformat()[:10]

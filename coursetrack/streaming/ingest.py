@@ -127,12 +127,26 @@ def ingested_files(wh: Warehouse) -> DataFrame:
     )
 
 
-def _current(wh: Warehouse, path: str, schema: StructType) -> DataFrame:
+def _month(degree="degree", period="period") -> F.Column:
+    return F.xxhash64(degree, period)
+
+
+def _stored(wh: Warehouse, path: str, schema: StructType) -> DataFrame:
+    """Every stored row, also of superseded uploads, with its file: from single uploads and from compacted months."""
+    name = path.rpartition("/")[2]
     stored = StructType([*schema.fields, *struct(("file_key", "string"), ("batch", "bigint")).fields])
+    single = wh.read(path, stored)
+    single = single.withColumn("stored_file", F.input_file_name()).withColumn("block", _month())
+    # Uploads that a compacted month holds count there, also while their own files are still there.
+    single = single.join(wh.compacted(name), "block", "left").where("upto IS NULL OR batch > upto").drop("upto")
+    packed = wh.blocks(name, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stored.fields), with_file=True)
+    return single.unionByName(packed)
+
+
+def _current(wh: Warehouse, path: str, schema: StructType) -> DataFrame:
     uploads = newest_uploads(wh).select("file_path", "batch")
-    rows = wh.read(path, stored)
-    current = rows.join(broadcast_if_small(uploads), ["file_path", "batch"], "left_semi")
-    return current.select(*rows.columns).drop("file_key", "batch")
+    rows = _stored(wh, path, schema)
+    return rows.join(broadcast_if_small(uploads), ["file_path", "batch"], "left_semi").select(*schema.names)
 
 
 def ingested_rows(wh: Warehouse, dataset: str) -> DataFrame:
@@ -143,3 +157,47 @@ def ingested_rows(wh: Warehouse, dataset: str) -> DataFrame:
 
 def ingested_errors(wh: Warehouse, dataset: str) -> DataFrame:
     return _current(wh, wh.errors_path(dataset), error_schema(DATASETS[dataset]))
+
+
+def compact(wh: Warehouse, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Rewrite the small files that single uploads left behind; their number per month before and after.
+
+    A dataset's month in a degree is rewritten if it has more than 1 + 2 * rows / ``rows_per_file``
+    files or a larger one; its rows then lie in files of at most ``rows_per_file`` rows.
+    The new files become current at once, and only then are those they replace removed, so every row can be
+    read exactly once at any moment.  Rows keep their upload, which a later one still replaces.
+    Don't run it while uploads are being ingested.
+    """
+    results = None
+    for dataset in ACTIVITY_DATASETS:
+        spec = DATASETS[dataset]
+        path, schema = wh.table_path(spec.table), activity_schema(spec)
+        before = _stored_files(wh, path, schema).collect()
+        crowded = [r for r in before if r["files"] > 1 + 2 * r["rows"] / rows_per_file or r["largest"] > rows_per_file]
+        if crowded:
+            upto = ingested(wh).agg(F.max("batch")).first()[0]
+            # A fifth of room, as the rows are dealt to the files by hash.
+            files = {r["block"]: max(1, -(-5 * r["rows"] // (4 * rows_per_file))) for r in crowded}
+            uploads = broadcast_if_small(newest_uploads(wh).select("file_path", "batch"))
+            rows = _stored(wh, path, schema).where(F.col("block").isin(list(files))).join(uploads, ["file_path", "batch"], "left_semi")
+            counts = wh.spark.createDataFrame(list(files.items()), "block bigint, files bigint")
+            dealt = rows.drop("stored_file").join(F.broadcast(counts), "block").withColumn("part", F.pmod(F.xxhash64("file_path", "record_no"), "files"))
+            dealt = dealt.repartition(sum(files.values()), "block", "part").drop("files", "part")
+            replaced = wh.read(path, StructType([*schema.fields, *struct(("file_key", "string"), ("batch", "bigint")).fields]))
+            replaced = replaced.where(_month().isin(list(files))).select(*FILE_PARTITIONS).distinct().collect()
+            wh.replace_blocks(spec.table, dealt, list(files), upto, rows_per_file)
+            for r in replaced:
+                wh.remove_partition(path, FILE_PARTITIONS, tuple(r))
+        after = {r["block"]: r for r in (_stored_files(wh, path, schema).collect() if crowded else before)}
+        counted = [(dataset, r["degree"], r["period"], after[r["block"]]["rows"], r["files"], after[r["block"]]["files"]) for r in before if r["rows"]]
+        part = wh.spark.createDataFrame(counted, "dataset string, degree string, period date, rows bigint, files_before bigint, files_after bigint")
+        results = part if results is None else results.union(part)
+    return results
+
+
+def _stored_files(wh: Warehouse, path: str, schema: StructType) -> DataFrame:
+    """Per month: its current rows, its stored files and the rows of the largest one."""
+    uploads = newest_uploads(wh).select("file_path", "batch", F.lit(1).alias("newest"))
+    rows = _stored(wh, path, schema).join(broadcast_if_small(uploads), ["file_path", "batch"], "left")
+    files = rows.groupBy("block", "degree", "period", "stored_file").agg(F.count("newest").alias("rows"), F.count("*").alias("held"))
+    return files.groupBy("block", "degree", "period").agg(F.sum("rows").alias("rows"), F.count("*").alias("files"), F.max("held").alias("largest"))
