@@ -27,7 +27,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tiktoken import Encoding
 
 from coursetrack.catalog import read_table
-from coursetrack.llm.piece_tokens import MOST_WORDS, tokenizer_file
+from coursetrack.llm.piece_tokens import LONGEST_WORD, MOST_WORDS, tokenizer_file
 from coursetrack.llm.tables import numbered, slices, written
 
 CAPACITY = 2048
@@ -61,9 +61,11 @@ class WordTokens(dict):
         return array("I", ids).tobytes()
 
     def __missing__(self, part: str) -> bytes:
-        if len(self) >= MOST_WORDS:
-            self.clear()
-        self[part] = found = self.part(" " + part)
+        found = self.part(" " + part)
+        if len(part) <= LONGEST_WORD:
+            if len(self) >= MOST_WORDS:
+                self.clear()
+            self[part] = found
         return found
 
     def encode(self, text: str) -> bytes:

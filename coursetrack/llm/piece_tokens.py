@@ -32,8 +32,8 @@ from coursetrack.llm.tables import slices
 SPACE = "▁"
 
 # Words (and runs, and pairs of pieces) that a Python worker remembers; beyond it the memory
-# starts afresh.
-MOST_WORDS = 1_000_000
+# starts afresh.  Longer words, such as whole texts without spaces, are encoded anew each time.
+MOST_WORDS, LONGEST_WORD = 1_000_000, 64
 
 codecs.register_error("replace_each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -177,9 +177,11 @@ class PieceEncoder(dict):
             ids = [self.bytes.get(b, self.unknown) for b in run.encode()] if self.bytes else [self.unknown]
         else:
             ids = map(self.ids.__getitem__, self.merge(run) if SPACE * 2 in run else self.backtrack(run))
-        if len(self.runs) >= MOST_WORDS:
-            self.runs.clear()
-        self.runs[run] = found = array("I", ids).tobytes()
+        found = array("I", ids).tobytes()
+        if len(run) <= LONGEST_WORD:
+            if len(self.runs) >= MOST_WORDS:
+                self.runs.clear()
+            self.runs[run] = found
         return found
 
     def __missing__(self, word: str) -> bytes:
@@ -187,9 +189,11 @@ class PieceEncoder(dict):
         part = SPACE + word.replace(" ", SPACE)
         cuts = [i for i, pair in enumerate(zip(part, part[1:]), 1) if pair not in self.neighbours]
         runs = [part[a:b] for a, b in zip([0, *cuts], [*cuts, len(part)])]
-        if len(self) >= MOST_WORDS:
-            self.clear()
-        self[word] = found = b"".join([self.runs.get(run) or self.encode_run(run) for run in runs])
+        found = b"".join([self.runs.get(run) or self.encode_run(run) for run in runs])
+        if len(word) <= LONGEST_WORD:
+            if len(self) >= MOST_WORDS:
+                self.clear()
+            self[word] = found
         return found
 
     def encode(self, text: str) -> bytes:

@@ -97,3 +97,16 @@ def test_encoding_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (None, "a"), (2, "")], "doc_id long, text string")
     found = {r.doc_id: (array("I", r.ids).tolist(), r.decoded) for r in encode_pieces(docs, tokenizer_file("piece_bpe_32k.model")).collect()}
     assert found[1] == found[2] == ([1, 2], "") and found[None][1] == "a"
+
+
+def test_long_words_are_not_remembered(pieces, words):
+    """Texts without spaces would otherwise fill the memory of a worker."""
+    draw = random.Random(2)
+    for own, library in (pieces, words):
+        before = sum(map(len, own))
+        for _ in range(50):
+            text = "".join(chr(draw.randint(0x4E00, 0x9FFF)) for _ in range(2000))
+            ids = library.encode(text, add_special_tokens=False).ids if isinstance(library, Tokenizer) else library.encode(text, add_bos=True, add_eos=True)
+            assert array("I", own.encode(text)).tolist() == ids
+        assert sum(map(len, own)) < before + 1000
+    assert max(map(len, pieces[0].runs)) <= 64
