@@ -19,26 +19,42 @@ from coursetrack.llm.tables import numbered, written
 # Each histogram has 2^12 bins of the 2^63 places along a dimension.
 BIN_BITS, PLACE_BITS = 12, 63
 
-# A group of equal texts stays together unless it exceeds this share of a shard.
-LARGEST_GROUP = 0.01
+# A group of equal texts beyond this share of a shard is placed before the tree is cut.
+LARGE_GROUP = 0.01
 
 
-def _places(points: DataFrame, dimensions: list[str], shards: int) -> DataFrame:
+def _placed_groups(points: DataFrame, total: int, shards: int) -> tuple[list[tuple[int, int]], list[int], list[float]]:
+    """Shards of large groups of equal texts, the groups that exceed a shard, and the bytes left in each shard.
+
+    There are at most ``shards / LARGE_GROUP`` such groups.  The largest go first, each
+    to the shard with most room.
+    """
+    sizes = points.groupBy("text_id").agg(F.sum("size").alias("held"), F.count("*").alias("n"))
+    large = sizes.where((F.col("held") > LARGE_GROUP * total / shards) & (F.col("n") > 1)).orderBy(F.desc("held"), "text_id").collect()
+    room, placed, split = [total / shards] * shards, [], []
+    for group in large:
+        shard = max(range(shards), key=lambda i: room[i])
+        if group["held"] > room[shard]:
+            split.append(group["text_id"])
+        else:
+            room[shard] -= group["held"]
+            placed.append((group["text_id"], shard))
+    return placed, split, room
+
+
+def _places(points: DataFrame, dimensions: list[str], split: DataFrame) -> DataFrame:
     """Each dimension as whole numbers: 31 bits for the value, 32 to part equal values.
 
-    Equal texts get equal numbers.  Only the few groups (at most shards / LARGEST_GROUP)
-    too large for that are spread by doc_id.
+    Equal texts get equal numbers, but for the groups in ``split``, which are spread by doc_id.
     """
-    ends = points.agg(F.sum("size").alias("total"), *[f(d).alias(f"{n}_{d}") for d in dimensions for n, f in (("min", F.min), ("max", F.max))]).first()
-    limit = LARGEST_GROUP * (ends.total or 0) / shards
-    heavy = points.groupBy("text_id").agg(F.sum("size").alias("held"), F.count("*").alias("n")).where((F.col("held") > limit) & (F.col("n") > 1))
-    spread = points.join(F.broadcast(heavy.select("text_id", F.lit(True).alias("heavy"))), "text_id", "left")
-    tie = F.xxhash64("text_id", F.when(F.col("heavy"), F.col("doc_id"))).bitwiseAND(0xFFFFFFFF)
+    ends = points.agg(*[f(d).alias(f"{n}_{d}") for d in dimensions for n, f in (("min", F.min), ("max", F.max))]).first()
+    spread = points.join(F.broadcast(split), "text_id", "left")
+    tie = F.xxhash64("text_id", F.when(F.col("split"), F.col("doc_id"))).bitwiseAND(0xFFFFFFFF)
     for d in dimensions:
         low, high = ends[f"min_{d}"] or 0.0, ends[f"max_{d}"] or 0.0
         value = F.floor((F.col(d) - low) / ((high - low) or 1.0) * (2**31 - 1))
         spread = spread.withColumn(d, F.shiftleft(value, 32) + tie)
-    return written(spread.drop("heavy", "text_id"), "shard-points")
+    return written(spread.drop("split", "text_id"), "shard-points")
 
 
 def kd_shards(docs: DataFrame, dimensions: dict[str, F.Column], shards: int) -> DataFrame:
@@ -46,20 +62,30 @@ def kd_shards(docs: DataFrame, dimensions: dict[str, F.Column], shards: int) ->
 
     ``dimensions`` are numeric expressions over the text.  Returns doc_id, size (UTF-8
     bytes and 1; 1 for a null text), text_crc32 (0 for a null text) and shard (from 0),
-    one row per input row.
+    one row per input row.  Equal texts share a shard wherever they fit into one.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(1).cast("long")
     text_crc32 = F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32")
     values = [F.coalesce(e.cast("double"), F.lit(0.0)).alias(d) for d, e in dimensions.items()]
     points = written(docs.select("doc_id", size.alias("size"), text_crc32, F.xxhash64("text").alias("text_id"), *values), "shard-sizes")
-    # A node is named by its first shard and how many shards it will become.
-    points = _places(points, list(dimensions), shards).withColumn("shard", F.lit(0)).withColumn("shards", F.lit(shards))
+    placed, split, room = _placed_groups(points, points.agg(F.sum("size")).first()[0] or 0, shards)
+    spark = docs.sparkSession
+    whole = points.join(F.broadcast(spark.createDataFrame(placed, "text_id bigint, shard int")), "text_id")
+    points = points.join(F.broadcast(spark.createDataFrame(placed, "text_id bigint, shard int")), "text_id", "left_anti")
+    # A node is named by its first shard and how many shards it will become; it is cut by the bytes that still fit.
+    split = spark.createDataFrame([(g, True) for g in split], "text_id bigint, split boolean")
+    points = _places(points, list(dimensions), split).withColumn("shard", F.lit(0)).withColumn("shards", F.lit(shards))
+    room_before = F.array(*[F.lit(float(sum(room[:i]))) for i in range(shards + 1)])
+    fits = lambda first, count: room_before[F.col("shard") + first + count] - room_before[F.col("shard") + first]
     places = F.array(*dimensions)
     for _ in range(ceil(log2(shards)) if shards > 1 else 0):
         spreads = [F.max(d) - F.min(d) for d in dimensions]
         nodes = points.where("shards > 1").groupBy("shard", "shards").agg(F.sum("size").alias("total"), F.array(*spreads).alias("spreads"))
         widest = "int(array_position(spreads, array_max(spreads)) - 1) AS axis"
-        nodes = written(nodes.selectExpr("shard", widest, "total * (shards div 2) / shards AS target", "0L AS low", "0L AS before"), "shard-nodes", shards)
+        half = F.expr("shards div 2")
+        target = F.col("total") * fits(F.lit(0), half) / F.greatest(fits(F.lit(0), F.col("shards")), F.lit(1.0))
+        nodes = nodes.select("shard", F.expr(widest), target.alias("target"), F.lit(0).cast("long").alias("low"), F.lit(0).cast("long").alias("before"))
+        nodes = written(nodes, "shard-nodes", shards)
         for shift in range(PLACE_BITS - BIN_BITS, 0, -BIN_BITS):
             at = points.join(nodes.drop("after"), "shard").withColumn("bin", F.shiftright(places[F.col("axis")] - F.col("low"), shift))
             inside = F.col("bin").between(0, (1 << BIN_BITS) - 1)
@@ -73,7 +99,6 @@ def kd_shards(docs: DataFrame, dimensions: dict[str, F.Column], shards: int) ->
         # The last bin goes to the side that leaves the cut nearest to the target.
         cut = F.col("low") + F.when(F.col("after") - F.col("target") < F.col("target") - F.col("before"), 1 << shift).otherwise(0)
         upper = F.coalesce(places[F.col("axis")] >= cut, F.lit(False))
-        half = F.expr("shards div 2")
         points = written(
             points.join(nodes, "shard", "left")
             .withColumn("upper", upper)
@@ -82,7 +107,8 @@ def kd_shards(docs: DataFrame, dimensions: dict[str, F.Column], shards: int) ->
             .select(*points.columns),
             "shard-points",
         )
-    return points.select("doc_id", "size", "text_crc32", "shard")
+    columns = ["doc_id", "size", "text_crc32", "shard"]
+    return points.select(*columns).union(whole.select(*columns))
 
 
 def document_shards(spark: SparkSession, base: str) -> DataFrame:
