@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursetrack.catalog import read_table
+from coursetrack.llm.tables import positions
 
 SYSTEM, UNNAMED = "system", "unknown"
 
@@ -22,18 +23,27 @@ def speaker_views(turns: DataFrame) -> DataFrame:
     """One rendered dialogue for each conversation and participant.
 
     ``turns`` has conv_id, turn, role (the speaker's name, or system) and text.  Returns
-    conv_id, part (turn number over 256), speaker, text, n_turns and learnt: spans of the
-    speaker's own words in ``text`` (code points, end exclusive).
+    conv_id, part (from 0), speaker, text, n_turns and learnt: spans of the speaker's own
+    words in ``text`` (code points, end exclusive).
 
-    Turns go by number, then by role and text; those without a number come first, in part
-    0.  Equal rows count once, a null role is the speaker "unknown" and a null text is
+    Turns go by number, null first, then by role and text.  Parts hold 256 turns of the
+    conversation; each later one begins with the system turns before it.  Equal rows count once, a null role is the speaker "unknown" and a null text is
     empty.  System turns keep their role in every view and are no participant; a
-    conversation of system turns alone has no view.  Markers inside a text are broken up.
+    conversation of system turns alone has no view.  Markers inside texts and names are broken up, and line
+    breaks in names become spaces.
     """
     role, words = F.coalesce("role", F.lit(UNNAMED)), F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |"))
-    part = F.coalesce(F.floor(F.col("turn") / TURNS_PER_PART), F.lit(0)).alias("part")
-    rows = turns.select("conv_id", part, "turn", role.alias("role"), words.alias("words")).distinct()
-    dialogues = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "words"))).alias("turns"))
+    name = F.regexp_replace(F.replace(role, F.lit("<|"), F.lit("< |")), r"[\r\n]+", " ")
+    rows = turns.select("conv_id", "turn", name.alias("role"), words.alias("words")).distinct()
+    rows = positions(rows, "conv_id", ["turn", "role", "words"], "place").withColumn("part", F.expr(f"place div {TURNS_PER_PART}"))
+    # A system turn also stands in the parts after its own, once for each wording.
+    parts = rows.groupBy(F.col("conv_id").alias("of")).agg(F.max("part").alias("last"))
+    system = rows.where(F.col("role") == SYSTEM).groupBy("conv_id", "role", "words").agg(*[F.min(c).alias(c) for c in ("turn", "place", "part")])
+    system = system.join(parts, F.col("conv_id").eqNullSafe(F.col("of"))).where("part < last")
+    again = system.withColumn("part", F.explode(F.sequence(F.col("part") + 1, "last"))).select(*rows.columns)
+    rows = rows.union(again)
+    turn = F.struct("place", "role", "words")
+    dialogues = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     speakers = rows.where(F.col("role") != SYSTEM).select(F.col("conv_id").alias("of"), F.col("role").alias("speaker")).distinct()
     views = dialogues.join(speakers, F.col("conv_id").eqNullSafe(F.col("of")))
     heads = """transform(turns, t -> concat('<|im_start|>', CASE

@@ -58,3 +58,22 @@ def numbered(rows: DataFrame, group: str, order: list[str], name: str, rows_per_
     )
     within = F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(*order))
     return keyed.join(shifts, [group, "_bucket"]).withColumn(name, within - 1 + F.col("_shift")).drop("_bucket", "_shift")
+
+
+def positions(rows: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
+    """Number the rows of each group from 0 in the given order (null first), as column ``name``.
+
+    The table is sorted as a whole, so a group that holds most rows lies in many tasks; each
+    task's rows are then shifted by those that its groups have in earlier ones.
+    """
+    by = [group, *order]
+    # Long texts take part in the order, but only their starts choose the task.
+    short = [F.left(c, F.lit(64)) if rows.schema[c].dataType.simpleString() == "string" else F.col(c) for c in by]
+    ordered = rows.repartitionByRange(*short).sortWithinPartitions(*short, *by).withColumn("_at", F.monotonically_increasing_id())
+    ordered = written(ordered, "ordered-rows")
+    task = F.shiftright("_at", 33)
+    starts = ordered.groupBy(F.col(group).alias("_of"), task.alias("_task")).agg(F.min("_at").alias("_first"), F.count("*").alias("_rows"))
+    before = Window.partitionBy("_of").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = starts.withColumn("_shift", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    same = F.col(group).eqNullSafe(F.col("_of")) & (task == F.col("_task"))
+    return ordered.join(starts, same).withColumn(name, F.col("_at") - F.col("_first") + F.col("_shift")).select(*rows.columns, name)
