@@ -125,18 +125,21 @@ def _without_runs(runs: Column) -> Column:
 def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``docs`` without the later copies of repeated passages.
 
-    Keeps the columns and rows of ``docs``, with ``text`` shortened, and adds
+    Keeps the columns and rows of ``docs``, with ``text`` shortened, and adds (or replaces)
     ``removed_lines`` (long), the number of lines that went as a whole.  Null texts stay
     null; a text that was one copy as a whole becomes empty.
     """
     runs = repeated_runs(docs.select("doc_id", "text"), min_words)
-    cut = runs.groupBy(*TEXT).agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("_runs"))
-    cut = cut.withColumnsRenamed({"doc_id": "_doc_id", "text_id": "_text_id"})
-    joined = docs.join(cut.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text", F.lit(1)) == F.col("_text_id")), "left")
-    joined = joined.withColumn("_kept", F.when(F.col("_runs").isNotNull(), _without_runs(F.col("_runs"))))
+    cut = runs.groupBy(*TEXT).agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("runs")).select(F.struct("*").alias("cut"))
+    # The columns of ``docs`` travel in one struct, so that none can clash with those used here.
+    held = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
+    same = F.col("doc_id").eqNullSafe(F.col("cut.doc_id")) & (F.xxhash64("text", F.lit(1)) == F.col("cut.text_id"))
+    joined = held.join(cut.hint("merge"), same, "left").select("row", "text", F.col("cut.runs").alias("runs"))
+    joined = joined.withColumn("kept", F.when(F.col("runs").isNotNull(), _without_runs(F.col("runs"))))
     lines = lambda text: F.when(F.col(text) == "", 0).otherwise(F.regexp_count(text, F.lit("\n")) + 1)
-    columns = [F.coalesce("_kept", "text").alias("text") if c == "text" else F.col(c) for c in docs.columns]
-    return joined.select(*columns, F.coalesce(lines("text") - F.when(F.col("_kept").isNotNull(), lines("_kept")), F.lit(0)).cast("long").alias("removed_lines"))
+    removed = F.coalesce(lines("text") - F.when(F.col("kept").isNotNull(), lines("kept")), F.lit(0)).cast("long").alias("removed_lines")
+    columns = [F.coalesce("kept", "text").alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "removed_lines"]
+    return joined.select(*columns, removed)
 
 
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
