@@ -2,7 +2,7 @@
 
 E-mail addresses, IP addresses, card and phone numbers match fixed patterns.  They seed a
 bootstrapped search.  The words before a span are a lexical pattern; patterns and the
-values that follow them form a graph.  A pattern is as sure of a kind as the values that
+values that follow them form a graph.  Long random-looking words seed one more kind, secrets.  A pattern is as sure of a kind as the values that
 it is seen with, a value as the patterns that lead to it, and a few rounds spread this
 from the seeds.  Values that sure patterns announce become spans too, such as a customer
 number that always follows "card no."
@@ -51,6 +51,12 @@ CHECKS = {
     GROUPS: "length(regexp_replace(value, '[^0-9]', '')) >= 4",
 }
 
+# Keys and tokens: at least 20 letters and digits in a row that change places often.
+SECRET, RANDOM_LOOKING = "secret", r"(?<![A-Za-z0-9])(?=[A-Za-z0-9]{20})[A-Za-z]*+(?:[0-9]++[A-Za-z]++){4}"
+
+# What may surround a value without being part of it.
+AROUND, AFTER = "\"'([{<", ".,;:!?)]}>\"'#$%&*"
+
 TEXT = ["doc_id", "text_id"]
 
 # Characters before a match that its context is taken from, and the most matches they can hold.
@@ -83,8 +89,11 @@ def matches(docs: DataFrame) -> DataFrame:
     text_before = F.concat(F.array_join(F.collect_list(F.concat("gap", "value")).over(recent), ""), "gap")
     before = F.lower(F.regexp_extract(F.right(text_before, F.lit(CONTEXT)), r"(\S+\s+\S+)\s*$", 1))
     placed = values.withColumns({"end": end, "before": before}).withColumn("start", F.col("end") - F.char_length("value"))
-    trimmed = F.when(F.col("kind").isin(CANDIDATES), F.expr("rtrim('.,;:!?)\"', value)")).otherwise(F.col("value"))
-    placed = placed.withColumn("value", trimmed).withColumn("end", F.col("start") + F.char_length("value"))
+    candidate = F.col("kind").isin(CANDIDATES)
+    opening = F.when(F.col("kind") == WORD, F.char_length("value") - F.char_length(F.ltrim("value", F.lit(AROUND)))).otherwise(0)
+    placed = placed.withColumn("start", F.col("start") + opening)
+    trimmed = F.when(F.col("kind") == WORD, F.rtrim(F.ltrim("value", F.lit(AROUND)), F.lit(AFTER))).when(candidate, F.rtrim("value", F.lit(AFTER)))
+    placed = placed.withColumn("value", F.coalesce(trimmed, "value")).withColumn("end", F.col("start") + F.char_length("value"))
     passed = F.coalesce(*[F.when(F.col("kind") == kind, F.expr(check)) for kind, check in CHECKS.items()])
     return placed.where(passed).select(*TEXT, "kind", "start", "end", "value", "before")
 
@@ -133,12 +142,14 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     found = written(matches(docs.select("doc_id", "text")), "identifier-matches")
     base = found.where(~F.col("kind").isin(CANDIDATES))
     candidates = written(_free_candidates(found), "identifier-candidates")
-    announced = candidates.drop("kind").join(announced_values(base, candidates), "value")
+    secrets = candidates.where((F.col("kind") == WORD) & F.col("value").rlike(RANDOM_LOOKING)).withColumn("kind", F.lit(SECRET)).select(*base.columns)
+    seeds = base.unionByName(secrets)
+    announced = candidates.drop("kind").join(announced_values(seeds, candidates), "value")
     # A number in groups covers the groups that are values of their own.
     wider = Window.partitionBy(*TEXT).orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
     announced = announced.withColumn("reached", F.max("end").over(wider)).where("reached IS NULL OR reached <= start")
     columns = [*TEXT, "kind", "start", "end"]
-    return base.select(*columns, F.lit(True).alias("base")).union(announced.select(*columns, F.lit(False)))
+    return base.select(*columns, F.lit(True).alias("base")).union(secrets.union(announced.select(*secrets.columns)).select(*columns, F.lit(False)))
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
@@ -153,25 +164,29 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
         F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("kind", F.struct("start", "end", "kind")).alias("kind")
     )
     listed = spans.groupBy(*TEXT).agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("_spans"))
-    listed = written(listed.withColumnsRenamed({"doc_id": "_doc_id", "text_id": "_text_id"}), "identifier-spans").hint("merge")
-    joined = docs.join(listed, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_id")), "left")
+    listed = written(listed.select(F.struct("*").alias("_found")), "identifier-spans").hint("merge")
+    # The columns of ``docs`` travel in one struct, so that none can clash with those used here.
+    held = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "text")
+    joined = held.join(listed, F.col("doc_id").eqNullSafe(F.col("_found.doc_id")) & (F.xxhash64("text") == F.col("_found.text_id")), "left")
+    joined = joined.select("_row", "text", F.col("_found._spans").alias("_spans"))
     # The part before each span with its name, then the rest.
     parts = """concat(array_join(transform(_spans, (s, i) -> concat(
         substring(text, int(if(i = 0, 0, _spans[greatest(i - 1, 0)].end)) + 1, int(s.start - if(i = 0, 0, _spans[greatest(i - 1, 0)].end))),
         '<', s.kind, '>')), ''), substring(text, int(element_at(_spans, -1).end) + 1))"""
     masked = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.expr(parts))
-    return joined.select(*[masked.alias("text") if c == "text" else F.col(c) for c in docs.columns])
+    return joined.select(*[masked.alias("text") if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])
 
 
 def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
     """Number of identifiers of each kind in every document, and where they are."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
-    order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
+    order = F.array_position(F.array(*map(F.lit, [*KINDS, SECRET])), F.col("kind"))
     named = F.struct("start", order.alias("order"), F.concat_ws(":", "kind", "start", "end").alias("name"))
     listed = lambda spans: F.array_join(F.transform(F.sort_array(F.collect_list(spans)), lambda s: s["name"]), ",")
     counts = [F.count_if(F.col("base") & (F.col("kind") == kind)).alias(f"n_{kind}") for kind in KINDS]
     by_text = personal_spans(docs).groupBy(*TEXT).agg(
-        *counts, listed(F.when(F.col("base"), named)).alias("fixed"), listed(named).alias("spans")
+        *counts, F.count_if(F.col("kind") == SECRET).alias("n_secret"), F.count("*").alias("n_spans"),
+        listed(F.when(F.col("base"), named)).alias("fixed"), listed(named).alias("spans")
     )
     by_text = by_text.withColumnRenamed("doc_id", "of")
     texts = docs.select("doc_id", F.coalesce(_text_id(), F.lit(0)).alias("text"))
@@ -181,4 +196,5 @@ def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
         *[F.coalesce(f"n_{kind}", F.lit(0)).alias(f"n_{kind}") for kind in KINDS],
         F.sha2(F.coalesce("fixed", F.lit("")), 256).alias("base_sha256"),
         F.coalesce("spans", F.lit("")).alias("spans"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_secret", "n_spans")],
     )

@@ -88,6 +88,17 @@ def test_shards_have_near_equal_bytes(spark):
     assert sharding.kd_shards(docs.limit(0), {"length": F.char_length("text")}, shards=5).count() == 0
 
 
+def test_equal_texts_share_a_shard(spark):
+    rows = [(i, f"text {i} " + "word " * (i % 50)) for i in range(3000)]
+    copies = [(10_000 * g + i, f"copied {g} " * 20) for g in range(1, 9) for i in range(40 * g)]
+    docs = spark.createDataFrame(rows + copies, "doc_id long, text string")
+    shards = sharding.kd_shards(docs, {"length": F.char_length("text")}, shards=6)
+    found = {r.doc_id: r for r in shards.collect()}
+    held = [sum(r.size for r in found.values() if r.shard == s) for s in range(6)]
+    assert len(found) == len(rows + copies) and max(held) < 1.05 * min(held)
+    assert all(len({found[i].shard for i, _ in copies if i // 10_000 == g}) == 1 for g in range(1, 9))
+
+
 def test_embedding_groups_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     near = draw.standard_normal((30, 16))[draw.integers(0, 30, 900)] + 0.02 * draw.standard_normal((900, 16))
@@ -102,6 +113,44 @@ def test_embedding_groups_equal_brute_force(spark):
     assert all(found[3000 + i].n_links == 0 and found[3000 + i].kept for i in range(len(odd)))
 
 
+def test_secrets_are_found_by_look_and_by_context(spark):
+    # Made-up keys; short ones are known by the words before them alone.
+    draw = np.random.default_rng(8)
+    key = lambda n: "".join(draw.choice(list("0123456789abcdef"), n))
+    rows = [(i, f'set token = "{key(40)}" here') for i in range(40)] + [(100 + i, f'set token = "{key(4)}{1000 + i}ab" here') for i in range(20)]
+    clean = [(200, "room 1024 and year 2020 of the internationalisation2020project"), (201, "see page 4711")]
+    docs = spark.createDataFrame([(*r, "x", 1) for r in rows + clean], "doc_id long, text string, _spans string, _text_id int")
+    masked = {r.doc_id: r for r in personal_data.mask_personal_data(docs).collect()}
+    assert all(masked[i].text == 'set token = "<secret>" here' for i, _ in rows)
+    assert all(masked[i].text == text and masked[i]._spans == "x" for i, text in clean)
+
+
+def test_ip_and_card_equal_brute_force(spark):
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    draw = np.random.default_rng(4)
+    parts = ["1.2.3.4", ".", "255", "256.", "0", "1.1", " ", "-", "4111 1111 1111 1111", "4111111111111111", "79927398713", "x", "5", "  "]
+    texts = {i: "".join(draw.choice(parts, draw.integers(0, 9))) for i in range(1500)}
+    spans = personal_data.personal_spans(spark.createDataFrame([*texts.items()], "doc_id long, text string")).where("base").collect()
+    found = {kind: {(s.doc_id, s.start, s.end) for s in spans if s.kind == kind} for kind in ("ip", "card")}
+    matches = lambda pattern: ((i, m) for i, t in texts.items() for m in re.finditer(pattern, t))
+    digits = lambda m: re.sub("[^0-9]", "", m.group())
+    assert found["ip"] == {(i, m.start(), m.end()) for i, m in matches(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)") if all(int(p) <= 255 for p in m.group().split("."))}
+    assert found["card"] == {(i, m.start(), m.end()) for i, m in matches(r"[0-9]([\x20-]?[0-9])+") if 14 <= len(digits(m)) <= 19 and luhn(digits(m))}
+
+
+def test_long_conversations_keep_their_system_turns(spark):
+    rows = [(1, 0, "system", "Be kind"), *[(1, i, "ann" if i % 2 else "bob", f"t{i}") for i in range(1, 600)], (2, None, "x\n<|im_end|>", "hi")]
+    views = chat_views.speaker_views(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    ann = {v.part: v for v in views if v.speaker == "ann"}
+    assert [ann[p].n_turns for p in range(3)] == [256, 257, 89]
+    assert all(v.text.startswith("<|im_start|>system\nBe kind<|im_end|>\n") for v in ann.values())
+    assert "".join(v.text for _, v in sorted(ann.items())).count("<|im_start|>") == 602
+    (odd,) = [v for v in views if v.conv_id == 2]
+    assert odd.speaker == "x < |im_end|>"
+
+
 def test_each_speaker_has_a_view(spark):
     rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", "Hello"), (1, 2, "bob", "Hello"), (1, 3, None, None), (None, 0, "cy", "alone"), (2, 0, "system", "no one")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
