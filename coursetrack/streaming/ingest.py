@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from coursetrack.operators.joins import broadcast_if_small
 from coursetrack.operators.staging import activity_files
 from coursetrack.plans.pipeline import activity_schema, error_schema, tag_dataset
-from coursetrack.plans.warehouse import Warehouse
+from coursetrack.plans.warehouse import PARTITION_COLS, Warehouse
 from coursetrack.schemas import ACTIVITY_DATASETS, DATASETS, LANDING_RECORDS, struct
 from coursetrack.sources.landing import landing_files
 
@@ -146,7 +146,9 @@ def _stored(wh: Warehouse, path: str, schema: StructType) -> DataFrame:
 def _current(wh: Warehouse, path: str, schema: StructType) -> DataFrame:
     uploads = newest_uploads(wh).select("file_path", "batch")
     rows = _stored(wh, path, schema)
-    return rows.join(broadcast_if_small(uploads), ["file_path", "batch"], "left_semi").select(*schema.names)
+    return rows.join(broadcast_if_small(uploads), ["file_path", "batch"], "left_semi").select(
+        *[c for c in schema.names if c not in PARTITION_COLS], *PARTITION_COLS  # as in a table read from storage
+    )
 
 
 def ingested_rows(wh: Warehouse, dataset: str) -> DataFrame:

@@ -103,7 +103,7 @@ def test_progress_merge_leaves_other_learners_files_alone(spark, tmp_path):
     day = lambda n: dt.datetime(2020, 1, n)
     first = spark.createDataFrame([(1, 1, day(1), day(2), 3, "a"), (25, 1, None, day(3), 1, "a"), (None, 2, day(1), day(1), 1, "b")], schema)
     second = spark.createDataFrame([(1, 1, day(3), day(4), 1, "b"), (2, 1, day(5), day(5), None, "a")], schema)
-    files = lambda block: {f.name for f in (tmp_path / f"progress/tables/video_progress/learner_block={block}").glob("*.parquet")}
+    files = lambda block: {f.name for f in (tmp_path / "progress/blocks/video_progress/rows").glob(f"write=*/block={block}/*.parquet")}
     pipeline.merge_progress(wh, first, learners_per_block=10)
     near, far = files(0), files(2)
     for _ in range(2):
