@@ -1,13 +1,15 @@
 """Removal of repeated passages: runs of words that an earlier text already holds.
 
 A passage counts from ``min_words`` words on, wherever in a line it starts or ends; white
-space does not matter.  It is found by its shortest parts: windows of ``min_words`` words
-that an earlier place holds, joined where they overlap or touch.
-
-Few windows are ever compared.  Certain places of a text are marks, chosen by the words
-that follow alone, so that each window holds a mark and the half window of words after it.
-Equal windows have equal marks, so only windows around marks that occur again are built.
-The first copy stays, later ones go.
+space does not matter.  All texts count as one long sequence, ordered by doc_id, in which
+every word has a place.  Places whose next ``min_words`` words are equal form an interval of
+the suffixes in order; all but its first place start a repeated window, and windows that
+overlap or touch make up a maximal passage.  The first copy stays, later ones go.
+
+Few places are ever compared.  Windows next to each other share a mark, the word with the
+least hash in their first half, and the half window from there on; where that occurs only
+once, so do the windows.  Of the rest, all windows of one mark are compared at once, and one
+by one only where no earlier place holds them all.
 """
 
 from __future__ import annotations
@@ -18,13 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursetrack.catalog import read_table
-from coursetrack.llm.tables import written
+from coursetrack.llm.tables import positions, written
 
 TEXT = ["doc_id", "text_id"]
 SPACE = " \t\n\x0b\f\r"
 
-# One word in so many is a mark.
-MARK_EVERY = 8
+# Low bits that hold a word's number beside its hash.
+NUMBER = 2**31 - 1
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -36,35 +38,51 @@ def _word_ids() -> Column:
     return F.transform(F.regexp_extract_all("text", F.lit(r"\S++"), F.lit(0)), lambda word: F.xxhash64(word))
 
 
-def _marks(words: Column, min_words: int) -> Column:
-    """Marks of a text as structs: at (word number from 0) and key, a hash of half a window.
+def _least_ahead(values: Column, reach: int, span: int = 1) -> Column:
+    """The least of each value and the ``reach`` - 1 after it, by spans that double."""
+    if span >= reach:
+        return values
+    step = min(span, reach - span)
+    wider = F.zip_with(values, F.slice(values, step + 1, F.size(values)), lambda a, b: F.least(a, b))
+    return _let(wider, lambda least: _least_ahead(least, reach, span + step))
 
-    Where a window could start without a marked word in its first half, its start is a mark.
-    """
+
+def _two_hashes(words: Column) -> list[Column]:
+    return [F.xxhash64(words).alias("a"), F.xxhash64(words, F.lit(2)).alias("b")]
+
+
+def _marks(words: Column, min_words: int) -> Column:
+    """Marks of a text as structs: the first and last window that share the mark, a hash of
+    the half window from the mark on, and two hashes of all words of these windows."""
     half = (min_words + 1) // 2
-    reach = min_words - half + 1
-    last = F.size(words) - half
+    last = F.size(words) - min_words
+
+    def mark(least: Column, opens: Column, i: Column) -> Column:
+        first = opens[i]
+        end = F.coalesce(F.get(opens, i + 1) - 1, last)
+        at = least[first].bitwiseAND(F.lit(NUMBER)).cast("int")
+        key = F.xxhash64(F.slice(words, at + 1, half)).alias("key")
+        return _let(F.slice(words, first + 1, end - first + min_words), lambda held: F.struct(
+            first.alias("first"), end.alias("last"), key, *_two_hashes(held)))
 
-    def gaps(bounds: Column) -> Column:
-        between = lambda i: F.when(bounds[i + 1] - bounds[i] > reach, F.sequence(bounds[i] + 1, bounds[i + 1] - reach))
-        return F.concat(
-            F.slice(bounds, 2, F.size(bounds) - 2),
-            F.flatten(F.transform(F.sequence(F.lit(0), F.size(bounds) - 2), lambda i: F.coalesce(between(i), F.array().cast("array<int>")))),
-        )
+    def marks(least: Column) -> Column:
+        opens = F.filter(F.sequence(F.lit(0), last), lambda i: ~least[i].eqNullSafe(F.get(least, i - 1)))
+        return _let(opens, lambda o: F.transform(F.sequence(F.lit(0), F.size(o) - 1), lambda i: mark(least, o, i)))
 
-    marked = F.filter(F.sequence(F.lit(0), last), lambda at: F.pmod(words[at], F.lit(MARK_EVERY)) == 0)
-    places = _let(F.concat(F.array(F.lit(-1)), marked, F.array(last + 1)), gaps)
-    key = lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(words, at + 1, half)).alias("key"))
-    return F.when(F.size(words) >= min_words, F.transform(places, key))
+    hashes = F.transform(words, lambda word, i: word.bitwiseAND(F.lit(~NUMBER)).bitwiseOR(i.cast("long")))
+    return F.when(last >= 0, _let(hashes, lambda h: _let(_least_ahead(h, min_words - half + 1), marks)))
 
 
 def _windows(words: Column, min_words: int) -> Column:
-    """Windows around the marks ``marks`` of a text: at and two hashes of their words."""
-    reach = min_words // 2 + 1
-    around = lambda at: F.sequence(F.greatest(at - reach + 1, F.lit(0)), F.least(at, F.size(words) - min_words))
-    named = lambda at: _let(F.slice(words, at + 1, min_words), lambda held: F.struct(
-        at.alias("at"), F.xxhash64(held).alias("a"), F.xxhash64(held, F.lit(2)).alias("b")))
-    return F.transform(F.array_distinct(F.flatten(F.transform("marks", around))), named)
+    """The windows of the ``parts`` of a text: at and two hashes of their words."""
+    starts = F.flatten(F.transform("parts", lambda part: F.sequence(part["first"], part["last"])))
+    return F.transform(starts, lambda at: _let(F.slice(words, at + 1, min_words), lambda held: F.struct(at.alias("at"), *_two_hashes(held))))
+
+
+def _with_first(places: DataFrame, name: str) -> DataFrame:
+    """``places`` whose hashes a and b occur at several places, with the first of these."""
+    firsts = places.groupBy("a", "b").agg(F.min("place").alias("first_place"), F.max("place").alias("last_place"))
+    return written(places.join(firsts.where("first_place < last_place").drop("last_place"), ["a", "b"], name), "first-places")
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -75,30 +93,36 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     place stays.  Equal rows count as one text; a later copy of a whole text is one run.
     """
     texts = docs.select("doc_id", F.xxhash64("text", F.lit(1)).alias("text_id"), "text")
-    marks = texts.select(*TEXT, F.inline(_let(_word_ids(), lambda words: _marks(words, min_words))))
-    marks = written(marks, "passage-marks")
-    owners = written(marks.select(*TEXT).distinct(), "marked-texts")
-    first = owners.groupBy("text_id").agg(F.min(F.struct("doc_id")).alias("of")).select("text_id", F.col("of.doc_id").alias("of"))
+    marked = texts.select(*TEXT, _let(_word_ids(), lambda words: F.struct(F.size(words).alias("words"), _marks(words, min_words).alias("marks"))).alias("held"))
+    marked = written(marked.select(*TEXT, "held.*"), "passage-marks").where("marks IS NOT NULL")
+
+    # Only the first copy of a whole text takes part; its place is that of its first word.
+    first = marked.groupBy("text_id").agg(F.min(F.struct("doc_id")).alias("of")).select("text_id", F.col("of.doc_id").alias("of"), F.lit(0).alias("all"))
+    longest = marked.agg(F.max("words")).first()[0] or 1
+    first = positions(first, "all", ["of", "text_id"], "number").select(F.col("text_id").alias("first_id"), "of", (F.col("number") * longest).alias("start"))
     first = written(first, "first-copies")
-    copies = owners.join(first, "text_id").where("NOT doc_id <=> of")
-
-    # Copies of a whole text repeat no mark of it: they are runs already.
-    ends = [f(c).alias(f"{n}_{c}") for c in ("text_id", "at") for n, f in (("min", F.min), ("max", F.max))]
-    again = marks.groupBy("key").agg(*ends).where("min_text_id <> max_text_id OR min_at <> max_at").select("key")
-    again = marks.join(again, "key", "left_semi").groupBy("text_id").agg(F.collect_set("at").alias("marks"))
-    firsts = written(again.join(first, "text_id"), "repeated-marks")
-    same = F.col("doc_id").eqNullSafe(F.col("of")) & (texts["text_id"] == F.col("first_id"))
-    held = texts.join(firsts.withColumnRenamed("text_id", "first_id").hint("merge"), same)
-    windows = written(held.select(*TEXT, F.inline(_let(_word_ids(), lambda words: _windows(words, min_words)))), "passage-windows")
-    place = F.struct(*TEXT, "at")
-    first = windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    later = windows.join(first.drop("last"), ["a", "b"]).where(
-        f"NOT (doc_id <=> first.doc_id AND text_id = first.text_id) OR at >= first.at + {min_words}"
-    )
-    order = Window.partitionBy(*TEXT).orderBy("at")
-    opens = F.coalesce((F.col("at") > F.lag("at").over(order) + min_words).cast("int"), F.lit(1))
-    runs = later.select(*TEXT, "at", opens.alias("opens")).withColumn("run", F.sum("opens").over(order))
-    runs = runs.groupBy(*TEXT, "run").agg(F.min("at").alias("first"), (F.max("at") + min_words).alias("end")).drop("run")
+    copies = marked.select(*TEXT).distinct().join(first, F.col("text_id") == F.col("first_id")).where("NOT doc_id <=> of")
+    same = (F.col("text_id") == F.col("first_id")) & F.col("doc_id").eqNullSafe(F.col("of"))
+
+    marks = marked.join(first, same).select("start", F.inline("marks")).withColumn("place", F.col("start") + F.col("first"))
+    again = marks.groupBy("key").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low < high")
+    marks = written(marks.join(again, "key", "left_semi").drop("key"), "repeated-marks")
+    later = F.expr(f"first_place < start OR place >= first_place + {min_words}")
+    marks = _with_first(marks, "left").withColumn("later", F.coalesce(later, F.lit(False)))
+    whole = marks.where("later").select("start", "place", (F.col("start") + F.col("last") + min_words).alias("end"))
+
+    parts = marks.where("NOT later").groupBy("start").agg(F.collect_set(F.struct("first", "last")).alias("parts"))
+    parts = written(parts.join(first, "start"), "parts-to-compare")
+    windows = texts.join(parts.hint("merge"), same).select("start", F.inline(_let(_word_ids(), lambda words: _windows(words, min_words))))
+    windows = written(windows.select("start", (F.col("start") + F.col("at")).alias("place"), "a", "b"), "passage-windows")
+    single = _with_first(windows, "inner").where(later).select("start", "place", (F.col("place") + min_words).alias("end"))
+
+    before = Window.partitionBy("start").orderBy("place", "end").rowsBetween(Window.unboundedPreceding, -1)
+    runs = whole.union(single).withColumn("opens", F.coalesce((F.col("place") > F.max("end").over(before)).cast("int"), F.lit(1)))
+    runs = runs.withColumn("run", F.sum("opens").over(Window.partitionBy("start").orderBy("place", "end").rowsBetween(Window.unboundedPreceding, 0)))
+    runs = runs.groupBy("start", "run").agg(F.min("place").alias("place"), F.max("end").alias("end")).join(first, "start")
+    number = lambda c: (F.col(c) - F.col("start")).cast("int")
+    runs = runs.select(F.col("of").alias("doc_id"), F.col("first_id").alias("text_id"), number("place").alias("first"), number("end").alias("end"))
     return runs.union(copies.select(*TEXT, F.lit(0), F.lit(2**30)))
 
 
