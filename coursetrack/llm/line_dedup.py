@@ -47,42 +47,39 @@ def _least_ahead(values: Column, reach: int, span: int = 1) -> Column:
     return _let(wider, lambda least: _least_ahead(least, reach, span + step))
 
 
-def _two_hashes(words: Column) -> list[Column]:
-    return [F.xxhash64(words).alias("a"), F.xxhash64(words, F.lit(2)).alias("b")]
-
-
 def _marks(words: Column, min_words: int) -> Column:
     """Marks of a text as structs: the first and last window that share the mark, a hash of
-    the half window from the mark on, and two hashes of all words of these windows."""
+    the half window from the mark on, and one of all words of these windows."""
     half = (min_words + 1) // 2
+    reach = min_words - half + 1
     last = F.size(words) - min_words
-
-    def mark(least: Column, opens: Column, i: Column) -> Column:
-        first = opens[i]
-        end = F.coalesce(F.get(opens, i + 1) - 1, last)
-        at = least[first].bitwiseAND(F.lit(NUMBER)).cast("int")
-        key = F.xxhash64(F.slice(words, at + 1, half)).alias("key")
-        return _let(F.slice(words, first + 1, end - first + min_words), lambda held: F.struct(
-            first.alias("first"), end.alias("last"), key, *_two_hashes(held)))
+    at = lambda value: value.bitwiseAND(F.lit(NUMBER)).cast("int")
 
     def marks(least: Column) -> Column:
-        opens = F.filter(F.sequence(F.lit(0), last), lambda i: ~least[i].eqNullSafe(F.get(least, i - 1)))
-        return _let(opens, lambda o: F.transform(F.sequence(F.lit(0), F.size(o) - 1), lambda i: mark(least, o, i)))
+        # A mark takes over where it comes into reach, or where the lesser one before it is passed.
+        first = lambda value, i: F.when(i == 0, 0).when(value < F.get(least, i - 1), at(value) - (reach - 1)).otherwise(at(F.get(least, i - 1)) + 1)
+        return _let(F.transform(least, first), lambda opens: F.transform(least, lambda value, i: mark(at(value), opens[i], F.get(opens, i + 1) - 1)))
+
+    def mark(place: Column, first: Column, end: Column) -> Column:
+        end = F.coalesce(end, last)
+        whole = F.slice(words, first + 1, end - first + min_words)
+        return F.struct(first.alias("first"), end.alias("last"), F.xxhash64(F.slice(words, place + 1, half)).alias("key"), F.xxhash64(whole).alias("hash"))
 
     hashes = F.transform(words, lambda word, i: word.bitwiseAND(F.lit(~NUMBER)).bitwiseOR(i.cast("long")))
-    return F.when(last >= 0, _let(hashes, lambda h: _let(_least_ahead(h, min_words - half + 1), marks)))
+    least = _let(hashes, lambda h: F.array_distinct(F.slice(_least_ahead(h, reach), 1, last + 1)))
+    return F.when(last >= 0, _let(least, marks))
 
 
 def _windows(words: Column, min_words: int) -> Column:
-    """The windows of the ``parts`` of a text: at and two hashes of their words."""
-    starts = F.flatten(F.transform("parts", lambda part: F.sequence(part["first"], part["last"])))
-    return F.transform(starts, lambda at: _let(F.slice(words, at + 1, min_words), lambda held: F.struct(at.alias("at"), *_two_hashes(held))))
+    """The windows of the ``parts`` of a text: at, the key of their mark and a hash of their words."""
+    window = lambda key: lambda at: F.struct(at.alias("at"), key.alias("key"), F.xxhash64(F.slice(words, at + 1, min_words)).alias("hash"))
+    return F.flatten(F.transform("parts", lambda part: F.transform(F.sequence(part["first"], part["last"]), window(part["key"]))))
 
 
-def _with_first(places: DataFrame, name: str) -> DataFrame:
-    """``places`` whose hashes a and b occur at several places, with the first of these."""
-    firsts = places.groupBy("a", "b").agg(F.min("place").alias("first_place"), F.max("place").alias("last_place"))
-    return written(places.join(firsts.where("first_place < last_place").drop("last_place"), ["a", "b"], name), "first-places")
+def _with_first(places: DataFrame, how: str) -> DataFrame:
+    """``places`` whose words occur at several places, with the first of these."""
+    firsts = places.groupBy("key", "hash").agg(F.min("place").alias("first_place"), F.max("place").alias("last_place"))
+    return written(places.join(firsts.where("first_place < last_place").drop("last_place"), ["key", "hash"], how), "first-places")
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -106,15 +103,15 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     marks = marked.join(first, same).select("start", F.inline("marks")).withColumn("place", F.col("start") + F.col("first"))
     again = marks.groupBy("key").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low < high")
-    marks = written(marks.join(again, "key", "left_semi").drop("key"), "repeated-marks")
+    marks = written(marks.join(again, "key", "left_semi"), "repeated-marks")
     later = F.expr(f"first_place < start OR place >= first_place + {min_words}")
     marks = _with_first(marks, "left").withColumn("later", F.coalesce(later, F.lit(False)))
     whole = marks.where("later").select("start", "place", (F.col("start") + F.col("last") + min_words).alias("end"))
 
-    parts = marks.where("NOT later").groupBy("start").agg(F.collect_set(F.struct("first", "last")).alias("parts"))
+    parts = marks.where("NOT later").groupBy("start").agg(F.collect_set(F.struct("first", "last", "key")).alias("parts"))
     parts = written(parts.join(first, "start"), "parts-to-compare")
     windows = texts.join(parts.hint("merge"), same).select("start", F.inline(_let(_word_ids(), lambda words: _windows(words, min_words))))
-    windows = written(windows.select("start", (F.col("start") + F.col("at")).alias("place"), "a", "b"), "passage-windows")
+    windows = written(windows.select("start", (F.col("start") + F.col("at")).alias("place"), "key", "hash"), "passage-windows")
     single = _with_first(windows, "inner").where(later).select("start", "place", (F.col("place") + min_words).alias("end"))
 
     before = Window.partitionBy("start").orderBy("place", "end").rowsBetween(Window.unboundedPreceding, -1)
