@@ -38,13 +38,16 @@ def _word_ids() -> Column:
     return F.transform(F.regexp_extract_all("text", F.lit(r"\S++"), F.lit(0)), lambda word: F.xxhash64(word))
 
 
-def _least_ahead(values: Column, reach: int, span: int = 1) -> Column:
-    """The least of each value and the ``reach`` - 1 after it, by spans that double."""
+def _doubled(values: Column, join: Callable[[Column, Column], Column], reach: int, span: int = 1) -> Column:
+    """For each place, ``join`` over ``reach`` values from there on, by spans that double.
+
+    ``values`` already covers ``span`` places each; the last two spans may overlap.
+    """
     if span >= reach:
         return values
     step = min(span, reach - span)
-    wider = F.zip_with(values, F.slice(values, step + 1, F.size(values)), lambda a, b: F.least(a, b))
-    return _let(wider, lambda least: _least_ahead(least, reach, span + step))
+    wider = F.zip_with(values, F.slice(values, step + 1, F.size(values)), lambda a, b: join(a, b))
+    return _let(wider, lambda joined: _doubled(joined, join, reach, span + step))
 
 
 def _marks(words: Column, min_words: int) -> Column:
@@ -55,25 +58,30 @@ def _marks(words: Column, min_words: int) -> Column:
     last = F.size(words) - min_words
     at = lambda value: value.bitwiseAND(F.lit(NUMBER)).cast("int")
 
-    def marks(least: Column) -> Column:
+    def marks(least: Column, halves: Column, windows: Column) -> Column:
         # A mark takes over where it comes into reach, or where the lesser one before it is passed.
         first = lambda value, i: F.when(i == 0, 0).when(value < F.get(least, i - 1), at(value) - (reach - 1)).otherwise(at(F.get(least, i - 1)) + 1)
-        return _let(F.transform(least, first), lambda opens: F.transform(least, lambda value, i: mark(at(value), opens[i], F.get(opens, i + 1) - 1)))
+        return _let(F.transform(least, first), lambda opens: F.transform(least, lambda value, i: mark(
+            halves[at(value)], windows, opens[i], F.coalesce(F.get(opens, i + 1) - 1, last))))
 
-    def mark(place: Column, first: Column, end: Column) -> Column:
-        end = F.coalesce(end, last)
-        whole = F.slice(words, first + 1, end - first + min_words)
-        return F.struct(first.alias("first"), end.alias("last"), F.xxhash64(F.slice(words, place + 1, half)).alias("key"), F.xxhash64(whole).alias("hash"))
+    def mark(key: Column, windows: Column, first: Column, end: Column) -> Column:
+        # The first and the last window overlap or touch, so they hold all words of those between.
+        return F.struct(first.alias("first"), end.alias("last"), key.alias("key"), F.xxhash64(windows[first], windows[end], end - first).alias("hash"))
 
     hashes = F.transform(words, lambda word, i: word.bitwiseAND(F.lit(~NUMBER)).bitwiseOR(i.cast("long")))
-    least = _let(hashes, lambda h: F.array_distinct(F.slice(_least_ahead(h, reach), 1, last + 1)))
-    return F.when(last >= 0, _let(least, marks))
+    least = _let(hashes, lambda h: F.array_distinct(F.slice(_doubled(h, F.least, reach), 1, last + 1)))
+    found = _let(_doubled(words, F.xxhash64, half), lambda halves: _let(
+        _doubled(halves, F.xxhash64, min_words, half), lambda windows: _let(least, lambda values: marks(values, halves, windows))))
+    return F.when(last >= 0, found)
 
 
 def _windows(words: Column, min_words: int) -> Column:
     """The windows of the ``parts`` of a text: at, the key of their mark and a hash of their words."""
-    window = lambda key: lambda at: F.struct(at.alias("at"), key.alias("key"), F.xxhash64(F.slice(words, at + 1, min_words)).alias("hash"))
-    return F.flatten(F.transform("parts", lambda part: F.transform(F.sequence(part["first"], part["last"]), window(part["key"]))))
+    def named(windows: Column) -> Column:
+        window = lambda key: lambda at: F.struct(at.alias("at"), key.alias("key"), windows[at].alias("hash"))
+        return F.flatten(F.transform("parts", lambda part: F.transform(F.sequence(part["first"], part["last"]), window(part["key"]))))
+
+    return _let(_doubled(words, F.xxhash64, min_words), named)
 
 
 def _with_first(places: DataFrame, how: str) -> DataFrame:
