@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from coursetrack.schemas import SECTION_REVIEWS
+from coursetrack.streaming import arriving
 
 SECTION_REVIEWS_SCHEMA = SECTION_REVIEWS
 
@@ -20,10 +21,8 @@ def start_feedback_dedupe(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
     glob: str = "*.parquet", max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    reader = spark.readStream.schema(SECTION_REVIEWS_SCHEMA).option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    distinct = reader.parquet(source_dir).dropDuplicates(SECTION_REVIEWS_SCHEMA.names)
+    reviews = arriving(spark, source_dir, glob, SECTION_REVIEWS_SCHEMA, max_files_per_trigger)
+    distinct = reviews.dropDuplicates(SECTION_REVIEWS_SCHEMA.names)
     writer = (distinct.writeStream.format("parquet").outputMode("append")
               .option("path", out_dir).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -23,6 +23,7 @@ from coursetrack.plans.pipeline import activity_schema, error_schema, tag_datase
 from coursetrack.plans.warehouse import PARTITION_COLS, Warehouse
 from coursetrack.schemas import ACTIVITY_DATASETS, DATASETS, LANDING_RECORDS, struct
 from coursetrack.sources.landing import landing_files
+from coursetrack.streaming import arriving
 
 LANDING_SCHEMA = LANDING_RECORDS
 LEDGER_SCHEMA = struct(
@@ -102,10 +103,7 @@ def start_ingest(
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Start ingesting landing record files from ``source_dir`` into the warehouse."""
-    reader = wh.spark.readStream.schema(LANDING_SCHEMA).option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
+    stream = arriving(wh.spark, source_dir, glob, LANDING_SCHEMA, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(lambda df, i: ingest_batch(wh, df, i)).option(
         "checkpointLocation", checkpoint
     )

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from coursetrack.plans.warehouse import Warehouse
 from coursetrack.schemas import VIDEO_VIEWS
+from coursetrack.streaming import arriving
 
 VIDEO_VIEWS_SCHEMA = VIDEO_VIEWS
 
@@ -22,10 +24,7 @@ def start_video_totals(
     glob: str = "*.parquet", max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Start the totals stream over Parquet files of the video log under ``source_dir``."""
-    reader = spark.readStream.schema(VIDEO_VIEWS_SCHEMA).option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
+    stream = arriving(spark, source_dir, glob, VIDEO_VIEWS_SCHEMA, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy("degree", "period").agg(
@@ -42,10 +41,9 @@ def start_video_totals(
 
 def video_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current totals per degree and period from everything the stream has written."""
-    partials = spark.read.schema("degree string, period date, view_rows bigint, total_views bigint").parquet(
-        f"{out_dir}/partials"
-    )
-    learners = spark.read.schema("degree string, period date, user_id bigint").parquet(f"{out_dir}/learners")
+    out = Warehouse(spark, out_dir)  # before the first batch both tables read as empty
+    partials = out.read(f"{out_dir}/partials", "degree string, period date, view_rows bigint, total_views bigint")
+    learners = out.read(f"{out_dir}/learners", "degree string, period date, user_id bigint")
     sums = partials.groupBy("degree", "period").agg(
         F.sum("view_rows").alias("view_rows"), F.sum("total_views").alias("total_views")
     )

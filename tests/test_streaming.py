@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from conftest import duckdb_rows, rows_bag
+from coursetrack import jobs
 from coursetrack.config import run_dir
 from coursetrack.operators import engagement
 from coursetrack.plans import pipeline
@@ -34,6 +35,22 @@ def test_video_totals_survive_restart(spark, small):
     assert rows_bag(got) == rows_bag(duckdb_rows(small, engagement.STREAM_VIDEO_TOTALS_SQL))
 
 
+def test_tables_may_be_folders_of_files(spark, tiny):
+    root = run_dir(spark, "stream-folders")
+    for name in ("video_views", "section_reviews", "landing_records"):
+        spark.read.parquet(f"{tiny}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    for job in (jobs.stream_video_totals, jobs.stream_dedupe_feedback, jobs.ingest_new_files):
+        found = rows_bag(job(spark, root).collect())
+        assert found and found == rows_bag(job(spark, tiny).collect())
+
+
+def test_totals_before_the_first_file_are_empty(spark):
+    root = run_dir(spark, "totals-nothing")
+    spark.range(1).write.parquet(f"{root}/in/other")
+    totals.start_video_totals(spark, f"{root}/in", f"{root}/out", f"{root}/ckpt").awaitTermination()
+    assert totals.video_totals(spark, f"{root}/out").isEmpty()
+
+
 def test_dedupe_survives_restart(spark, small):
     root = run_dir(spark, "dedupe-restart")
     reviews = spark.read.parquet(f"{small}/section_reviews.parquet")
