@@ -31,43 +31,56 @@ def _column_rows(record: Column) -> Column:
     return F.from_json(mark_numbers(record), ROW_MAPS)
 
 
+def _named(user_id: Column, row: Column | None = None) -> Column:
+    return F.struct(user_id.alias("user_id"), (F.lit(None) if row is None else row).cast("string").alias("row"))
+
+
 def named_learners(landing: DataFrame) -> DataFrame:
-    """``landing`` with ``named``: the learners that a record holds data about.
+    """``landing`` with ``named``: the learners that a record holds data about (user_id, row).
 
     A CSV record names the learner in its first field and a JSON line the one in user_id,
-    even if the record would be rejected; a column-oriented document names one for each row.
+    even if the record would be rejected; a column-oriented document names one for each row,
+    and only there ``row`` is set.
     """
     fields = path_fields(F.col("file_path"))
     csv = to_long(blank_to_null(csv_unquote(F.coalesce(csv_fields(F.col("record"))[0], F.split("record", ",", -1)[0]))))
     line = F.try_variant_get(F.try_parse_json("record"), "$.user_id", "variant")
     line = F.when(F.schema_of_variant(line) == "BIGINT", F.try_variant_get(line, "$", "bigint"))
-    cells = F.map_values(F.try_element_at(F.from_json("record", ROW_MAPS), F.lit("user_id")))
-    cells = F.transform(cells, lambda v: F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "bigint")))
+    cells = F.map_entries(F.try_element_at(F.from_json("record", ROW_MAPS), F.lit("user_id")))
+    cells = F.transform(cells, lambda cell: _named(
+        F.when(F.schema_of_variant(cell["value"]) == "BIGINT", F.try_variant_get(cell["value"], "$", "bigint")), cell["key"]
+    ))
     named = (
         F.when(~fields["dataset"].isin(*NAMING_DATASETS), None)
-        .when(fields["format"] == "csv", F.when(F.col("record_no") > 0, F.array(csv)))
+        .when(fields["format"] == "csv", F.when(F.col("record_no") > 0, F.array(_named(csv))))
         .when(fields["dataset"] == "project_feedback", cells)
-        .otherwise(F.array(line))
+        .otherwise(F.array(_named(line)))
     )
-    return landing.withColumn("named", F.array_distinct(F.array_compact(named)))
+    return landing.withColumn("named", F.filter(named, lambda learner: learner["user_id"].isNotNull()))
+
+
+def _without_rows(record: Column, rows: Column) -> Column:
+    """A column-oriented document without the given rows; numbers stay as written.
+
+    Each column is matched with the rows as a whole, so the work grows with the document's length.
+    """
+    gone = F.map_from_arrays(rows, rows)
 
+    def kept(cells: Column) -> Column:
+        matched = F.map_zip_with(cells, gone, lambda _, cell, row: F.struct(cell.alias("cell"), row.alias("gone")))
+        return F.transform_values(F.map_filter(matched, lambda _, m: m["gone"].isNull()), lambda _, m: m["cell"])
 
-def _without_rows(record: Column, listed: Column) -> Column:
-    """A column-oriented document without the rows of the ``listed`` learners; numbers stay as written."""
-    plain = F.from_json(record, ROW_MAPS)
-    gone = F.map_keys(F.map_filter(plain["user_id"], lambda _, v: F.array_contains(listed, F.try_variant_get(v, "$", "bigint"))))
-    kept = F.transform_values(_column_rows(record), lambda _, cells: F.map_filter(cells, lambda row, _: ~F.array_contains(gone, row)))
-    return unmark_numbers(F.to_json(kept, {"ignoreNullFields": "false"}))
+    return unmark_numbers(F.to_json(F.transform_values(_column_rows(record), lambda _, cells: kept(cells)), {"ignoreNullFields": "false"}))
 
 
 def erase_uploads(landing: DataFrame, listed: DataFrame) -> DataFrame:
     """Uploaded records without those of the ``listed`` learners; the others keep their numbers."""
     columns = landing.columns
-    key = ["file_path", "arrived_at", "record_no"]
-    named = named_learners(landing)
+    landing = landing.withColumn("_text", F.xxhash64("record"))  # different records may share a number
+    key = ["file_path", "arrived_at", "record_no", "_text"]
     # Only records that name a listed learner are matched by key; texts of the others aren't shuffled twice.
-    hits = named.select(*key, F.explode("named").alias("user_id")).join(broadcast_if_small(listed), "user_id", "left_semi")
-    hits = hits.groupBy(*key).agg(F.collect_set("user_id").alias("gone"))
+    named = named_learners(landing).select(*key, F.inline("named"))
+    hits = named.join(broadcast_if_small(listed), "user_id", "left_semi").groupBy(*key).agg(F.collect_set("row").alias("gone"))
     found = landing.join(hits, key, "left")
     columnar = path_fields(F.col("file_path"))
     whole = (columnar["format"] == "csv") | (columnar["dataset"] != "project_feedback")

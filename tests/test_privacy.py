@@ -9,6 +9,7 @@ import hmac
 import itertools
 import json
 import math
+import time
 
 from pyspark.sql import functions as F
 
@@ -45,6 +46,17 @@ def test_uploads_lose_the_listed_learners(spark):
     assert json.loads(kept, parse_float=str) == {"user_id": {"1": 8, "2": None}, "rating": {"1": "2.0", "2": "1e2"}, "text": {"1": "b -2.50", "2": '"3"'}}
 
 
+def test_long_documents_lose_their_rows_quickly(spark):
+    n = 20_000
+    document = json.dumps({"user_id": {str(i): i for i in range(n)}, "rating": {str(i): i % 5 for i in range(n)}})
+    rows = [(f"{FOLDER}/project_feedback-000-000.json", 0, document, dt.datetime(2021, 2, 1))]
+    landing = spark.createDataFrame(rows, "file_path string, record_no bigint, record string, arrived_at timestamp_ntz")
+    started = time.monotonic()
+    left = json.loads(privacy.erase_uploads(landing, spark.range(0, n, 2).withColumnRenamed("id", "user_id")).first().record)
+    assert time.monotonic() - started < 60
+    assert left == {"user_id": {str(i): i for i in range(1, n, 2)}, "rating": {str(i): i % 5 for i in range(1, n, 2)}}
+
+
 def test_erased_learners_stay_away(spark, tiny):
     wh = Warehouse(spark, run_dir(spark, "test-erasure"))
     tables = {name: read_table(spark, tiny, name) for name in (*privacy.LEARNER_TABLES, "landing_records")}
