@@ -36,3 +36,23 @@ def test_a_stopped_merge_changes_nothing(spark, tiny, monkeypatch):
         merged = pipeline.merge_progress(again, second, 50)
         assert rows_bag(merged.collect()) == rows_bag(wanted.select(merged.columns).collect())
     assert len(spark.read.parquet(f"{wh.root}/blocks/video_progress/rows").select("write").distinct().collect()) <= 3
+
+
+def test_few_changes_leave_a_long_history_alone(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "progress"))
+    log = lambda first, last, views: spark.range(first, last).selectExpr(
+        "id AS user_id", "1L AS video_id", "timestamp_ntz'2020-01-01' AS first_view_date",
+        f"timestamp_ntz'2020-01-01' + make_dt_interval({views}) AS last_view_date", f"{views} AS views_per_user", "'a' AS degree",
+    )
+    files = lambda: {f.name for f in (tmp_path / "progress/blocks/video_progress/rows").glob("write=*/block=0/*.parquet")}
+    months = [log(0, 100, 1), log(0, 5, 2), log(98, 105, 3), log(3, 20, 4)]
+    written = []
+    for n, month in enumerate(months, 1):
+        merged = pipeline.merge_progress(wh, month)
+        seen = months[0]
+        for earlier in months[1:n]:
+            seen = seen.unionByName(earlier)
+        assert rows_bag(merged.collect()) == rows_bag(merge_video_progress(None, seen).collect())
+        written.append(files())
+    assert written[0] == written[1] == written[2] and not written[2] & written[3]
+    assert wh.blocks("video_progress", pipeline.PROGRESS_SCHEMA).where("block <> 0").isEmpty()
