@@ -7,7 +7,8 @@ with its transpose.  It is computed in blocks, and only where a link is possible
 2. Two sets of known sizes that link can differ in few n-grams.  When the n-grams are
    dealt into more parts than that, one part at least is the same in both.  Documents
    that share a part form the blocks of the matrix; everything outside them is zero or
-   below the bound.
+   below the bound.  There are more parts than needed, so each set leaves out those that
+   say least: common phrases alone don't join texts to a block.
 3. Within a block the overlap counts of all pairs accumulate n-gram by n-gram, and pairs
    below the bound of their sizes are discarded.  Large blocks are cut into tiles.
 
@@ -37,6 +38,11 @@ TILE = 1000
 # Up to so many documents, an n-gram's pairs are added one by one.
 RARE = 8
 
+# Common n-grams are found in one of so many documents, and at most so many are used.
+# They only decide which parts are left out first; the links don't depend on them.
+COMMON_SHARE = 16
+COMMON_MOST = 1_000_000
+
 
 _random = np.random.default_rng(64)
 _BYTE = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -98,21 +104,32 @@ class SizeBounds:
             self.top.append(max(self.top[-1] + 1, self.top[-1] * 100 // percent))
         self.top.append(self.top[-1] * 100 // percent + 1)
         apart = [2 * size * (100 - percent) // (100 + percent) for size in self.top]
-        # Parts may be empty in both sets, so there are some more than needed.
-        self.spare = [1 + most // 10 for most in apart]
+        # Linked sets have at least so many equal parts, so each can do without all but one of that number.
+        self.spare = [1 + most // 2 for most in apart]
         self.parts = [most + spare for most, spare in zip(apart, self.spare)]
 
-    def part_hashes(self, grams: np.ndarray) -> np.ndarray:
-        """Hashes of the parts of a set, at its own level and the next."""
+    def part_hashes(self, grams: np.ndarray, common: np.ndarray) -> np.ndarray:
+        """Hashes of the parts of a set, at its own level and the next.
+
+        Parts with the fewest n-grams outside ``common`` (sorted) are left out.  The order is the
+        same for all sets, so two sets with enough equal parts keep one of them both.
+        """
         found = []
+        rare = np.ones(len(grams), np.uint64)
+        if len(common):
+            rare[common[np.minimum(np.searchsorted(common, grams), len(common) - 1)] == grams] = 0
         level = int(np.searchsorted(self.top, len(grams)))
         for at in (level, level + 1):
             parts = self.parts[at]
             part = ((grams >> np.uint64(40)) * np.uint64(parts)) >> np.uint64(24)
             first = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
             sums = np.add.reduceat(grams, first)
-            found.append(_mixed(_mixed(sums) + part[first] * np.uint64(1 << 20) + np.uint64(at)))
-            if parts - len(first) >= self.spare[at]:  # so many empty parts that only these may be shared
+            named = _mixed(_mixed(sums) + part[first] * np.uint64(1 << 20) + np.uint64(at))
+            kept = parts - self.spare[at] + 1
+            rank = np.minimum(np.add.reduceat(rare, first), np.uint64(63))
+            named = rank << np.uint64(58) | named >> np.uint64(6)
+            found.append(_mixed(np.partition(named, -kept)[-kept:] if len(first) > kept else named))
+            if len(first) < kept:  # so many empty parts that only these may be shared
                 empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[first])
                 found.append(_mixed(empty * np.uint64(1 << 20) + np.uint64(at)))
         return np.concatenate(found)
@@ -139,7 +156,21 @@ def _same_part(parts: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndar
     return docs[order[same]], docs[order[same + 1]]
 
 
-def _parts(n: int, bounds: SizeBounds, blocks: int):
+def _common_ngrams(docs: DataFrame, n: int) -> np.ndarray:
+    """Sorted hashes of n-grams that many documents hold."""
+
+    def grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in slices(texts := [t or "" for t in batch.column("text").to_pylist()]):
+                found = np.concatenate(list(ngram_sets(texts[a:b], n)))
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["gram"])
+
+    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(COMMON_SHARE)) == 0).mapInArrow(grams, "gram bigint")
+    often = some.groupBy("gram").count().where("count > 1").orderBy(F.desc("count")).limit(COMMON_MOST)
+    return np.sort(often.select("gram").toArrow().column("gram").to_numpy().view(np.uint64))
+
+
+def _parts(n: int, bounds: SizeBounds, blocks: int, common: np.ndarray):
     """Parts of all sets, as arrays by block.
 
     Documents of a task that share a part are joined at once and go on as one, so that a
@@ -172,7 +203,7 @@ def _parts(n: int, bounds: SizeBounds, blocks: int):
                 if doc_id is None or not len(grams):
                     continue
                 ids.append(doc_id)
-                found.append(bounds.part_hashes(grams))
+                found.append(bounds.part_hashes(grams, common))
                 held += len(found[-1])
                 if held > PARTS_AT_ONCE:
                     yield packed(ids, found)
@@ -241,7 +272,7 @@ def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     blocks = max(8, held // PARTS_AT_ONCE)
     firsts = written(sizes.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first")), "distinct-sets")
 
-    parts = docs.mapInArrow(_parts(n, SizeBounds(percent, largest), blocks), "block bigint, parts binary, docs binary")
+    parts = docs.mapInArrow(_parts(n, SizeBounds(percent, largest), blocks, _common_ngrams(docs, n)), "block bigint, parts binary, docs binary")
     near = connected_components(parts.groupBy("block").applyInPandas(_shared_parts, "a bigint, b bigint"))
     members = written(near.join(firsts.withColumnRenamed("first", "node"), "node").select("node", "component"), "block-members")
     tiles = members.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"), F.count("*").alias("n")).where("n > 1")

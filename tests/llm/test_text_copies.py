@@ -9,6 +9,7 @@ import collections
 import random
 import re
 
+import numpy as np
 import pytest
 
 from coursetrack.llm import fingerprints, line_dedup, ngram_join
@@ -107,6 +108,18 @@ def test_ngram_groups_equal_brute_force(spark, monkeypatch, tile):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups_of(rows, 85)
 
 
+def test_common_phrases_alone_share_no_part():
+    draw = np.random.default_rng(2)
+    phrase = np.sort(draw.integers(0, 2**64 - 1, 60, dtype=np.uint64))
+    bounds = ngram_join.SizeBounds(80, 400)
+    own = [draw.integers(0, 2**64 - 1, 240, dtype=np.uint64) for _ in range(300)]
+    parts = [bounds.part_hashes(np.sort(np.append(o, phrase)), phrase) for o in own]
+    assert len(np.unique(np.concatenate(parts))) == sum(map(len, parts))
+    for o, found in zip(own, parts):  # 270 of 330 n-grams in common
+        near = np.append(o[30:], draw.integers(0, 2**64 - 1, 30, dtype=np.uint64))
+        assert np.isin(bounds.part_hashes(np.sort(np.append(near, phrase)), phrase), found).any()
+
+
 def test_ngram_groups_odd_rows(spark):
     found = ngram_join.ngram_groups(frame(spark, [(None, "a b c"), (4, "a b c"), (4, "a b c"), (2, "A  B c")]))
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in found.collect()) == [(0, 0), (2, 2), (4, 2), (4, 2)]
