@@ -14,19 +14,22 @@ by one only where no earlier place holds them all.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursetrack.catalog import read_table
-from coursetrack.llm.tables import positions, written
+from coursetrack.llm.ngram_join import mixed, word_hashes
+from coursetrack.llm.tables import positions, slices, written
 
 TEXT = ["doc_id", "text_id"]
 SPACE = " \t\n\x0b\f\r"
 
 # Low bits that hold a word's number beside its hash.
-NUMBER = 2**31 - 1
+NUMBER = np.uint64(2**31 - 1)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -34,54 +37,93 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _word_ids() -> Column:
-    return F.transform(F.regexp_extract_all("text", F.lit(r"\S++"), F.lit(0)), lambda word: F.xxhash64(word))
+def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return mixed(a * np.uint64(0xC2B2AE3D27D4EB4F) + b)
 
 
-def _doubled(values: Column, join: Callable[[Column, Column], Column], reach: int, span: int = 1) -> Column:
+def _doubled(values: np.ndarray, join: Callable[[np.ndarray, np.ndarray], np.ndarray], reach: int, span: int = 1) -> np.ndarray:
     """For each place, ``join`` over ``reach`` values from there on, by spans that double.
 
     ``values`` already covers ``span`` places each; the last two spans may overlap.
     """
-    if span >= reach:
-        return values
-    step = min(span, reach - span)
-    wider = F.zip_with(values, F.slice(values, step + 1, F.size(values)), lambda a, b: join(a, b))
-    return _let(wider, lambda joined: _doubled(joined, join, reach, span + step))
+    while span < reach:
+        step = min(span, reach - span)
+        values = join(values[:-step], values[step:])
+        span += step
+    return values
 
 
-def _marks(words: Column, min_words: int) -> Column:
-    """Marks of a text as structs: the first and last window that share the mark, a hash of
-    the half window from the mark on, and one of all words of these windows."""
+def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in a row, and where each text starts (and the last one ends)."""
+    raw = [t.encode() for t in texts]
+    starts, words = word_hashes(b"\n".join(raw))
+    return words, np.searchsorted(starts, np.cumsum([0, *(len(r) + 1 for r in raw)]))
+
+
+def _marks(min_words: int):
+    """Marks of each text with enough words, as structs: the first and last window that share the
+    mark, a hash of the half window from the mark on, and one of all words of these windows."""
     half = (min_words + 1) // 2
     reach = min_words - half + 1
-    last = F.size(words) - min_words
-    at = lambda value: value.bitwiseAND(F.lit(NUMBER)).cast("int")
 
-    def marks(least: Column, halves: Column, windows: Column) -> Column:
-        # A mark takes over where it comes into reach, or where the lesser one before it is passed.
-        first = lambda value, i: F.when(i == 0, 0).when(value < F.get(least, i - 1), at(value) - (reach - 1)).otherwise(at(F.get(least, i - 1)) + 1)
-        return _let(F.transform(least, first), lambda opens: F.transform(least, lambda value, i: mark(
-            halves[at(value)], windows, opens[i], F.coalesce(F.get(opens, i + 1) - 1, last))))
-
-    def mark(key: Column, windows: Column, first: Column, end: Column) -> Column:
+    def marks(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+        words, cuts = _words(texts)
+        sizes = np.diff(cuts)
+        long = np.flatnonzero(sizes >= min_words)
+        if not len(long):
+            return long, sizes[long], np.zeros(1, np.int32), [words[:0]] * 4
+        halves = _doubled(words, _joined, half)
+        windows = _doubled(halves, _joined, min_words, half)
+        least = _doubled(words & ~NUMBER | np.arange(len(words), dtype=np.uint64), np.minimum, reach)[: len(windows)]
+        opens = np.diff(least, prepend=~least[:1]) != 0
+        opens[cuts[long]] = True
+        # Windows that reach into the next text belong to none.
+        count = sizes[long] - min_words + 1
+        inside = np.zeros(len(windows) + 1, np.int64)
+        np.add.at(inside, cuts[long], 1)
+        np.add.at(inside, cuts[long] + count, -1)
+        first = np.flatnonzero(opens & (np.cumsum(inside)[:-1] > 0))
+        text = np.searchsorted(cuts[long], first, side="right") - 1
+        last = np.minimum(np.append(first[1:], len(windows)), (cuts[long] + count)[text]) - 1
         # The first and the last window overlap or touch, so they hold all words of those between.
-        return F.struct(first.alias("first"), end.alias("last"), key.alias("key"), F.xxhash64(windows[first], windows[end], end - first).alias("hash"))
-
-    hashes = F.transform(words, lambda word, i: word.bitwiseAND(F.lit(~NUMBER)).bitwiseOR(i.cast("long")))
-    least = _let(hashes, lambda h: F.array_distinct(F.slice(_doubled(h, F.least, reach), 1, last + 1)))
-    found = _let(_doubled(words, F.xxhash64, half), lambda halves: _let(
-        _doubled(halves, F.xxhash64, min_words, half), lambda windows: _let(least, lambda values: marks(values, halves, windows))))
-    return F.when(last >= 0, found)
-
-
-def _windows(words: Column, min_words: int) -> Column:
-    """The windows of the ``parts`` of a text: at, the key of their mark and a hash of their words."""
-    def named(windows: Column) -> Column:
-        window = lambda key: lambda at: F.struct(at.alias("at"), key.alias("key"), windows[at].alias("hash"))
-        return F.flatten(F.transform("parts", lambda part: F.transform(F.sequence(part["first"], part["last"]), window(part["key"]))))
-
-    return _let(_doubled(words, F.xxhash64, min_words), named)
+        held = _joined(_joined(windows[first], windows[last]), (last - first).astype(np.uint64))
+        start = cuts[long][text]
+        return long, sizes[long], np.searchsorted(text, np.arange(len(long) + 1)), [first - start, last - start, halves[(least[first] & NUMBER).astype(np.int64)], held]
+
+    def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            for a, b in slices(texts):
+                rows, sizes, offsets, (first, last, key, held) = marks(texts[a:b])
+                columns = [pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(key.view(np.int64)), pa.array(held.view(np.int64))]
+                found = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.StructArray.from_arrays(columns, ["first", "last", "key", "hash"]))
+                ids = [batch.column(c).take(pa.array(rows + a)) for c in TEXT]
+                yield pa.RecordBatch.from_arrays([*ids, pa.array(sizes.astype(np.int32)), found], [*TEXT, "words", "marks"])
+
+    return mark
+
+
+def _windows(min_words: int):
+    """The windows of the ``parts`` of each text: place, the key of their mark and a hash of their words."""
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            starts, parts = batch.column("start").to_numpy(), batch.column("parts")
+            for a, b in slices(texts):
+                words, cuts = _words(texts[a:b])
+                windows = _doubled(_doubled(words, _joined, (min_words + 1) // 2), _joined, min_words, (min_words + 1) // 2)
+                own = parts.slice(a, b - a)
+                text = np.repeat(np.arange(b - a), own.value_lengths().to_numpy())
+                first, last, key = (own.flatten().field(c).to_numpy() for c in ("first", "last", "key"))
+                count = last.astype(np.int64) - first + 1
+                at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - first, count)
+                text, key = np.repeat(text, count), np.repeat(key, count)
+                start = starts[a:b][text]
+                columns = [start, start + at, key, windows[cuts[text] + at].view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["start", "place", "key", "hash"])
+
+    return find
 
 
 def _with_first(places: DataFrame, how: str) -> DataFrame:
@@ -98,8 +140,8 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     place stays.  Equal rows count as one text; a later copy of a whole text is one run.
     """
     texts = docs.select("doc_id", F.xxhash64("text", F.lit(1)).alias("text_id"), "text")
-    marked = texts.select(*TEXT, _let(_word_ids(), lambda words: F.struct(F.size(words).alias("words"), _marks(words, min_words).alias("marks"))).alias("held"))
-    marked = written(marked.select(*TEXT, "held.*"), "passage-marks").where("marks IS NOT NULL")
+    held = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_id bigint, words int, marks array<struct<first: int, last: int, key: bigint, hash: bigint>>"
+    marked = written(texts.mapInArrow(_marks(min_words), held), "passage-marks")
 
     # Only the first copy of a whole text takes part; its place is that of its first word.
     first = marked.groupBy("text_id").agg(F.min(F.struct("doc_id")).alias("of")).select("text_id", F.col("of.doc_id").alias("of"), F.lit(0).alias("all"))
@@ -118,8 +160,8 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     parts = marks.where("NOT later").groupBy("start").agg(F.collect_set(F.struct("first", "last", "key")).alias("parts"))
     parts = written(parts.join(first, "start"), "parts-to-compare")
-    windows = texts.join(parts.hint("merge"), same).select("start", F.inline(_let(_word_ids(), lambda words: _windows(words, min_words))))
-    windows = written(windows.select("start", (F.col("start") + F.col("at")).alias("place"), "key", "hash"), "passage-windows")
+    windows = texts.join(parts.hint("merge"), same).select("start", "text", "parts")
+    windows = written(windows.mapInArrow(_windows(min_words), "start bigint, place bigint, key bigint, hash bigint"), "passage-windows")
     single = _with_first(windows, "inner").where(later).select("start", "place", (F.col("place") + min_words).alias("end"))
 
     before = Window.partitionBy("start").orderBy("place", "end").rowsBetween(Window.unboundedPreceding, -1)

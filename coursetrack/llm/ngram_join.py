@@ -49,12 +49,12 @@ _BYTE = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTE[[0x20, *range(0x09, 0x0E)]] = 0  # white space
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ (x >> np.uint64(29))
 
 
-def _word_hashes(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of every word: a sum of byte values, each times a factor for its place."""
     data = np.frombuffer(raw, np.uint8)
     values = _BYTE[data]
@@ -64,14 +64,14 @@ def _word_hashes(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
     length = np.diff(np.append(starts, len(data)))
     factors = np.cumprod(np.full(length.max(), 0x9E3779B97F4A7C15, np.uint64))
     values = values[starts[0] :] * factors[np.arange(starts[0], len(data)) - np.repeat(starts, length)]
-    return starts, _mixed(np.add.reduceat(values, starts - starts[0]))
+    return starts, mixed(np.add.reduceat(values, starts - starts[0]))
 
 
 def _sequence_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """Hash of the ``width`` words from each word on."""
     grams = np.full(max(0, len(words) - width + 1), width, np.uint64)
     for i in range(width):
-        grams = _mixed(grams * np.uint64(0xC2B2AE3D27D4EB4F) + words[i : i + len(grams)])
+        grams = mixed(grams * np.uint64(0xC2B2AE3D27D4EB4F) + words[i : i + len(grams)])
     return grams
 
 
@@ -83,7 +83,7 @@ def ngram_sets(texts: list[str | None], n: int) -> Iterator[np.ndarray]:
     texts = [t or "" for t in texts]
     for a, b in slices(texts):
         raw = [t.encode() for t in texts[a:b]]
-        starts, words = _word_hashes(b"\n".join(raw).lower())  # on bytes, lower() changes A-Z alone
+        starts, words = word_hashes(b"\n".join(raw).lower())  # on bytes, lower() changes A-Z alone
         grams = _sequence_hashes(words, n)
         ends = np.cumsum([len(r) + 1 for r in raw])
         cuts = np.searchsorted(starts, ends).tolist()
@@ -124,14 +124,14 @@ class SizeBounds:
             part = ((grams >> np.uint64(40)) * np.uint64(parts)) >> np.uint64(24)
             first = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
             sums = np.add.reduceat(grams, first)
-            named = _mixed(_mixed(sums) + part[first] * np.uint64(1 << 20) + np.uint64(at))
+            named = mixed(mixed(sums) + part[first] * np.uint64(1 << 20) + np.uint64(at))
             kept = parts - self.spare[at] + 1
             rank = np.minimum(np.add.reduceat(rare, first), np.uint64(63))
             named = rank << np.uint64(58) | named >> np.uint64(6)
-            found.append(_mixed(np.partition(named, -kept)[-kept:] if len(first) > kept else named))
+            found.append(mixed(np.partition(named, -kept)[-kept:] if len(first) > kept else named))
             if len(first) < kept:  # so many empty parts that only these may be shared
                 empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[first])
-                found.append(_mixed(empty * np.uint64(1 << 20) + np.uint64(at)))
+                found.append(mixed(empty * np.uint64(1 << 20) + np.uint64(at)))
         return np.concatenate(found)
 
 
@@ -139,7 +139,7 @@ def _set_sizes(n: int):
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(ngram_sets(batch.column("text").to_pylist(), n))
-            digest = [(int(np.add.reduce(s)), int(np.bitwise_xor.reduce(_mixed(s)))) for s in sets]
+            digest = [(int(np.add.reduce(s)), int(np.bitwise_xor.reduce(mixed(s)))) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()),
                  pa.array([a.to_bytes(8, "little") + b.to_bytes(8, "little") for a, b in digest], pa.binary())],
@@ -183,7 +183,7 @@ def _parts(n: int, bounds: SizeBounds, blocks: int, common: np.ndarray):
         root = local_roots(len(ids), *_same_part(parts, docs))
         names = np.array(ids, np.int64)
         joined = np.flatnonzero(root != np.arange(len(ids)))
-        link = _mixed(names[root[joined]].astype(np.uint64) * np.uint64(2) + np.uint64(1))
+        link = mixed(names[root[joined]].astype(np.uint64) * np.uint64(2) + np.uint64(1))
         parts, first = np.unique(parts, return_index=True)
         parts = np.concatenate((parts, link, link))
         docs = np.concatenate((names[root[docs[first]]], names[joined], names[root[joined]]))
