@@ -30,7 +30,7 @@ from coursetrack.llm.graph import connected_components, local_roots
 from coursetrack.llm.tables import slices, written
 
 # Parts that a task holds before it writes them, and parts of a block of the search.
-PARTS_AT_ONCE = 4_000_000
+PARTS_AT_ONCE = 1_000_000
 
 # Documents on a side of a tile.
 TILE = 1000
