@@ -8,7 +8,9 @@ with its transpose.  It is computed in blocks, and only where a link is possible
    dealt into more parts than that, one part at least is the same in both.  Documents
    that share a part form the blocks of the matrix; everything outside them is zero or
    below the bound.  There are more parts than needed, so each set leaves out those that
-   say least: common phrases alone don't join texts to a block.
+   say least: common phrases alone don't join texts to a block.  Near copies share most of
+   their parts; a few of these already tell which go together, and such documents then
+   count as one, or each of their other shared parts would report the same again.
 3. Within a block the overlap counts of all pairs accumulate n-gram by n-gram, and pairs
    below the bound of their sizes are discarded.  Large blocks are cut into tiles.
 
@@ -32,6 +34,12 @@ from coursetrack.llm.tables import slices, written
 # Parts that a task holds before it writes them, and parts of a block of the search.
 PARTS_AT_ONCE = 1_000_000
 
+# Parts of a set, those with the least hashes, that tell near copies in advance.
+LEADING_PARTS = 24
+
+# More n-grams than any text has.
+MOST_NGRAMS = 2**31
+
 # Documents on a side of a tile.
 TILE = 1000
 
@@ -135,15 +143,17 @@ class SizeBounds:
         return np.concatenate(found)
 
 
-def _set_sizes(n: int):
+def _set_sizes(n: int, bounds: SizeBounds, common: np.ndarray):
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(ngram_sets(batch.column("text").to_pylist(), n))
             digest = [(int(np.add.reduce(s)), int(np.bitwise_xor.reduce(mixed(s)))) for s in sets]
+            leading = [np.sort(bounds.part_hashes(s, common))[:LEADING_PARTS].view(np.int64) if len(s) else [] for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()),
-                 pa.array([a.to_bytes(8, "little") + b.to_bytes(8, "little") for a, b in digest], pa.binary())],
-                ["doc_id", "n_shingles", "set_id"],
+                 pa.array([a.to_bytes(8, "little") + b.to_bytes(8, "little") for a, b in digest], pa.binary()),
+                 pa.array(leading, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_id", "leading"],
             )
 
     return measure
@@ -170,6 +180,14 @@ def _common_ngrams(docs: DataFrame, n: int) -> np.ndarray:
     return np.sort(often.select("gram").toArrow().column("gram").to_numpy().view(np.uint64))
 
 
+def _leads(sizes: DataFrame) -> DataFrame:
+    """For documents that reach an earlier one by leading parts, the smallest such doc_id."""
+    parts = sizes.dropna(subset=["doc_id"]).select("doc_id", F.explode("leading").alias("part"))
+    shared = parts.groupBy("part").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("last")).where("lead < last")
+    near = connected_components(parts.join(shared, "part").select(F.col("doc_id").alias("a"), F.col("lead").alias("b")))
+    return written(near.where("component < node").select(F.col("node").alias("doc_id"), F.col("component").alias("lead")), "leads")
+
+
 def _parts(n: int, bounds: SizeBounds, blocks: int, common: np.ndarray):
     """Parts of all sets, as arrays by block.
 
@@ -178,11 +196,11 @@ def _parts(n: int, bounds: SizeBounds, blocks: int, common: np.ndarray):
     """
 
     def packed(ids: list[int], found: list[np.ndarray]) -> pa.RecordBatch:
-        docs = np.repeat(np.arange(len(ids)), [len(f) for f in found])
+        names, docs = np.unique(np.array(ids, np.int64), return_inverse=True)
+        docs = np.repeat(docs, [len(f) for f in found])
         parts = np.concatenate(found)
-        root = local_roots(len(ids), *_same_part(parts, docs))
-        names = np.array(ids, np.int64)
-        joined = np.flatnonzero(root != np.arange(len(ids)))
+        root = local_roots(len(names), *_same_part(parts, docs))
+        joined = np.flatnonzero(root != np.arange(len(names)))
         link = mixed(names[root[joined]].astype(np.uint64) * np.uint64(2) + np.uint64(1))
         parts, first = np.unique(parts, return_index=True)
         parts = np.concatenate((parts, link, link))
@@ -267,13 +285,17 @@ def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     an empty set and link with nothing; a null doc_id stays null.
     """
     docs = docs.select("doc_id", "text")
-    sizes = written(docs.mapInArrow(_set_sizes(n), "doc_id bigint, n_shingles bigint, set_id binary"), "ngram-sets")
-    held, largest = sizes.agg(F.coalesce(F.sum("n_shingles"), F.lit(0)), F.coalesce(F.max("n_shingles"), F.lit(1))).first()
-    blocks = max(8, held // PARTS_AT_ONCE)
+    bounds, common = SizeBounds(percent, MOST_NGRAMS), _common_ngrams(docs, n)
+    held = "doc_id bigint, n_shingles bigint, set_id binary, leading array<bigint>"
+    sizes = written(docs.mapInArrow(_set_sizes(n, bounds, common), held), "ngram-sets")
+    blocks = max(8, (sizes.agg(F.sum("n_shingles")).first()[0] or 0) // PARTS_AT_ONCE)
     firsts = written(sizes.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first")), "distinct-sets")
 
-    parts = docs.mapInArrow(_parts(n, SizeBounds(percent, largest), blocks, _common_ngrams(docs, n)), "block bigint, parts binary, docs binary")
-    near = connected_components(parts.groupBy("block").applyInPandas(_shared_parts, "a bigint, b bigint"))
+    leads = _leads(sizes)
+    named = docs.join(leads, "doc_id", "left").select(F.coalesce("lead", "doc_id").alias("doc_id"), "text")
+    parts = named.mapInArrow(_parts(n, bounds, blocks, common), "block bigint, parts binary, docs binary")
+    shared = parts.groupBy("block").applyInPandas(_shared_parts, "a bigint, b bigint")
+    near = connected_components(shared.union(leads))
     members = written(near.join(firsts.withColumnRenamed("first", "node"), "node").select("node", "component"), "block-members")
     tiles = members.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"), F.count("*").alias("n")).where("n > 1")
     own = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")

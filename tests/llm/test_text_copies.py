@@ -120,6 +120,16 @@ def test_common_phrases_alone_share_no_part():
         assert np.isin(bounds.part_hashes(np.sort(np.append(near, phrase)), phrase), found).any()
 
 
+def test_near_copies_are_not_reported_by_every_block(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "PARTS_AT_ONCE", 500)
+    reported, components = [], ngram_join.connected_components
+    monkeypatch.setattr(ngram_join, "connected_components", lambda links: reported.append(links.count()) or components(links))
+    rows = [(i, " ".join("changed" + str(i) if w == i else f"w{w}" for w in range(300))) for i in range(200)]
+    found = ngram_join.ngram_groups(frame(spark, rows).repartition(8)).collect()
+    assert {r.component_id for r in found} == {0}
+    assert reported[-2] < 2 * len(rows)
+
+
 def test_ngram_groups_odd_rows(spark):
     found = ngram_join.ngram_groups(frame(spark, [(None, "a b c"), (4, "a b c"), (4, "a b c"), (2, "A  B c")]))
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in found.collect()) == [(0, 0), (2, 2), (4, 2), (4, 2)]
