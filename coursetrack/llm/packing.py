@@ -23,7 +23,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 from tiktoken import Encoding
 
 from coursetrack.catalog import read_table
@@ -213,16 +212,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     length, first, sequences, offsets = np.array(sorted(places), np.int64).reshape(-1, 4).T
     key = (length << 48) + first
 
-    def look_up(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            at = np.searchsorted(key, (rows["length"].to_numpy() << 48) + rows["number"].to_numpy(), side="right") - 1
-            rows["sequence_id"] = sequences[at] + rows.pop("number").to_numpy() - first[at]
-            rows["offset"] = offsets[at]
-            yield rows
+    # Python gets two numbers of each piece; its token ids stay where they are.
+    @F.pandas_udf("sequence_id bigint, offset bigint")
+    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
+        at = np.searchsorted(key, (length.to_numpy() << 48) + number.to_numpy(), side="right") - 1
+        return pd.DataFrame({"sequence_id": sequences[at] + number.to_numpy() - first[at], "offset": offsets[at]})
 
-    ranked = numbered(pieces, "length", ["doc_id", "piece"], "number").select(*pieces.columns, "number")
-    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return ranked.mapInPandas(look_up, schema)
+    ranked = numbered(pieces, "length", ["doc_id", "piece"], "_number")
+    placed = ranked.withColumn("_place", place(F.col("length").cast("long"), F.col("_number").cast("long")))
+    return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:

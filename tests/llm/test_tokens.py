@@ -93,6 +93,13 @@ def test_packing_round_trip(spark):
     assert pack(pieces.limit(0)).count() == 0
 
 
+def test_packing_looks_up_places_without_the_token_ids(spark):
+    pieces = spark.createDataFrame([(1, 0, 3, b"ids")], "doc_id long, piece int, length long, ids binary")
+    plan = pack(pieces)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    python = [line for line in plan if "Python" in line or "MapIn" in line]
+    assert python and not any("ids#" in line for line in python)
+
+
 def test_encoding_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (None, "a"), (2, "")], "doc_id long, text string")
     found = {r.doc_id: (array("I", r.ids).tolist(), r.decoded) for r in encode_pieces(docs, tokenizer_file("piece_bpe_32k.model")).collect()}
