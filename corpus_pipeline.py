@@ -54,7 +54,7 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents with their places in sequences of 2048 tokens."""
-    return pack(written(token_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken")), "token-pieces"))
+    return pack(token_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken")))
 
 
 STAGES = [

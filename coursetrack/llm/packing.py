@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tiktoken import Encoding
 
 from coursetrack.catalog import read_table
-from coursetrack.llm.piece_tokens import LONGEST_WORD, MOST_WORDS, tokenizer_file
+from coursetrack.llm.piece_tokens import LONGEST_WORD, tokenizer_file
 from coursetrack.llm.tables import numbered, slices, written
 
 CAPACITY = 2048
@@ -34,6 +34,9 @@ END_OF_DOCUMENT = 0
 
 END_TEXT = "<|endoftext|>"
 
+# Words that a Python worker remembers (about 200 bytes each); beyond it the memory starts afresh.
+MOST_WORDS = 400_000
+
 # Split of byte-level BPE into words, as the vocabulary was made for.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -197,9 +200,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Place every piece in a sequence: adds sequence_id and offset.
 
     ``pieces`` has doc_id, piece and length (1 to ``capacity``), and any other columns but
-    those added; it should be a written table, since it is read several times.  Offsets of
-    a sequence have no gaps.  An empty table gives an empty one.
+    those added.  Offsets of a sequence have no gaps.  An empty table gives an empty one.
     """
+    columns = pieces.columns
+    pieces = written(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     counts = {r.length: r.n for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     places, taken, sequence = [], dict.fromkeys(counts, 0), 0
     for equal, lengths in plan_sequences(counts, capacity):
@@ -212,19 +216,20 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     length, first, sequences, offsets = np.array(sorted(places), np.int64).reshape(-1, 4).T
     key = (length << 48) + first
 
-    # Python gets two numbers of each piece; its token ids stay where they are.
     @F.pandas_udf("sequence_id bigint, offset bigint")
     def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
         at = np.searchsorted(key, (length.to_numpy() << 48) + number.to_numpy(), side="right") - 1
         return pd.DataFrame({"sequence_id": sequences[at] + number.to_numpy() - first[at], "offset": offsets[at]})
 
-    ranked = numbered(pieces, "length", ["doc_id", "piece"], "_number")
-    placed = ranked.withColumn("_place", place(F.col("length").cast("long"), F.col("_number").cast("long")))
-    return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
+    # Full pieces are the most frequent ones and have the most token ids.  So only lengths are
+    # grouped to number the pieces, and the ids meet their places by row, in tasks of equal size.
+    ranked = numbered(pieces.select("_row", "doc_id", "piece", "length"), "length", ["doc_id", "piece"], "_number")
+    placed = ranked.select("_row", place(F.col("length").cast("long"), F.col("_number").cast("long")).alias("_place"))
+    return pieces.join(placed, "_row").select(*columns, "_place.sequence_id", "_place.offset")
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Place of every piece of every document in sequences of 2048 tokens."""
     pieces = token_pieces(read_table(spark, base, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(written(digests, "token-pieces"))
+    return pack(digests)

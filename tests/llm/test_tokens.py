@@ -100,6 +100,14 @@ def test_packing_looks_up_places_without_the_token_ids(spark):
     assert python and not any("ids#" in line for line in python)
 
 
+def test_token_ids_are_not_grouped_by_length(spark):
+    """Full pieces would otherwise come to a few tasks, with all their token ids."""
+    pieces = spark.createDataFrame([(1, 0, 3, b"ids")], "doc_id long, piece int, length long, ids binary")
+    plan = pack(pieces)._jdf.queryExecution().executedPlan().toString().splitlines()
+    above = plan[: next(i for i, line in enumerate(plan) if "Scan" in line and "ids#" in line)]
+    assert any("Join" in line for line in above) and not any("Window" in line or "partitioning(length" in line for line in above)
+
+
 def test_encoding_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (None, "a"), (2, "")], "doc_id long, text string")
     found = {r.doc_id: (array("I", r.ids).tolist(), r.decoded) for r in encode_pieces(docs, tokenizer_file("piece_bpe_32k.model")).collect()}
