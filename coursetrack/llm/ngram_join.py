@@ -292,7 +292,7 @@ def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     firsts = written(sizes.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first")), "distinct-sets")
 
     leads = _leads(sizes)
-    named = docs.join(leads, "doc_id", "left").select(F.coalesce("lead", "doc_id").alias("doc_id"), "text")
+    named = docs.join(leads.hint("merge"), "doc_id", "left").select(F.coalesce("lead", "doc_id").alias("doc_id"), "text")
     parts = named.mapInArrow(_parts(n, bounds, blocks, common), "block bigint, parts binary, docs binary")
     shared = parts.groupBy("block").applyInPandas(_shared_parts, "a bigint, b bigint")
     near = connected_components(shared.union(leads))

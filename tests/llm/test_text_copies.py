@@ -130,6 +130,13 @@ def test_near_copies_are_not_reported_by_every_block(spark, monkeypatch):
     assert reported[-2] < 2 * len(rows)
 
 
+def test_texts_meet_their_leads_in_the_same_way_at_any_size(spark, monkeypatch):
+    plans, components = [], ngram_join.connected_components
+    monkeypatch.setattr(ngram_join, "connected_components", lambda links: plans.append(links._jdf.queryExecution().executedPlan().toString()) or components(links))
+    ngram_join.ngram_groups(frame(spark, [(1, "a b c d e"), (2, "a b c d e")]))
+    assert "SortMergeJoin" in plans[1] and "BroadcastHashJoin" not in plans[1]
+
+
 def test_ngram_groups_odd_rows(spark):
     found = ngram_join.ngram_groups(frame(spark, [(None, "a b c"), (4, "a b c"), (4, "a b c"), (2, "A  B c")]))
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in found.collect()) == [(0, 0), (2, 2), (4, 2), (4, 2)]
