Erasing learners counts all tables in one job and writes each month once

Symptom: erase_learners read every activity table several times more than needed and parsed uploaded records twice.
Evidence: On 0.12 GB it read 27,209,389 rows and took 1020 CPU seconds a GB. Each rewritten month was copied aside, read twice more and counted again. The list of uploaded files was built anew for each dataset, and filters on parsed values were copied below the parsing.
Fix: One job counts the rows of every table and month and those to erase; months are then written straight from the table, as they are swapped only at the end. Quarantining sets each dataset's records aside once, and rejects are picked after validation.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1563 -> 1084 s, shuffle 0.68 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 6.00 -> 4.85 GB, longest task 30 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6394 -> 3279 s, shuffle 17.23 -> 17.43 GB, spill 2.98 -> 1.89 GB, read 34.92 -> 27.86 GB, longest task 84 -> 33 s, peak JVM execution memory of a task 789 -> 982 MB; with hot keys, at 1 GB of input CPU 1477 -> 924 s, shuffle 0.68 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 4.88 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -31,7 +31,7 @@ from coursetrack.operators.staging import activity_files
 from coursetrack.plans.warehouse import Warehouse
 from coursetrack.schemas import ACTIVITY_DATASETS, DATASETS, DIMENSION_DATASETS, Dataset
 from coursetrack.sources.files import csv_lines, landing_from_files
-from coursetrack.sources.landing import DIMENSION_FOLDER, landing_files, latest_records, path_fields, select_files
+from coursetrack.sources.landing import BROADCAST_FILES, DIMENSION_FOLDER, landing_files, latest_records, path_fields, select_files
 from coursetrack.sources.records import (
     validate_csv, validate_csv_wide, validate_json_columnar, validate_json_lines,
 )
@@ -126,9 +126,22 @@ def rejected_records(tagged: DataFrame, spec: Dataset) -> DataFrame:
 
 def quarantine_rejects(wh: Warehouse, landing: DataFrame) -> None:
     """Put every record that a load would reject into the error tables, without loading the others."""
-    for dataset in ACTIVITY_DATASETS:
-        tagged = tag_dataset(landing, activity_files(landing_files(landing)), dataset)
-        wh.append(rejected_records(tagged, DATASETS[dataset]), wh.errors_path(dataset))
+    # Each dataset's records are set aside once: the list of files and the match with it take passes over all of them.
+    staging = wh.staging_path(uuid.uuid4().hex)
+    listed = landing_files(landing)
+    listed.write.parquet(f"{staging}/files")
+    try:
+        files = activity_files(wh.spark.read.schema(listed.schema).parquet(f"{staging}/files"))
+        latest = broadcast_if_small(files.select("file_path", "arrived_at", "dataset"), BROADCAST_FILES)
+        records = landing.join(latest, ["file_path", "arrived_at"]).select(*landing.columns, "dataset")
+        wh.append(records, f"{staging}/records", ("dataset",))
+        for dataset in ACTIVITY_DATASETS:
+            mine = wh.read(f"{staging}/records", records.schema).where(F.col("dataset") == dataset).select(*landing.columns)
+            tagged = tag_dataset(mine, files, dataset)
+            rejects = quarantine.rows_where(tagged, F.col("err_code").isNotNull(), tagged.columns)
+            wh.append(rejected_records(rejects, DATASETS[dataset]), wh.errors_path(dataset))
+    finally:
+        wh.remove_staging(staging)
 
 
 def load_months(

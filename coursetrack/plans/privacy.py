@@ -79,7 +79,8 @@ def erase_uploads(landing: DataFrame, listed: DataFrame) -> DataFrame:
     landing = landing.withColumn("_text", F.xxhash64("record"))  # different records may share a number
     key = ["file_path", "arrived_at", "record_no", "_text"]
     # Only records that name a listed learner are matched by key; texts of the others aren't shuffled twice.
-    named = named_learners(landing).select(*key, F.inline("named"))
+    # With inline_outer no filter on the parsed names is put before it, which would parse every record twice.
+    named = named_learners(landing).select(*key, F.inline_outer("named"))
     hits = named.join(broadcast_if_small(listed), "user_id", "left_semi").groupBy(*key).agg(F.collect_set("row").alias("gone"))
     found = landing.join(hits, key, "left")
     columnar = path_fields(F.col("file_path"))
@@ -104,40 +105,61 @@ def erase_learners(wh: Warehouse, listed: DataFrame, schemas: dict[str, StructTy
 
     landing = wh.current("landing_records", schemas["landing_records"])
     wh.publish("landing_records", erase_uploads(landing, gone))
-    counts = []
+    gone = gone.withColumnRenamed("user_id", "_learner")
+    stored = {}
     for name in LEARNER_TABLES:
-        monthly = name in ACTIVITY_TABLES
-        table = wh.read(wh.table_path(name), schemas[name]) if monthly else wh.current(name, schemas[name])
-        if monthly:
-            erased = _erase_months(wh, table, wh.table_path(name), table.join(gone, "user_id", "left_semi"), gone, "user_id")
-        else:
-            erased = table.join(gone, "user_id", "left_semi").count()
-            if erased:
-                wh.publish(name, table.join(gone, "user_id", "left_anti").select(*table.columns))
-        left = wh.read(wh.table_path(name), schemas[name]) if monthly else wh.current(name, schemas[name])
-        counts.append((name, erased, left.count()))
-    for dataset in ACTIVITY_DATASETS:
-        errors = open_errors(wh, dataset).withColumn("_learner", to_long(blank_to_null(F.col("user_id"))))
-        named = gone.withColumnRenamed("user_id", "_learner")
-        _erase_months(wh, errors, wh.errors_path(dataset), errors.join(named, "_learner", "left_semi"), named, "_learner")
+        table = wh.read(wh.table_path(name), schemas[name]) if name in ACTIVITY_TABLES else wh.current(name, schemas[name])
+        stored[name] = table.withColumn("_learner", F.col("user_id"))
+    quarantines = {wh.errors_path(ds): open_errors(wh, ds).withColumn("_learner", to_long(blank_to_null(F.col("user_id")))) for ds in ACTIVITY_DATASETS}
+    held = _rows_by_month(stored | quarantines, gone)
+    counts = []
+    for name, table in stored.items():
+        months = held[name]
+        erased = sum(n for _, n in months.values())
+        if name in ACTIVITY_TABLES:
+            _erase_months(wh, table, wh.table_path(name), months, gone)
+        elif erased:
+            wh.publish(name, _without(table, gone))
+        counts.append((name, erased, sum(rows for rows, _ in months.values()) - erased))
+    for path, errors in quarantines.items():
+        _erase_months(wh, errors, path, held[path], gone)
     return spark.createDataFrame(counts, "table_name string, rows_erased bigint, rows_left bigint")
 
 
-def _erase_months(wh: Warehouse, table: DataFrame, path: str, hits: DataFrame, gone: DataFrame, key: str) -> int:
-    """Rewrite the months of a table that hold a row of ``hits``; how many rows went."""
-    months = hits.groupBy(*PARTITION_COLS).count().collect()
-    if months:
-        scope = [(r["degree"], r["period"]) for r in months]
+def _without(table: DataFrame, gone: DataFrame) -> DataFrame:
+    """``table`` without its column ``_learner`` and the rows of learners in ``gone``."""
+    return table.join(gone, "_learner", "left_anti").select(*[c for c in table.columns if c != "_learner"])
+
+
+def _rows_by_month(tables: dict[str, DataFrame], gone: DataFrame) -> dict[str, dict[tuple, tuple[int, int]]]:
+    """For each table and month, its rows and how many of them are of learners in ``gone``.
+
+    All tables are counted in one job.  One that isn't kept by month has a single month without values.
+    """
+    stacked = None
+    for name, table in tables.items():
+        month = PARTITION_COLS if set(PARTITION_COLS) <= set(table.columns) else [
+            F.lit(None).cast(kind).alias(c) for c, kind in zip(PARTITION_COLS, ("string", "date"))
+        ]
+        part = table.select(F.lit(name).alias("table_name"), *month, "_learner")
+        stacked = part if stacked is None else stacked.unionByName(part)
+    listed = gone.withColumnRenamed("_learner", "_gone")
+    counted = stacked.join(listed, F.col("_learner") == F.col("_gone"), "left").groupBy("table_name", *PARTITION_COLS).agg(
+        F.count(F.lit(1)).alias("held"), F.count("_gone").alias("erased")
+    )
+    found: dict[str, dict[tuple, tuple[int, int]]] = {name: {} for name in tables}
+    for r in counted.collect():
+        found[r["table_name"]][r["degree"], r["period"]] = (r["held"], r["erased"])
+    return found
+
+
+def _erase_months(wh: Warehouse, table: DataFrame, path: str, months: dict[tuple, tuple[int, int]], gone: DataFrame) -> None:
+    """Rewrite the months of a table that hold rows of learners in ``gone``; ``months`` has the counts of each."""
+    scope = [month for month, (_, erased) in months.items() if erased]
+    if scope:
         held = F.struct(*PARTITION_COLS).isin([F.struct(F.lit(d), F.lit(p)) for d, p in scope])
-        kept = table.where(held).join(gone, key, "left_anti").select(*[c for c in table.columns if c != "_learner"])
-        # Written aside first: a table can't be replaced while it is read.
-        staging = wh.staging_path(uuid.uuid4().hex)
-        kept.write.parquet(staging)
-        try:
-            wh.replace_partitions(wh.spark.read.schema(kept.schema).parquet(staging), path, scope)
-        finally:
-            wh.remove_staging(staging)
-    return sum(r["count"] for r in months)
+        # Months are swapped only when all their new files are written, so the table can be read until then.
+        wh.replace_partitions(_without(table.where(held), gone), path, scope, {m for m in scope if months[m][0] > months[m][1]})
 
 
 # -- copies without identifiers --------------------------------------------------

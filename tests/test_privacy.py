@@ -88,6 +88,45 @@ def test_erased_learners_stay_away(spark, tiny):
         assert loaded.count() and loaded.join(listed, "user_id", "left_semi").isEmpty()
 
 
+def test_erasing_reads_each_table_twice_at_most(spark, monkeypatch):
+    """Once to find the months that hold listed learners, once to write those months; also with nulls and repeats."""
+    wh = Warehouse(spark, run_dir(spark, "test-erasure"))
+    months = [dt.date(2021, m, 1) for m in (1, 2, 3)]
+    views = [(7, 1, "a", months[0]), (7, 1, "a", months[0]), (8, 1, "a", months[0]), (None, 2, "a", months[0]), (7, 3, "a", months[1]), (8, 4, "a", months[2]), (8, 5, None, months[2])]
+    table = spark.createDataFrame(views, "user_id bigint, video_id bigint, degree string, period date")
+    wh.append(table, wh.table_path("video_views"))
+    wh.publish("learners", spark.createDataFrame([(7,), (8,), (None,)], "user_id bigint"))
+    landing = spark.createDataFrame([], "file_path string, record_no bigint, record string, arrived_at timestamp_ntz")
+    schemas = {name: table.schema for name in privacy.LEARNER_TABLES} | {"learners": "user_id bigint", "landing_records": landing.schema}
+
+    written, replace = [], Warehouse.replace_partitions
+
+    def noted(self, df, path, scope, *rest):
+        written.append((path, set(scope), {f.partition("/tables/")[2].partition("/")[0] for f in df.inputFiles() if "/erasures/" not in f}))
+        replace(self, df, path, scope, *rest)
+
+    monkeypatch.setattr(Warehouse, "replace_partitions", noted)
+    listed = spark.createDataFrame([(7,), (7,), (None,), (99,)], "user_id bigint")
+    erased = {r.table_name: r[1:] for r in privacy.erase_learners(wh, listed, schemas).collect()}
+    assert erased == {name: (0, 0) for name in privacy.LEARNER_TABLES} | {"video_views": (3, 4), "learners": (1, 2)}
+    assert written == [(wh.table_path("video_views"), {("a", months[0]), ("a", months[1])}, {"video_views"})]
+    left = wh.read(wh.table_path("video_views"), table.schema).collect()
+    assert collections.Counter(map(tuple, left)) == collections.Counter(v for v in views if v[0] != 7)
+
+
+def test_quarantining_validates_records_once(spark, tiny, monkeypatch):
+    plans, append = {}, Warehouse.append
+
+    def noted(self, df, path, *rest):
+        plans[path.rpartition("/")[2]] = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        append(self, df, path, *rest)
+
+    monkeypatch.setattr(Warehouse, "append", noted)
+    pipeline.quarantine_rejects(Warehouse(spark, run_dir(spark, "test-quarantine")), read_table(spark, tiny, "landing_records"))
+    for dataset in ("video_log", "section_feedback", "mentor_activity"):
+        assert not [line for line in plans[dataset] if "Filter" in line.split("(")[0] and "record#" in line]
+
+
 def test_analyst_keys_are_keyed_hashes(spark, tiny):
     views = read_table(spark, tiny, "video_views")
     copy = privacy.without_identifiers(views, privacy.learner_keys(spark, "a1"))
