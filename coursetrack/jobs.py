Merging video progress month by month reads each month's log only

Symptom: merge_video_progress read the whole video log twice for every month it merged, so its cost grew with the log times the number of months.
Evidence: Over a log of 2,000,000 rows in 24 months, Spark's event log shows 49 scans of the log and 124,013,031 rows read in all.
Fix: The log is set aside once in a folder for each month, and every merge reads its own month from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1063 -> 951 s, shuffle 5.46 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 14.21 -> 2.78 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4425 -> 3597 s, shuffle 32.89 -> 32.87 GB, spill 0.00 -> 0.00 GB, read 85.38 -> 16.76 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1036 -> 783 s, shuffle 4.52 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 13.66 -> 2.51 GB, longest task 2 -> 8 s, peak JVM execution memory of a task 168 -> 235 MB.

@@ -9,6 +9,7 @@ written result read back.
 
 from __future__ import annotations
 
+import uuid
 from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -656,8 +657,15 @@ def merge_video_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, "merge-video-progress")
     views = read_table(spark, data_dir, "video_views")
     periods = [r["period"] for r in views.select("period").distinct().orderBy("period").collect()]
-    for period in periods:
-        pipeline.merge_progress(wh, views.where(F.col("period").eqNullSafe(F.lit(period))))
+    # Set aside by month first: a merge then reads its own month, not the whole log.
+    staging = wh.staging_path(uuid.uuid4().hex)
+    wh.append(views, staging, ("period",))
+    try:
+        by_month = wh.read(staging, views.schema)
+        for period in periods:
+            pipeline.merge_progress(wh, by_month.where(F.col("period").eqNullSafe(F.lit(period))))
+    finally:
+        wh.remove_staging(staging)
     return pipeline.merge_progress(wh, views.limit(0))
 
 

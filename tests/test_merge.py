@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_bag
+from coursetrack import jobs
 from coursetrack.catalog import read_table
 from coursetrack.config import run_dir
 from coursetrack.operators.reshape import merge_video_progress
@@ -56,3 +59,23 @@ def test_few_changes_leave_a_long_history_alone(spark, tmp_path):
         written.append(files())
     assert written[0] == written[1] == written[2] and not written[2] & written[3]
     assert wh.blocks("video_progress", pipeline.PROGRESS_SCHEMA).where("block <> 0").isEmpty()
+
+
+def test_each_merge_reads_its_own_month_only(spark, tmp_path, monkeypatch):
+    day = lambda m: dt.datetime(2021, m, 5)
+    rows = [(1, 1, day(1), day(1), 3, "a", dt.date(2021, 1, 1)), (1, 1, None, day(2), None, "b", dt.date(2021, 2, 1)),
+            (None, 2, day(2), day(2), 1, "a", dt.date(2021, 2, 1)), (2, None, None, None, None, None, None)]
+    schema = "user_id bigint, video_id bigint, first_view_date timestamp_ntz, last_view_date timestamp_ntz, views_per_user int, degree string, period date"
+    views = spark.createDataFrame([*rows, *rows[:2]], schema)
+    views.write.parquet(f"{tmp_path}/video_views.parquet")
+    scans, merge = [], pipeline.merge_progress
+
+    def noted(wh, month_log, *rest):
+        plan = month_log._jdf.queryExecution().executedPlan().toString()
+        scans.extend(line for line in plan.splitlines() if "FileScan" in line and month_log.count())
+        return merge(wh, month_log, *rest)
+
+    monkeypatch.setattr(pipeline, "merge_progress", noted)
+    merged = jobs.merge_video_progress(spark, str(tmp_path))
+    assert len(scans) == 3 and not [line for line in scans if "PartitionFilters: []" in line]
+    assert rows_bag(merged.collect()) == rows_bag(merge_video_progress(None, views).collect())
